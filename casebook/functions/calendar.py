@@ -22,19 +22,20 @@ def dense_months(
     df: DataFrame,
     month: str = "month",
     groups: Sequence[str] = (),
-    lo: F.Column | None = None,
-    hi: F.Column | None = None,
+    lo: str | None = None,
+    hi: str | None = None,
 ) -> DataFrame:
     """Every month from the earliest to the latest ``month`` of ``df``.
 
     With ``groups``, each group key present in ``df`` gets the whole calendar
-    (the same span for all keys). ``lo`` and ``hi`` override the bounds.
+    (the same span for all keys). ``lo`` and ``hi`` name other columns of ``df``
+    whose smallest and largest values bound the calendar instead.
     """
     g = list(groups)
-    keys = df.groupBy(*g).agg(F.min(month).alias("_lo"), F.max(month).alias("_hi"))
+    keys = df.groupBy(*g).agg(F.min(lo or month).alias("_lo"), F.max(hi or month).alias("_hi"))
     every = Window.partitionBy()
-    start = lo if lo is not None else F.min("_lo").over(every)
-    end = hi if hi is not None else F.max("_hi").over(every)
+    start = F.min("_lo").over(every)
+    end = F.max("_hi").over(every)
     bounded = keys.select(*g, start.alias("_start"), end.alias("_end"))
     return bounded.select(*g, F.explode(F.sequence("_start", "_end", _one_month())).alias(month))
 
@@ -44,8 +45,8 @@ def fill_calendar(
     month: str,
     fills: Mapping[str, object],
     groups: Sequence[str] = (),
-    lo: F.Column | None = None,
-    hi: F.Column | None = None,
+    lo: str | None = None,
+    hi: str | None = None,
 ) -> DataFrame:
     """``df`` (one row per month and group) with missing months filled in.
 

@@ -56,3 +56,12 @@ def ratio(num: Column, den: Column) -> Column:
 def is_open_at(d: Column) -> Column:
     """A case is open at date d: opened by d and not closed by d."""
     return (F.col("opened_on") <= d) & (F.col("closed_on").isNull() | (F.col("closed_on") > d))
+
+
+def attach_one_row(df, one_row):
+    """Attach the columns of a single-row aggregate (totals, bounds) to every row.
+
+    ``one_row`` must be a global aggregate, so this pairs each row with exactly
+    one other row; it is broadcast and never shuffles ``df``.
+    """
+    return df.crossJoin(F.broadcast(one_row))
