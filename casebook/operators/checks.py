@@ -73,8 +73,8 @@ def report_reconciliation(cases: DataFrame, applications: DataFrame, case_events
     )
 
     aged = backlog_aging(cases, as_of).agg(F.sum("n_cases").alias("_aged"))
-    dec = backlog.where(F.col("month") == F.lit(as_of.replace(day=1))).select(F.col("backlog").alias("_b"))
-    ag = aged.join(dec, how="left")
+    dec = backlog.where(F.col("month") == F.lit(as_of.replace(day=1))).agg(F.max("backlog").alias("_b"))
+    ag = attach_one_row(aged, dec)
     aging = _one("aging_total", F.max(F.when(F.coalesce(F.col("_aged"), F.lit(0)) != F.coalesce(F.col("_b"), F.lit(0)), 1).otherwise(0)), ag)
 
     total = stage_transitions(case_events).agg(F.sum("n_transitions").alias("_t"))
