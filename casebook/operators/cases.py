@@ -123,9 +123,14 @@ def case_quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # DuckDB statement of the cases table over the raw extracts, used by the tests
 # to check the Spark plan. Other report statements build on it as a CTE.
-CASES_SQL = """
+def cases_sql(applications: str = "applications") -> str:
+    """The cases statement over ``applications`` (a table name or subquery)."""
+    return CASES_SQL_TEMPLATE.replace("{applications}", applications)
+
+
+CASES_SQL_TEMPLATE = """
 WITH h AS (
-  SELECT * FROM applications
+  SELECT * FROM {applications}
   QUALIFY row_number() OVER (PARTITION BY app_id ORDER BY rev DESC) = 1
 ), t AS (
   SELECT app_id, max(completed_at) AS last_done FROM review_tasks GROUP BY app_id
@@ -147,6 +152,8 @@ SELECT *, CASE WHEN opened_on IS NULL THEN 'missing_open_date'
 FROM c
 """
 
+CASES_SQL = cases_sql()
+
 CASE_QUALITY_SQL = f"""
 WITH cases AS ({CASES_SQL})
 SELECT quality, count(*) AS n_cases FROM cases GROUP BY quality

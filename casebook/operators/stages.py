@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import DECISION_STAGES, FINAL_STAGES, KNOWN_STAGES, month_of, norm_code
 from ..functions.sequence import SLICE, consecutive_pairs, slice_of
 from ..sources.extracts import Extracts
+from .cases import CASES_SQL
 
 REJECT_REASONS = ("missing_app_id", "missing_ts", "unknown_stage")
 
@@ -299,3 +300,13 @@ SELECT month, count(*) AS n_cases, avg(hours) AS mean_hours,
        quantile_cont(hours, 0.5) AS median_hours, quantile_cont(hours, 0.9) AS p90_hours
 FROM h GROUP BY month
 """
+
+BACKLOG_BY_CURRENT_STAGE_SQL = f"""
+WITH cases AS ({CASES_SQL}),
+ce AS ({CLEAN_EVENTS_SQL}),
+st AS (SELECT app_id, arg_max(stage, (ts, event_id)) AS stage FROM ce
+       WHERE ts < TIMESTAMP '2025-01-01 00:00:00' GROUP BY app_id),
+o AS (SELECT case_id FROM cases WHERE quality = 'ok' AND opened_on <= DATE '2024-12-31'
+        AND (closed_on IS NULL OR closed_on > DATE '2024-12-31'))
+SELECT st.stage, count(*) AS n_cases FROM o LEFT JOIN st ON st.app_id = o.case_id GROUP BY 1
+"""

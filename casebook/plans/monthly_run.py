@@ -65,3 +65,27 @@ def monthly_report_run(spark: SparkSession, tables_dir: str, out: str) -> DataFr
 
 def monthly_report_run_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monthly_report_run(spark, tables_dir, fresh_dir(spark, "monthly_run"))
+
+
+def _manifest_sql() -> str:
+    from ..operators.backlog import MONTH_END_BACKLOG_SQL
+    from ..operators.stages import STAGE_TRANSITIONS_SQL
+    from ..operators.turnaround import MONTHLY_TURNAROUND_SQL
+    from ..operators.volume import (
+        MONTHLY_BREAKDOWN_SQL, MONTHLY_STATUS_MIX_SQL, MONTHLY_TOP_PARTIES_SQL, MONTHLY_VOLUME_SQL,
+    )
+
+    parts = {
+        "monthly_volume": MONTHLY_VOLUME_SQL, "monthly_breakdown": MONTHLY_BREAKDOWN_SQL,
+        "monthly_status_mix": MONTHLY_STATUS_MIX_SQL, "monthly_turnaround": MONTHLY_TURNAROUND_SQL,
+        "month_end_backlog": MONTH_END_BACKLOG_SQL, "monthly_top_parties": MONTHLY_TOP_PARTIES_SQL,
+        "stage_transitions": STAGE_TRANSITIONS_SQL,
+    }
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS report, month, count(*) AS n_rows FROM ({sql}) GROUP BY month"
+        for name, sql in parts.items()
+    )
+
+
+# DuckDB statement of the run's manifest: rows per report and month.
+MONTHLY_REPORT_RUN_SQL = _manifest_sql()

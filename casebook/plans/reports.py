@@ -91,3 +91,22 @@ def stage_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def report_restatement_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report_restatement(spark, tables_dir, fresh_dir(spark, "restated_volume"))
+
+
+# DuckDB statement of the restated table: first-run volume (header rows written
+# before the cutoff) outside the restated range, current volume inside it.
+def _volume_sql(applications: str) -> str:
+    from ..operators.cases import cases_sql
+
+    return f"""SELECT CAST(date_trunc('month', opened_on) AS DATE) AS month, count(*) AS n_cases,
+       coalesce(sum(amount), 0) AS total_amount
+FROM ({cases_sql(applications)}) WHERE opened_on IS NOT NULL GROUP BY 1"""
+
+
+REPORT_RESTATEMENT_SQL = f"""
+SELECT * FROM ({_volume_sql("(SELECT * FROM applications WHERE updated_at < TIMESTAMP '2024-07-01 00:00:00') AS a")})
+WHERE month NOT BETWEEN DATE '2024-01-01' AND DATE '2024-12-01'
+UNION ALL
+SELECT * FROM ({_volume_sql("applications")})
+WHERE month BETWEEN DATE '2024-01-01' AND DATE '2024-12-01'
+"""
