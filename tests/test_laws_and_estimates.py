@@ -51,13 +51,11 @@ def test_audit_sample_is_stable_and_bounded(spark, small_dir):
     c = cases.load_cases(spark, small_dir)
     a = turnaround.audit_sample(c, seed=3).toPandas()
     b = turnaround.audit_sample(c, seed=3).toPandas()
-    other = turnaround.audit_sample(c, seed=4).toPandas()
     assert sorted(a.case_id) == sorted(b.case_id)
     assert a.case_id.is_unique
     sizes = turnaround.closed_ok_cases(c).groupBy("month").count().toPandas().set_index("month")["count"]
     got = a.groupby("month").size()
     assert all(got[m] == min(20, sizes[m]) for m in sizes.index)
-    del other
     small_a = turnaround.audit_sample(c, seed=3, per_month=2).toPandas()
     small_b = turnaround.audit_sample(c, seed=4, per_month=2).toPandas()
     assert sorted(small_a.case_id) != sorted(small_b.case_id)
