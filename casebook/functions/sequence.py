@@ -54,14 +54,12 @@ def consecutive_pairs(
     count once.
     """
     fields = [ts, uid, *carry]
-    e = ordered_unique(events, key, ts, uid)
     w = Window.partitionBy(key, SLICE).orderBy(ts, uid)
     ev = F.struct(*fields)
-    within = (
-        e.withColumn("next", F.lead(ev).over(w))
-        .where(F.col("next").isNotNull())
-        .select(key, ev.alias("prev"), "next")
-    )
+    e = ordered_unique(events, key, ts, uid).withColumn("next", F.lead(ev).over(w))
+    within = e.where(F.col("next").isNotNull()).select(key, ev.alias("prev"), "next")
+    # Both branches read the same sorted, partitioned events, so Spark reuses
+    # the one shuffle; the slice summary needs no further exchange.
     ends = e.groupBy(key, SLICE).agg(F.min(ev).alias("_head"), F.max(ev).alias("_tail"))
     by_slice = Window.partitionBy(key).orderBy(SLICE)
     across = (

@@ -20,14 +20,20 @@ CASE_COLUMNS = (
 )
 
 
-def current_headers(applications: DataFrame) -> DataFrame:
+HEADER_FIELDS = ("party_id", "broker_id", "product_code", "channel", "received_at", "status", "sum_insured")
+
+
+def current_headers(applications: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:
     """Each app_id's row with the greatest rev (one row per app_id).
 
     A single aggregation on app_id: the maximum of a struct led by ``rev``
     picks the newest version, and the remaining fields break any tie the same
     way every time, so exact repeats and late older versions never matter.
+    Only ``columns`` (all by default) are carried, so the Parquet scan reads
+    just those: a struct hides its fields from column pruning.
     """
-    rest = [c for c in applications.columns if c not in ("app_id", "rev")]
+    keep = columns if columns is not None else applications.columns
+    rest = [c for c in keep if c not in ("app_id", "rev")]
     return (
         applications.groupBy("app_id")
         .agg(F.max(F.struct("rev", *rest)).alias("_h"))
@@ -93,7 +99,7 @@ def cases_from_headers(headers: DataFrame, completions: DataFrame, parties: Data
 def build_cases(applications: DataFrame, review_tasks: DataFrame, applicants: DataFrame) -> DataFrame:
     """The cases table from the three raw extracts."""
     return cases_from_headers(
-        current_headers(applications), last_completion(review_tasks), party_attributes(applicants)
+        current_headers(applications, HEADER_FIELDS), last_completion(review_tasks), party_attributes(applicants)
     )
 
 

@@ -32,9 +32,14 @@ def reject_reason() -> F.Column:
     )
 
 
+def is_clean() -> F.Column:
+    """The clean-row test as plain predicates, so the null tests reach the Parquet scan."""
+    return F.col("app_id").isNotNull() & F.col("ts").isNotNull() & norm_code("stage").isin(*KNOWN_STAGES)
+
+
 def valid_events(case_events: DataFrame) -> DataFrame:
     """Clean rows with the stage normalised; copies of an event are still present."""
-    return case_events.where(reject_reason().isNull()).withColumn("stage", norm_code("stage"))
+    return case_events.where(is_clean()).withColumn("stage", norm_code("stage"))
 
 
 def clean_events(case_events: DataFrame) -> DataFrame:

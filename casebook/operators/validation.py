@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.calendar import dense_months
 from ..functions.columns import KNOWN_STATUSES, attach_one_row, month_of, norm_code
 from ..sources.extracts import Extracts
-from .cases import current_headers
+from .cases import HEADER_FIELDS, current_headers
 
 HEADER_RULES = (
     "duplicate_rows", "conflicting_versions", "missing_received", "missing_party", "unknown_party",
@@ -54,7 +54,7 @@ def header_validation(applications: DataFrame, applicants: DataFrame, products:
         distinct_rows.groupBy("app_id", "rev").agg(F.count(F.lit(1)).alias("_n"))
         .agg(F.count_if(F.col("_n") > 1).alias("conflicting_versions"))
     )
-    h = current_headers(applications)
+    h = current_headers(applications, HEADER_FIELDS)
     h = _flag_known(h, "party_id", applicants, "party_id", "_party")
     h = _flag_known(h, "product_code", products, "product_code", "_product")
     h = _flag_known(h, "broker_id", brokers, "broker_id", "_broker")
