@@ -65,3 +65,19 @@ def attach_one_row(df, one_row):
     one other row; it is broadcast and never shuffles ``df``.
     """
     return df.crossJoin(F.broadcast(one_row))
+
+
+def left_join_on_nullable(df, other, key: str):
+    """``df`` left-joined to ``other`` on ``key``, with null keys kept out of the shuffle.
+
+    Rows whose key is null can match nothing, yet a hash join would send all of
+    them to one task. They bypass the join and come back with null columns of
+    ``other``; only keyed rows are shuffled.
+    """
+    keyed = df.where(F.col(key).isNotNull()).join(other, key, "left")
+    extra = [c for c in other.columns if c != key]
+    types = dict(other.dtypes)
+    unkeyed = df.where(F.col(key).isNull()).select(
+        *df.columns, *[F.lit(None).cast(types[c]).alias(c) for c in extra]
+    )
+    return keyed.unionByName(unkeyed)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.columns import CLOSED_STATUSES, norm_code
+from ..functions.columns import CLOSED_STATUSES, left_join_on_nullable, norm_code
 from ..sources.extracts import Extracts
 
 CASE_COLUMNS = (
@@ -86,8 +86,7 @@ def cases_from_headers(headers: DataFrame, completions: DataFrame, parties: Data
     )
     c = completions.select(F.col("app_id").alias("case_id"), "last_completed_at")
     joined = (
-        h.join(c, "case_id", "left")
-        .join(parties, "party_id", "left")
+        left_join_on_nullable(h.join(c, "case_id", "left"), parties, "party_id")
         .withColumn(
             "closed_on",
             F.when(F.col("status").isin(*CLOSED_STATUSES), F.to_date("last_completed_at")),

@@ -118,15 +118,14 @@ def path_variants(case_events: DataFrame, sep: str = ">") -> DataFrame:
     """Frequency of whole stage paths among applications whose last stage is final.
 
     Paths are assembled in two levels: each (application, day) joins its own
-    events, then each application joins its days in order. Only completed
-    applications are assembled.
+    events (copies of an event collapse in the set), then each completed
+    application joins its days in order.
     """
     ev = valid_events(case_events)
     last = ev.groupBy("app_id").agg(F.max_by("stage", F.struct("ts", "event_id")).alias("_last"))
     done = last.where(F.col("_last").isin(*FINAL_STAGES)).select("app_id")
     day_parts = (
-        ev.join(done, "app_id", "left_semi")
-        .withColumn(SLICE, slice_of("ts"))
+        ev.withColumn(SLICE, slice_of("ts"))
         .groupBy("app_id", SLICE)
         .agg(F.array_sort(F.collect_set(F.struct("ts", "event_id", "stage"))).alias("_e"))
         .select(
@@ -134,7 +133,8 @@ def path_variants(case_events: DataFrame, sep: str = ">") -> DataFrame:
             F.array_join(F.transform("_e", lambda x: x["stage"]), sep).alias("_part"),
         )
     )
-    paths = day_parts.groupBy("app_id").agg(
+    # The semi-join runs on one row per (application, day), never on raw events.
+    paths = day_parts.join(done, "app_id", "left_semi").groupBy("app_id").agg(
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct(SLICE, "_part"))), lambda x: x["_part"]), sep).alias("path"),
         F.sum("_n").cast("int").alias("n_stages"),
     )

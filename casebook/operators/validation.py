@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.calendar import dense_months
-from ..functions.columns import KNOWN_STATUSES, attach_one_row, month_of, norm_code
+from ..functions.columns import KNOWN_STATUSES, attach_one_row, left_join_on_nullable, month_of, norm_code
 from ..sources.extracts import Extracts
 from .cases import HEADER_FIELDS, current_headers
 
@@ -40,8 +40,9 @@ def _rows_to_long(wide: DataFrame, names: list[str], name_col: str, value_col: s
 
 
 def _flag_known(df: DataFrame, col: str, keys: DataFrame, key: str, flag: str) -> DataFrame:
+    """Adds ``flag``: whether ``col`` is a key of ``keys`` (false for null)."""
     k = keys.where(F.col(key).isNotNull()).select(F.col(key).alias(col)).distinct().withColumn(flag, F.lit(True))
-    return df.join(k, col, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+    return left_join_on_nullable(df, k, col).withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
 def header_validation(applications: DataFrame, applicants: DataFrame, products: DataFrame, brokers: DataFrame) -> DataFrame:

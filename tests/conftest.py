@@ -39,9 +39,24 @@ def small_dir():
     return data_dir("sf0.001")
 
 
-@pytest.fixture(scope="session")
-def duck(small_dir):
+def duck_on(folder: str):
     con = duckdb.connect()
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{small_dir}/{t}.parquet')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
+
+
+@pytest.fixture(scope="session")
+def duck(small_dir):
+    return duck_on(small_dir)
+
+
+@pytest.fixture(scope="session")
+def odd_dir():
+    """Tables with nulls, repeated rows and repeated keys."""
+    return data_dir("odd")
+
+
+@pytest.fixture(scope="session")
+def odd_duck(odd_dir):
+    return duck_on(odd_dir)

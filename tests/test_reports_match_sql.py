@@ -49,3 +49,8 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[j.__name__ for j, _ in CASES])
 def test_report_matches_sql(spark, small_dir, duck, job, sql):
     assert_same(job(spark, small_dir), duck.execute(sql).df())
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[j.__name__ for j, _ in CASES])
+def test_report_matches_sql_on_odd_rows(spark, odd_dir, odd_duck, job, sql):
+    assert_same(job(spark, odd_dir), odd_duck.execute(sql).df())
