@@ -11,7 +11,7 @@ from ..operators.backlog import month_end_backlog
 from ..operators.cases import build_cases, load_cases
 from ..operators.stages import reject_reason, stage_transitions
 from ..operators.volume import monthly_volume
-from ..runtime import fresh_dir
+from ..runtime import fresh_dir, shared_root
 from ..sources.extracts import Extracts
 from ..sources.store import read_monthly, write_monthly
 
@@ -33,6 +33,7 @@ def restate_months(report: DataFrame, path: str, start: dt.date, end: dt.date) -
     ``path`` out of the plan that overwrites it.
     """
     spark = report.sparkSession
+    shared_root(spark)
     in_range = F.col("month").between(F.lit(start), F.lit(end))
     kept = read_monthly(spark, path, columns=report.columns).where(~in_range).checkpoint(eager=True)
     restated = kept.unionByName(report.where(in_range))
@@ -72,17 +73,12 @@ def stage_report(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
 
 
 def write_monthly_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store monthly volume twice into a new folder; the second write changes nothing."""
-    path = fresh_dir(spark, "monthly_volume")
-    report = monthly_volume(load_cases(spark, tables_dir))
-    write_monthly_report(report, path)
-    return write_monthly_report(report, path)
+    """Store monthly volume into a new month-partitioned folder and read it back."""
+    return write_monthly_report(monthly_volume(load_cases(spark, tables_dir)), fresh_dir(spark, "monthly_volume"))
 
 
 def backlog_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    path = fresh_dir(spark, "month_end_backlog")
-    backlog_report(spark, tables_dir, path)
-    return backlog_report(spark, tables_dir, path)
+    return backlog_report(spark, tables_dir, fresh_dir(spark, "month_end_backlog"))
 
 
 def stage_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:

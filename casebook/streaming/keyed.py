@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..runtime import shared_root
+
 BUCKET = "_bucket"
 DEFAULT_BUCKETS = 32
 
@@ -47,6 +49,7 @@ def merge_keyed(
     it sees the stored rows of those buckets only. Returns the touched buckets
     (at most ``n_buckets`` numbers).
     """
+    shared_root(spark)
     inc = incoming.withColumn(BUCKET, bucket_of(key, n_buckets))
     touched = sorted(r[0] for r in inc.select(BUCKET).distinct().collect())
     if not touched:

@@ -117,3 +117,39 @@ def test_application_upsert_stream(spark):
     src = _land(spark, [[_app(1, 2, "IN_REVIEW", "2.00")], [_app(1, 1, "RECEIVED", "1.00"), _app(1, 2, "IN_REVIEW", "2.00")]], APP)
     got = application_upsert(spark, src, new_dir("h"), new_dir("ckpt")).collect()
     assert [(r["app_id"], r["rev"]) for r in got] == [(1, 2)]
+
+
+def test_streams_resume_from_checkpoint_with_late_rows(spark):
+    """A stop after the first delivery, then a restart once more files landed."""
+    landing = new_dir("landing")
+    store, ckpt = new_dir("store"), new_dir("ckpt")
+    counts_store, counts_ckpt = new_dir("cstore"), new_dir("cckpt")
+    spark.createDataFrame(BATCHES[0], EV).coalesce(1).write.mode("append").parquet(landing)
+    first = streaming_stage_transitions(spark, landing, store, ckpt)
+    assert sorted((r["from_stage"], r["to_stage"]) for r in first.collect()) == [("SUBMITTED", "DECISION")]
+    streaming_stage_counts(spark, landing, counts_store, counts_ckpt)
+    spark.createDataFrame(BATCHES[1], EV).coalesce(1).write.mode("append").parquet(landing)
+    resumed = streaming_stage_transitions(spark, landing, store, ckpt)
+    batch = stages.stage_transitions(spark.createDataFrame(BATCHES[0] + BATCHES[1], EV))
+    assert rows(resumed) == rows(batch)
+    counts = streaming_stage_counts(spark, landing, counts_store, counts_ckpt)
+    assert sum(r["n_events"] for r in counts.collect()) == 3
+
+
+def test_backlog_report_rerun_is_idempotent(spark, small_dir):
+    from casebook.plans.reports import backlog_report
+
+    path = new_dir("backlog")
+    first = rows(backlog_report(spark, small_dir, path))
+    assert rows(backlog_report(spark, small_dir, path)) == first
+
+
+def test_monthly_run_rerun_gives_same_manifest(spark, small_dir):
+    from casebook.plans.monthly_run import monthly_report_run
+
+    out = new_dir("run")
+    first = rows(monthly_report_run(spark, small_dir, out))
+    again = rows(monthly_report_run(spark, small_dir, out))
+    assert first == again
+    vol = spark.read.parquet(f"{out}/monthly_volume")
+    assert vol.count() == vol.select("month").distinct().count()
