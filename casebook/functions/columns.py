@@ -67,17 +67,18 @@ def attach_one_row(df, one_row):
     return df.crossJoin(F.broadcast(one_row))
 
 
-def left_join_on_nullable(df, other, key: str):
-    """``df`` left-joined to ``other`` on ``key``, with null keys kept out of the shuffle.
-
-    Rows whose key is null can match nothing, yet a hash join would send all of
-    them to one task. They bypass the join and come back with null columns of
-    ``other``; only keyed rows are shuffled.
+def left_join_on_nullable(df, other, key: str, spread: int = 1 << 16):
+    """``df`` left-joined to ``other`` on ``key``, with null keys spread over tasks.
+
+    A row whose key is null can match nothing, yet a hash join would send all
+    such rows to one task. Their join key is replaced by a deterministic spread
+    value (a hash of the row), and the residual condition ``key IS NOT NULL``
+    keeps them from ever matching, so they come back with null columns of
+    ``other`` after one pass, spread like any other key.
     """
-    keyed = df.where(F.col(key).isNotNull()).join(other, key, "left")
-    extra = [c for c in other.columns if c != key]
-    types = dict(other.dtypes)
-    unkeyed = df.where(F.col(key).isNull()).select(
-        *df.columns, *[F.lit(None).cast(types[c]).alias(c) for c in extra]
-    )
-    return keyed.unionByName(unkeyed)
+    ktype = dict(df.dtypes)[key]
+    spread_key = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(spread)).cast(ktype)
+    left = df.withColumn("_jk", F.coalesce(F.col(key), spread_key))
+    right = other.withColumnRenamed(key, "_rk")
+    cond = (left["_jk"] == right["_rk"]) & left[key].isNotNull()
+    return left.join(right, cond, "left").drop("_jk", "_rk")
