@@ -5,8 +5,8 @@ leaves the same stored tables with no row twice:
 
 1. read the raw extracts with their declared schemas;
 2. store the header validation counts of the run;
-3. build and store the cases table, then read it back, so every report starts
-   from the stored table instead of rebuilding it from the extracts;
+3. build and store the cases table; every report starts from the stored table
+   instead of rebuilding it from the extracts;
 4. compute each report and store it partitioned by month, replacing only the
    months it produces;
 5. return the manifest: rows stored per report and month, read back from the
@@ -18,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,18 +42,42 @@ CASE_REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
 }
 
 
+def _step_done(spark: SparkSession, out: str, step: str) -> bool:
+    try:
+        spark.read.parquet(f"{out}/_steps/{step}")
+        return True
+    except AnalysisException:
+        return False
+
+
+def _mark_done(spark: SparkSession, out: str, step: str) -> None:
+    spark.createDataFrame([(step,)], "step string").write.mode("overwrite").parquet(f"{out}/_steps/{step}")
+
+
 def monthly_report_run(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
-    """Run every monthly report from the extracts under ``tables_dir`` into ``out``."""
+    """Run every monthly report from the extracts under ``tables_dir`` into ``out``.
+
+    Each step records itself under ``out/_steps`` once its write has committed.
+    A restart in the same ``out`` skips the recorded steps and redoes the rest;
+    since every write replaces what it covers, a step cut off part-way leaves
+    nothing doubled when it runs again.
+    """
     x = Extracts(spark, tables_dir)
-    header_validation(x.applications, x.applicants, x.products, x.brokers).write.mode("overwrite").parquet(
-        f"{out}/header_validation"
-    )
-    build_cases(x.applications, x.review_tasks, x.applicants).write.mode("overwrite").parquet(f"{out}/cases")
-    cases = spark.read.parquet(f"{out}/cases")
-    reports = {name: fn(cases) for name, fn in CASE_REPORTS.items()}
-    reports["stage_transitions"] = stage_transitions(x.case_events)
-    for name, df in reports.items():
-        write_monthly(df, f"{out}/{name}")
+    steps: dict[str, Callable[[], None]] = {
+        "header_validation": lambda: header_validation(
+            x.applications, x.applicants, x.products, x.brokers
+        ).write.mode("overwrite").parquet(f"{out}/header_validation"),
+        "cases": lambda: build_cases(x.applications, x.review_tasks, x.applicants)
+        .write.mode("overwrite").parquet(f"{out}/cases"),
+    }
+    for name, fn in CASE_REPORTS.items():
+        steps[name] = (lambda n=name, f=fn: write_monthly(f(spark.read.parquet(f"{out}/cases")), f"{out}/{n}"))
+    steps["stage_transitions"] = lambda: write_monthly(stage_transitions(x.case_events), f"{out}/stage_transitions")
+    for step, run in steps.items():
+        if not _step_done(spark, out, step):
+            run()
+            _mark_done(spark, out, step)
+    reports = [*CASE_REPORTS, "stage_transitions"]
     manifest = [
         read_monthly(spark, f"{out}/{name}")
         .groupBy("month")

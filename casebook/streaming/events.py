@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from ..functions.columns import month_of, norm_code
 from ..operators.stages import reject_reason, stage_pairs
 from ..sources.extracts import SCHEMAS
-from .keyed import BUCKET, DEFAULT_BUCKETS, bucket_of
+from .keyed import BUCKET, DEFAULT_BUCKETS, bucket_of, each_batch_persisted
 
 EVENT_COLUMNS = [f.name for f in SCHEMAS["case_events"].fields]
 
@@ -59,7 +59,7 @@ def event_ingest(spark: SparkSession, source: str, out: str, checkpoint: str, ma
 
 def _run_batches(stream: DataFrame, checkpoint: str, handle) -> None:
     q = (
-        stream.writeStream.foreachBatch(handle)
+        stream.writeStream.foreachBatch(each_batch_persisted(handle))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

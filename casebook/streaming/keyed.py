@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,3 +65,20 @@ def merge_keyed(
         .partitionBy(BUCKET).parquet(path)
     )
     return touched
+
+
+def each_batch_persisted(handle: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """Wrap a foreachBatch handler so the micro-batch is computed once.
+
+    A handler runs several actions on its batch; without persisting, each one
+    would re-run the micro-batch plan, stateful steps included. The batch is
+    released when the handler returns; a lost executor only means a recompute.
+    """
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            handle(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    return run

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from ..operators.cases import CASE_COLUMNS, cases_from_headers, current_headers, party_attributes
 from ..sources.extracts import SCHEMAS
-from .keyed import BUCKET, DEFAULT_BUCKETS, bucket_of, merge_keyed, read_keyed
+from .keyed import BUCKET, DEFAULT_BUCKETS, bucket_of, each_batch_persisted, merge_keyed, read_keyed
 
 APP_COLUMNS = [f.name for f in SCHEMAS["applications"].fields]
 COMPLETION_SCHEMA = T.StructType([
@@ -107,7 +107,7 @@ def _run_stream(spark: SparkSession, source: str, table: str, checkpoint: str, h
         spark.readStream.schema(SCHEMAS[table])
         .option("maxFilesPerTrigger", max_files)
         .parquet(source)
-        .writeStream.foreachBatch(lambda df, _id: handle(df))
+        .writeStream.foreachBatch(each_batch_persisted(lambda df, _id: handle(df)))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

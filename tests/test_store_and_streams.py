@@ -153,3 +153,21 @@ def test_monthly_run_rerun_gives_same_manifest(spark, small_dir):
     assert first == again
     vol = spark.read.parquet(f"{out}/monthly_volume")
     assert vol.count() == vol.select("month").distinct().count()
+
+
+def test_monthly_run_restart_after_a_stop(spark, small_dir, monkeypatch):
+    import pytest
+
+    from casebook.plans import monthly_run
+
+    full = rows(monthly_run.monthly_report_run(spark, small_dir, new_dir("run")))
+    out = new_dir("run_cut")
+
+    def stop(_cases):
+        raise RuntimeError("stopped part-way")
+
+    monkeypatch.setitem(monthly_run.CASE_REPORTS, "month_end_backlog", stop)
+    with pytest.raises(RuntimeError):
+        monthly_run.monthly_report_run(spark, small_dir, out)
+    monkeypatch.undo()
+    assert rows(monthly_run.monthly_report_run(spark, small_dir, out)) == full
