@@ -5,7 +5,6 @@ import os
 import tempfile
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from casebook.plans.reports import restate_months, write_monthly_report
 from casebook.sources.store import read_monthly, write_monthly
