@@ -16,6 +16,7 @@ leaves the same stored tables with no row twice:
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -54,7 +55,7 @@ def _mark_done(spark: SparkSession, out: str, step: str) -> None:
     spark.createDataFrame([(step,)], "step string").write.mode("overwrite").parquet(f"{out}/_steps/{step}")
 
 
-def monthly_report_run(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
+def monthly_report_run(spark: SparkSession, tables_dir: str, out: str, parallel_reports: int = 4) -> DataFrame:
     """Run every monthly report from the extracts under ``tables_dir`` into ``out``.
 
     Each step records itself under ``out/_steps`` once its write has committed.
@@ -73,10 +74,17 @@ def monthly_report_run(spark: SparkSession, tables_dir: str, out: str) -> DataFr
     for name, fn in CASE_REPORTS.items():
         steps[name] = (lambda n=name, f=fn: write_monthly(f(spark.read.parquet(f"{out}/cases")), f"{out}/{n}"))
     steps["stage_transitions"] = lambda: write_monthly(stage_transitions(x.case_events), f"{out}/stage_transitions")
-    for step, run in steps.items():
+    def run_step(step: str) -> None:
         if not _step_done(spark, out, step):
-            run()
+            steps[step]()
             _mark_done(spark, out, step)
+
+    # Validation and the cases table come first; the reports only read the
+    # stored cases (or the stage log), so they run as concurrent Spark jobs.
+    run_step("header_validation")
+    run_step("cases")
+    with ThreadPoolExecutor(max_workers=parallel_reports) as pool:
+        list(pool.map(run_step, [s for s in steps if s not in ("header_validation", "cases")]))
     reports = [*CASE_REPORTS, "stage_transitions"]
     manifest = [
         read_monthly(spark, f"{out}/{name}")
