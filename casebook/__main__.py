@@ -34,6 +34,8 @@ REPORT_MODULES = {
     "path_variants": "operators.stages", "decision_lead_time": "operators.stages",
     "backlog_by_current_stage": "operators.stages",
     "task_throughput": "operators.tasks", "open_tasks_by_assignee": "operators.tasks",
+    "assignee_month_end_open": "operators.tasks", "turnaround_by_broker_tier": "operators.turnaround",
+    "event_lateness": "operators.stages",
     "header_validation": "operators.validation", "referential_check": "operators.validation",
     "monthly_status_snapshot": "operators.validation",
     "report_reconciliation": "operators.checks",

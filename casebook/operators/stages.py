@@ -207,6 +207,29 @@ def backlog_by_current_stage(cases: DataFrame, case_events: DataFrame, as_of: dt
     )
 
 
+def event_lateness(case_events: DataFrame, late_after_hours: int = 24) -> DataFrame:
+    """How late clean stage events arrive, by month of arrival.
+
+    delay = ingested_at - ts. n_late counts events that arrived more than
+    ``late_after_hours`` after they happened; the quantiles show how late the
+    feed runs. Each event_id counts once.
+    """
+    delay_h = F.timestamp_diff("SECOND", F.col("ts"), F.col("ingested_at")) / 3600.0
+    return (
+        clean_events(case_events)
+        .withColumn("_delay", delay_h)
+        .groupBy(month_of("ingested_at").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("n_events"),
+            F.count_if(F.col("_delay") > late_after_hours).alias("n_late"),
+            F.percentile("_delay", 0.5).alias("median_delay_hours"),
+            F.percentile("_delay", 0.9).alias("p90_delay_hours"),
+            F.max("_delay").alias("max_delay_hours"),
+        )
+        .withColumn("share_late", F.col("n_late") / F.col("n_events"))
+    )
+
+
 def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Extracts(spark, tables_dir).case_events
 
@@ -235,6 +258,10 @@ def decision_lead_time_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decision_lead_time(_events(spark, tables_dir))
 
 
+def event_lateness_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return event_lateness(_events(spark, tables_dir))
+
+
 def backlog_by_current_stage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     from .cases import load_cases
 
@@ -315,3 +342,17 @@ o AS (SELECT case_id FROM cases WHERE quality = 'ok' AND opened_on <= DATE '2024
         AND (closed_on IS NULL OR closed_on > DATE '2024-12-31'))
 SELECT st.stage, count(*) AS n_cases FROM o LEFT JOIN st ON st.app_id = o.case_id GROUP BY 1
 """
+
+EVENT_LATENESS_SQL = """
+WITH ce AS (
+  SELECT DISTINCT ON (event_id) event_id, ts, ingested_at FROM case_events
+  WHERE app_id IS NOT NULL AND ts IS NOT NULL
+    AND upper(trim(stage)) IN ('SUBMITTED', 'TRIAGE', 'RISK_REVIEW', 'REFERRED', 'INFO_REQUESTED',
+                               'DECISION', 'ISSUED', 'DECLINED', 'WITHDRAWN')),
+d AS (SELECT CAST(date_trunc('month', ingested_at) AS DATE) AS month,
+             date_diff('second', ts, ingested_at) / 3600.0 AS delay FROM ce)
+SELECT month, count(*) AS n_events, count(*) FILTER (WHERE delay > 24) AS n_late,
+       quantile_cont(delay, 0.5) AS median_delay_hours, quantile_cont(delay, 0.9) AS p90_delay_hours,
+       max(delay) AS max_delay_hours, count(*) FILTER (WHERE delay > 24) / count(*) AS share_late
+FROM d GROUP BY month
+"""

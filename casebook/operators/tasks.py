@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.calendar import dense_months
-from ..functions.columns import month_of
+from ..functions.columns import attach_one_row, month_of
 from ..sources.extracts import Extracts
 
 
@@ -51,6 +51,37 @@ def task_throughput(review_tasks: DataFrame) -> DataFrame:
     )
 
 
+def assignee_month_end_open(review_tasks: DataFrame) -> DataFrame:
+    """Open tasks per underwriter at each month end, over the task calendar.
+
+    The same flows as :func:`task_throughput` (+1 in the creation month, -1 in
+    the later of the creation and completion months), summed per assignee; a
+    null assignee is its own group. Months before an assignee's first task are
+    left out, so the result grows with assignees x active months.
+    """
+    t = review_tasks.select(
+        "assignee", month_of("created_at").alias("cm"), month_of("completed_at").alias("dm")
+    )
+    plus = t.select("assignee", F.col("cm").alias("month"), F.lit(1).alias("o"))
+    minus = t.where(F.col("dm").isNotNull()).select(
+        "assignee", F.greatest("cm", "dm").alias("month"), F.lit(-1).alias("o")
+    )
+    flows = plus.unionByName(minus).groupBy("assignee", "month").agg(F.sum("o").alias("delta"))
+    first = flows.groupBy("assignee").agg(F.min("month").alias("_lo"))
+    last_month = flows.agg(F.max("month").alias("_end"))
+    spans = attach_one_row(first, last_month).select(
+        "assignee", F.explode(F.sequence("_lo", "_end", F.expr("INTERVAL 1 MONTH"))).alias("month")
+    )
+    f = flows.select(F.col("assignee").alias("_fa"), F.col("month").alias("_fm"), "delta")
+    # A null assignee is a group of its own, so its rows join null-safely.
+    on = [spans["assignee"].eqNullSafe(f["_fa"]), spans["month"] == f["_fm"]]
+    running = Window.partitionBy("assignee").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return spans.join(f, on, "left").select(
+        "month", "assignee",
+        F.sum(F.coalesce("delta", F.lit(0))).over(running).cast("long").alias("n_open_end"),
+    )
+
+
 def open_tasks_by_assignee(review_tasks: DataFrame, now: dt.datetime = dt.datetime(2025, 2, 1), over_days: int = 30) -> DataFrame:
     """Open tasks per assignee, the oldest one, and those open longer than ``over_days``."""
     limit = F.lit(now - dt.timedelta(days=over_days))
@@ -69,6 +100,10 @@ def task_throughput_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return task_throughput(Extracts(spark, tables_dir).review_tasks)
 
 
+def assignee_month_end_open_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return assignee_month_end_open(Extracts(spark, tables_dir).review_tasks)
+
+
 def open_tasks_by_assignee_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return open_tasks_by_assignee(Extracts(spark, tables_dir).review_tasks)
 
@@ -96,3 +131,17 @@ SELECT assignee, count(*) AS n_open, min(created_at) AS oldest_created_at,
        count(*) FILTER (WHERE created_at < TIMESTAMP '2025-02-01 00:00:00' - INTERVAL 30 DAY) AS n_over_30d
 FROM review_tasks WHERE completed_at IS NULL GROUP BY assignee
 """
+
+ASSIGNEE_MONTH_END_OPEN_SQL = """
+WITH t AS (SELECT assignee, date_trunc('month', created_at) AS cm, date_trunc('month', completed_at) AS dm,
+                  created_at, completed_at FROM review_tasks),
+hi AS (SELECT greatest(max(cm), max(dm)) AS hi FROM t),
+a AS (SELECT assignee, min(cm) AS lo FROM t GROUP BY assignee),
+g AS (SELECT a.assignee, CAST(unnest(generate_series(a.lo, hi.hi, INTERVAL 1 MONTH)) AS DATE) AS month
+      FROM a, hi)
+SELECT g.month, g.assignee,
+       count(t.created_at) FILTER (WHERE t.created_at < g.month + INTERVAL 1 MONTH
+           AND (t.completed_at IS NULL OR t.completed_at >= g.month + INTERVAL 1 MONTH)) AS n_open_end
+FROM g LEFT JOIN t ON t.assignee IS NOT DISTINCT FROM g.assignee
+GROUP BY g.month, g.assignee
+"""

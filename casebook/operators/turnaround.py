@@ -85,6 +85,43 @@ def audit_sample(cases: DataFrame, seed: int = 20250101, per_month: int = 20) ->
     )
 
 
+def turnaround_by_broker_tier(cases: DataFrame, brokers: DataFrame, target_days: int = TARGET_DAYS) -> DataFrame:
+    """Turnaround of broker-brought cases by closing month and broker tier.
+
+    Cases are first reduced to (month, broker, days) counts, which collapses a
+    broker bringing a large share of the business to a few hundred rows per
+    month; the broker register is joined to those rows, and the quantiles
+    weight each distinct day value by its count. A broker missing from the
+    register gets a null tier.
+    """
+    counts = (
+        closed_ok_cases(cases).where(F.col("broker_id").isNotNull())
+        .groupBy("month", "broker_id", "days").agg(F.count(F.lit(1)).alias("_n"))
+    )
+    tiers = (
+        brokers.where(F.col("broker_id").isNotNull()).groupBy("broker_id")
+        .agg(F.min("tier").alias("tier"))
+    )
+    d = F.col("days").cast("double")
+    return (
+        counts.join(tiers, "broker_id", "left")
+        .groupBy("month", "tier")
+        .agg(
+            F.sum("_n").cast("long").alias("n_closed"),
+            (F.sum(d * F.col("_n")) / F.sum("_n")).alias("mean_days"),
+            F.percentile(d, F.lit(0.5), F.col("_n")).alias("median_days"),
+            F.percentile(d, F.lit(0.9), F.col("_n")).alias("p90_days"),
+            (F.sum(F.when(F.col("days") <= target_days, F.col("_n")).otherwise(0)) / F.sum("_n")).alias("share_on_target"),
+        )
+    )
+
+
+def turnaround_by_broker_tier_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ..sources.extracts import Extracts
+
+    return turnaround_by_broker_tier(load_cases(spark, tables_dir), Extracts(spark, tables_dir).brokers)
+
+
 def monthly_turnaround_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monthly_turnaround(load_cases(spark, tables_dir))
 
@@ -131,3 +168,12 @@ MONTHLY_DECISION_MIX_SQL = _CLOSED_OK + """,
 g AS (SELECT month, status, count(*) AS n_cases FROM k GROUP BY 1, 2)
 SELECT *, n_cases / sum(n_cases) OVER (PARTITION BY month) AS share FROM g
 """
+
+TURNAROUND_BY_BROKER_TIER_SQL = _CLOSED_OK + """
+SELECT k.month, b.tier, count(*) AS n_closed, avg(days) AS mean_days,
+       quantile_cont(days, 0.5) AS median_days, quantile_cont(days, 0.9) AS p90_days,
+       avg(CASE WHEN days <= 30 THEN 1.0 ELSE 0.0 END) AS share_on_target
+FROM k LEFT JOIN brokers b ON b.broker_id = k.broker_id
+WHERE k.broker_id IS NOT NULL
+GROUP BY k.month, b.tier
+"""

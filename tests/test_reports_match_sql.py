@@ -35,6 +35,9 @@ CASES = [
     (stages.backlog_by_current_stage_job, stages.BACKLOG_BY_CURRENT_STAGE_SQL),
     (tasks.task_throughput_job, tasks.TASK_THROUGHPUT_SQL),
     (tasks.open_tasks_by_assignee_job, tasks.OPEN_TASKS_BY_ASSIGNEE_SQL),
+    (tasks.assignee_month_end_open_job, tasks.ASSIGNEE_MONTH_END_OPEN_SQL),
+    (turnaround.turnaround_by_broker_tier_job, turnaround.TURNAROUND_BY_BROKER_TIER_SQL),
+    (stages.event_lateness_job, stages.EVENT_LATENESS_SQL),
     (validation.header_validation_job, validation.HEADER_VALIDATION_SQL),
     (validation.referential_check_job, validation.REFERENTIAL_CHECK_SQL),
     (validation.monthly_status_snapshot_job, validation.MONTHLY_STATUS_SNAPSHOT_SQL),
