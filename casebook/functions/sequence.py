@@ -11,8 +11,9 @@ task, so the ordering work is split by time slice instead (the event's day):
    rows, one per slice, links the last event of a slice to the first event of
    the key's next slice.
 
-The second window is bounded by the number of days a key spans, not by its
-event count. Both steps use the same partitioning, so the pairing costs one
+The second window is bounded by the number of slices a key spans, not by its
+event count. Slices are days by default; ``slice_unit="hour"`` splits a key
+finer when a single day of it is still too much for one task. Both steps use the same partitioning, so the pairing costs one
 shuffle of the events plus one shuffle of the per-slice summaries.
 """
 
@@ -26,14 +27,18 @@ from pyspark.sql import functions as F
 SLICE = "_slice"
 
 
-def slice_of(ts: str = "ts") -> F.Column:
-    return F.to_date(F.col(ts))
+def slice_of(ts: str = "ts", unit: str = "day") -> F.Column:
+    """The time slice of a timestamp: its date, or its start for a finer ``unit``."""
+    if unit == "day":
+        return F.to_date(F.col(ts))
+    return F.date_trunc(unit, F.col(ts))
 
 
-def ordered_unique(events: DataFrame, key: str = "app_id", ts: str = "ts", uid: str = "event_id") -> DataFrame:
+def ordered_unique(events: DataFrame, key: str = "app_id", ts: str = "ts", uid: str = "event_id",
+                   slice_unit: str = "day") -> DataFrame:
     """Events with a ``_slice`` column, one row per ``uid``, sorted per (key, slice)."""
     w = Window.partitionBy(key, SLICE).orderBy(ts, uid)
-    e = events.withColumn(SLICE, slice_of(ts))
+    e = events.withColumn(SLICE, slice_of(ts, slice_unit))
     prev = F.lag(uid).over(w)
     return e.withColumn("_prev_uid", prev).where(
         F.col("_prev_uid").isNull() | (F.col("_prev_uid") != F.col(uid))
@@ -46,6 +51,7 @@ def consecutive_pairs(
     key: str = "app_id",
     ts: str = "ts",
     uid: str = "event_id",
+    slice_unit: str = "day",
 ) -> DataFrame:
     """Every event followed by another of the same key, with that next event.
 
@@ -56,7 +62,7 @@ def consecutive_pairs(
     fields = [ts, uid, *carry]
     w = Window.partitionBy(key, SLICE).orderBy(ts, uid)
     ev = F.struct(*fields)
-    e = ordered_unique(events, key, ts, uid).withColumn("next", F.lead(ev).over(w))
+    e = ordered_unique(events, key, ts, uid, slice_unit).withColumn("next", F.lead(ev).over(w))
     within = e.where(F.col("next").isNotNull()).select(key, ev.alias("prev"), "next")
     # Both branches read the same sorted, partitioned events, so Spark reuses
     # the one shuffle; the slice summary needs no further exchange.

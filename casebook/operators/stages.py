@@ -47,12 +47,12 @@ def clean_events(case_events: DataFrame) -> DataFrame:
     return valid_events(case_events).dropDuplicates(["event_id"])
 
 
-def stage_pairs(case_events: DataFrame) -> DataFrame:
+def stage_pairs(case_events: DataFrame, slice_unit: str = "day") -> DataFrame:
     """One row per consecutive pair of clean events of an application.
 
     Columns: app_id, from_stage, from_ts, to_stage, to_ts, seconds.
     """
-    p = consecutive_pairs(valid_events(case_events), carry=["stage"])
+    p = consecutive_pairs(valid_events(case_events), carry=["stage"], slice_unit=slice_unit)
     return p.select(
         "app_id",
         F.col("prev.stage").alias("from_stage"), F.col("prev.ts").alias("from_ts"),

@@ -4,6 +4,8 @@ import datetime as dt
 import random
 
 import pandas as pd
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from casebook.operators import stages
 
@@ -50,6 +52,16 @@ def test_pairs_equal_brute_force(spark):
     assert got == brute_pairs(rows)
 
 
+def test_hour_slices_give_the_same_pairs(spark):
+    rows = made_up_events(seed=5)
+    ev = spark.createDataFrame(rows, SCHEMA)
+    got = sorted(
+        (r["app_id"], r["from_stage"], r["to_stage"], r["seconds"], r["to_ts"].strftime("%Y-%m"))
+        for r in stages.stage_pairs(ev, slice_unit="hour").collect()
+    )
+    assert got == brute_pairs(rows)
+
+
 def test_transition_total_law(spark):
     rows = made_up_events(seed=11)
     ev = spark.createDataFrame(rows, SCHEMA)
@@ -88,3 +100,28 @@ def test_path_variants_keep_repeats(spark):
     rows += [(100, 2, d, "SUBMITTED", None, "core", d, None)]
     got = stages.path_variants(spark.createDataFrame(rows, SCHEMA)).collect()
     assert [(r["path"], r["n_stages"], r["n_cases"], r["share"]) for r in got] == [(">".join(seq), 7, 1, 1.0)]
+
+
+_event = st.tuples(
+    st.integers(1, 40),                      # event_id (repeats make copies)
+    st.integers(1, 3),                       # app_id
+    st.integers(0, 5 * 86400),               # seconds after the base instant
+    st.sampled_from(["SUBMITTED", "TRIAGE", "DECISION", " issued", "MIGRATED"]),
+)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(_event, min_size=1, max_size=40))
+def test_pairs_property(spark, events):
+    base = dt.datetime(2024, 2, 28, 12, 0, 0)
+    # A copy of an event_id must be a copy of the whole row, as in the stage log.
+    first = {}
+    for eid, app, sec, stage in events:
+        first.setdefault(eid, (eid, app, base + dt.timedelta(seconds=sec), stage, None, "core", base, None))
+    rows = [first[e[0]] for e in events]
+    ev = spark.createDataFrame(rows, SCHEMA)
+    got = sorted(
+        (r["app_id"], r["from_stage"], r["to_stage"], r["seconds"], r["to_ts"].strftime("%Y-%m"))
+        for r in stages.stage_pairs(ev).collect()
+    )
+    assert got == brute_pairs(rows)
