@@ -59,3 +59,16 @@ def fill_calendar(
         dtype = dict(df.dtypes)[c]
         out = out.withColumn(c, F.coalesce(F.col(c), F.lit(v).cast(dtype)))
     return out
+
+
+def trim_months(df: DataFrame, start=None, end=None, month: str = "month") -> DataFrame:
+    """Keep months from ``start`` to ``end`` (inclusive, either optional).
+
+    Reports that carry running totals are computed over the whole history and
+    trimmed last, so the totals and opening balances of the kept months stay right.
+    """
+    if start is not None:
+        df = df.where(F.col(month) >= F.lit(start))
+    if end is not None:
+        df = df.where(F.col(month) <= F.lit(end))
+    return df

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.calendar import dense_months
+from ..functions.calendar import dense_months, trim_months
 from ..functions.columns import is_open_at, month_of
 from .cases import CASES_SQL, load_cases
 
@@ -52,14 +52,19 @@ def _backlog(cases: DataFrame, keys: list[str]) -> DataFrame:
     return full.withColumn("backlog", F.sum(F.col("n_opened") - F.col("n_closed")).over(running).cast("long"))
 
 
-def month_end_backlog(cases: DataFrame) -> DataFrame:
-    """Usable cases opened, closed and still open at each month's end."""
-    return _backlog(cases, []).select("month", "n_opened", "n_closed", "backlog")
+def month_end_backlog(cases: DataFrame, start=None, end=None) -> DataFrame:
+    """Usable cases opened, closed and still open at each month's end.
+
+    ``start`` and ``end`` trim the result; the backlog is still accumulated from
+    the first month, so the opening balance of ``start`` is right.
+    """
+    return trim_months(_backlog(cases, []).select("month", "n_opened", "n_closed", "backlog"), start, end)
 
 
-def backlog_by_product(cases: DataFrame) -> DataFrame:
+def backlog_by_product(cases: DataFrame, start=None, end=None) -> DataFrame:
     """Month-end backlog per product over the common calendar."""
-    return _backlog(cases, ["product_code"]).select("month", "product_code", "n_opened", "n_closed", "backlog")
+    out = _backlog(cases, ["product_code"]).select("month", "product_code", "n_opened", "n_closed", "backlog")
+    return trim_months(out, start, end)
 
 
 def open_cases_at(cases: DataFrame, as_of: dt.date) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.calendar import fill_calendar
+from ..functions.calendar import fill_calendar, trim_months
 from ..functions.columns import ratio
 from .cases import CASES_SQL, load_cases
 from .volume import monthly_volume
@@ -23,8 +23,13 @@ def _change(value: F.Column, earlier: F.Column) -> F.Column:
     return F.when(earlier != 0, ratio(value, earlier) - 1)
 
 
-def period_comparison(monthly: DataFrame, measures: tuple[str, ...] = ("n_cases", "total_amount")) -> DataFrame:
-    """Long-form comparison: one row per measure and calendar month."""
+def period_comparison(monthly: DataFrame, measures: tuple[str, ...] = ("n_cases", "total_amount"),
+                      start=None, end=None) -> DataFrame:
+    """Long-form comparison: one row per measure and calendar month.
+
+    ``start`` and ``end`` (first days of months) trim the result after every
+    figure has been computed over the whole calendar.
+    """
     full = fill_calendar(monthly, "month", {m: 0 for m in measures})
     stack = F.explode(
         F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures])
@@ -34,17 +39,20 @@ def period_comparison(monthly: DataFrame, measures: tuple[str, ...] = ("n_cases"
     ytd = Window.partitionBy("measure", F.year("month")).orderBy("month").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    return long.select(
+    return trim_months(long.select(
         "measure", "month", "value",
         _change(F.col("value"), F.lag("value", 1).over(w)).alias("mom_change"),
         _change(F.col("value"), F.lag("value", 12).over(w)).alias("yoy_change"),
         F.sum("value").over(ytd).alias("ytd"),
         F.avg("value").over(w.rowsBetween(-2, Window.currentRow)).alias("avg_3m"),
-    )
+    ), start, end)
 
 
-def volume_report(monthly: DataFrame) -> DataFrame:
-    """Wide monthly volume report with month-on-month, year-on-year and YTD figures."""
+def volume_report(monthly: DataFrame, start=None, end=None) -> DataFrame:
+    """Wide monthly volume report with month-on-month, year-on-year and YTD figures.
+
+    ``start`` and ``end`` trim the result after the figures are computed.
+    """
     full = fill_calendar(monthly, "month", {"n_cases": 0, "total_amount": 0})
     full = full.withColumn("n_cases", F.col("n_cases").cast("long")).withColumn(
         "total_amount", F.col("total_amount").cast("decimal(28,2)")
@@ -53,7 +61,7 @@ def volume_report(monthly: DataFrame) -> DataFrame:
     ytd = Window.partitionBy(F.year("month")).orderBy("month").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    return full.select(
+    return trim_months(full.select(
         "month", "n_cases", "total_amount",
         _change(F.col("n_cases"), F.lag("n_cases", 1).over(w)).alias("n_cases_mom"),
         _change(F.col("n_cases"), F.lag("n_cases", 12).over(w)).alias("n_cases_yoy"),
@@ -61,7 +69,7 @@ def volume_report(monthly: DataFrame) -> DataFrame:
         _change(F.col("total_amount"), F.lag("total_amount", 1).over(w)).alias("amount_mom"),
         _change(F.col("total_amount"), F.lag("total_amount", 12).over(w)).alias("amount_yoy"),
         F.sum("total_amount").over(ytd).cast("decimal(28,2)").alias("amount_ytd"),
-    )
+    ), start, end)
 
 
 def period_comparison_job(spark: SparkSession, tables_dir: str) -> DataFrame:

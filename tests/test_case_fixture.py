@@ -132,3 +132,10 @@ def test_build_cases_from_raw_rows(spark):
     assert got[1]["opened_on"] == D(2024, 1, 1) and got[1]["closed_on"] == D(2024, 1, 20)
     assert got[1]["segment"] == "Retail" and got[1]["quality"] == "ok"
     assert got[2]["segment"] is None and got[2]["quality"] == "missing_open_date"
+
+
+def test_trimming_keeps_running_totals(fixture_cases):
+    got = by_month(backlog.month_end_backlog(fixture_cases, start=D(2024, 2, 1)), "backlog")
+    assert got == {D(2024, 2, 1): (2,), D(2024, 3, 1): (1,)}
+    pc = periods.period_comparison(volume.monthly_volume(fixture_cases), start=D(2024, 2, 1), end=D(2024, 2, 1))
+    assert {(r["measure"], r["ytd"]) for r in pc.collect()} == {("n_cases", 3.0), ("total_amount", 400.0)}
