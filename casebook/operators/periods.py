@@ -90,7 +90,7 @@ def volume_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 _CALENDAR_VOLUME = f"""
 WITH cases AS ({CASES_SQL}),
 v AS (SELECT CAST(date_trunc('month', opened_on) AS DATE) AS month, count(*) AS n_cases,
-             coalesce(sum(amount), 0) AS total_amount
+             CAST(coalesce(sum(amount), 0) AS DECIMAL(28, 2)) AS total_amount
       FROM cases WHERE opened_on IS NOT NULL GROUP BY 1),
 cal AS (SELECT CAST(unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS DATE)
         AS month FROM v),
@@ -124,9 +124,9 @@ w AS (SELECT *, lag(n_cases, 1) OVER (ORDER BY month) AS c1,
 SELECT month, n_cases, total_amount,
        CASE WHEN c1 <> 0 THEN n_cases / c1 - 1 END AS n_cases_mom,
        CASE WHEN c12 <> 0 THEN n_cases / c12 - 1 END AS n_cases_yoy,
-       sum(n_cases) OVER (PARTITION BY year(month) ORDER BY month) AS n_cases_ytd,
+       CAST(sum(n_cases) OVER (PARTITION BY year(month) ORDER BY month) AS BIGINT) AS n_cases_ytd,
        CASE WHEN a1 <> 0 THEN CAST(total_amount AS DOUBLE) / CAST(a1 AS DOUBLE) - 1 END AS amount_mom,
        CASE WHEN a12 <> 0 THEN CAST(total_amount AS DOUBLE) / CAST(a12 AS DOUBLE) - 1 END AS amount_yoy,
-       sum(total_amount) OVER (PARTITION BY year(month) ORDER BY month) AS amount_ytd
+       CAST(sum(total_amount) OVER (PARTITION BY year(month) ORDER BY month) AS DECIMAL(28, 2)) AS amount_ytd
 FROM w
 """

@@ -187,7 +187,7 @@ def approx_distinct_parties_job(spark: SparkSession, tables_dir: str) -> DataFra
 MONTHLY_VOLUME_SQL = f"""
 WITH cases AS ({CASES_SQL})
 SELECT CAST(date_trunc('month', opened_on) AS DATE) AS month, count(*) AS n_cases,
-       coalesce(sum(amount), 0) AS total_amount
+       CAST(coalesce(sum(amount), 0) AS DECIMAL(28, 2)) AS total_amount
 FROM cases WHERE opened_on IS NOT NULL GROUP BY 1
 """
 
@@ -196,12 +196,12 @@ WITH cases AS ({CASES_SQL}),
 o AS (SELECT CAST(date_trunc('month', opened_on) AS DATE) AS month, * FROM cases
       WHERE opened_on IS NOT NULL)
 SELECT month, 2 AS level, region_code, segment, count(*) AS n_cases,
-       coalesce(sum(amount), 0) AS total_amount FROM o GROUP BY month, region_code, segment
+       CAST(coalesce(sum(amount), 0) AS DECIMAL(28, 2)) AS total_amount FROM o GROUP BY month, region_code, segment
 UNION ALL
-SELECT month, 1, region_code, NULL, count(*), coalesce(sum(amount), 0) FROM o
+SELECT month, 1, region_code, NULL, count(*), CAST(coalesce(sum(amount), 0) AS DECIMAL(28, 2)) FROM o
 GROUP BY month, region_code
 UNION ALL
-SELECT month, 0, NULL, NULL, count(*), coalesce(sum(amount), 0) FROM o GROUP BY month
+SELECT month, 0, NULL, NULL, count(*), CAST(coalesce(sum(amount), 0) AS DECIMAL(28, 2)) FROM o GROUP BY month
 """
 
 MONTHLY_STATUS_MIX_SQL = f"""
@@ -214,7 +214,7 @@ SELECT *, n_cases / sum(n_cases) OVER (PARTITION BY month) AS share FROM g
 MONTHLY_TOP_PARTIES_SQL = f"""
 WITH cases AS ({CASES_SQL}),
 g AS (SELECT CAST(date_trunc('month', opened_on) AS DATE) AS month, party_id,
-             coalesce(sum(amount), 0) AS total_amount
+             CAST(coalesce(sum(amount), 0) AS DECIMAL(28, 2)) AS total_amount
       FROM cases WHERE opened_on IS NOT NULL AND party_id IS NOT NULL GROUP BY 1, 2),
 r AS (SELECT *, row_number() OVER (PARTITION BY month ORDER BY total_amount DESC, party_id)
       AS rank FROM g)
@@ -236,7 +236,7 @@ g AS (SELECT broker_id, CAST(date_trunc('month', opened_on) AS DATE) AS month,
              count(*) AS n_cases,
              count(*) FILTER (WHERE status IN ('ACCEPTED', 'DECLINED', 'WITHDRAWN')) AS n_decided,
              count(*) FILTER (WHERE status = 'ACCEPTED') AS n_accepted,
-             coalesce(sum(amount), 0) AS total_amount
+             CAST(coalesce(sum(amount), 0) AS DECIMAL(28, 2)) AS total_amount
       FROM cases WHERE opened_on IS NOT NULL AND broker_id IS NOT NULL GROUP BY 1, 2)
 SELECT g.broker_id, month, b.broker_name, b.tier, n_cases, n_decided, n_accepted,
        CASE WHEN n_decided > 0 THEN n_accepted / n_decided END AS acceptance_rate, total_amount

@@ -95,7 +95,7 @@ def _volume_sql(applications: str) -> str:
     from ..operators.cases import cases_sql
 
     return f"""SELECT CAST(date_trunc('month', opened_on) AS DATE) AS month, count(*) AS n_cases,
-       coalesce(sum(amount), 0) AS total_amount
+       CAST(coalesce(sum(amount), 0) AS DECIMAL(28, 2)) AS total_amount
 FROM ({cases_sql(applications)}) WHERE opened_on IS NOT NULL GROUP BY 1"""
 
 
