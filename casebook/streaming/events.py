@@ -67,10 +67,6 @@ def _run_batches(stream: DataFrame, checkpoint: str, handle) -> None:
     q.awaitTermination()
 
 
-COUNT_SCHEMA = T.StructType([
-    T.StructField("month", T.DateType()), T.StructField("stage", T.StringType()),
-    T.StructField("app_id", T.LongType()), T.StructField("n", T.LongType()),
-])
 
 
 def streaming_stage_counts(spark: SparkSession, source: str, store: str, checkpoint: str,
@@ -78,7 +74,7 @@ def streaming_stage_counts(spark: SparkSession, source: str, store: str, checkpo
     """Monthly stage entries and distinct applications, kept current from the stream.
 
     Each batch of new unique events adds its (month, stage, app_id) counts under
-    ``store/app_counts/_batch=<id>`` (a replayed batch overwrites its own folder)
+    ``store/app_counts/_batch=<id>/month=<m>`` (a replayed batch overwrites its own folder)
     and then recomputes only the months it touched into ``store/stage_counts``,
     partitioned by month. Late events simply touch an older month.
     """
@@ -87,11 +83,12 @@ def streaming_stage_counts(spark: SparkSession, source: str, store: str, checkpo
             batch.groupBy(month_of("ts").alias("month"), "stage", "app_id")
             .agg(F.count(F.lit(1)).alias("n"))
         )
-        counts.write.mode("overwrite").parquet(f"{store}/app_counts/_batch={batch_id}")
+        counts.write.mode("overwrite").partitionBy("month").parquet(f"{store}/app_counts/_batch={batch_id}")
         months = [r[0] for r in counts.select("month").distinct().collect()]
         if not months:
             return
-        allc = spark.read.schema(COUNT_SCHEMA).parquet(f"{store}/app_counts/_batch=*")
+        # Stored as _batch=<id>/month=<m>: the month filter prunes to the touched months.
+        allc = spark.read.parquet(f"{store}/app_counts").withColumn("month", F.col("month").cast("date"))
         summary = (
             allc.where(F.col("month").isin(months))
             .groupBy("month", "stage", "app_id").agg(F.sum("n").alias("n"))
