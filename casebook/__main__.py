@@ -35,7 +35,8 @@ REPORT_MODULES = {
     "backlog_by_current_stage": "operators.stages",
     "task_throughput": "operators.tasks", "open_tasks_by_assignee": "operators.tasks",
     "assignee_month_end_open": "operators.tasks", "turnaround_by_broker_tier": "operators.turnaround",
-    "event_lateness": "operators.stages",
+    "event_lateness": "operators.stages", "referral_outcomes": "operators.stages",
+    "product_mix_by_channel": "operators.volume",
     "header_validation": "operators.validation", "referential_check": "operators.validation",
     "monthly_status_snapshot": "operators.validation",
     "report_reconciliation": "operators.checks",

@@ -230,6 +230,33 @@ def event_lateness(case_events: DataFrame, late_after_hours: int = 24) -> DataFr
     )
 
 
+def referral_outcomes(cases: DataFrame, case_events: DataFrame) -> DataFrame:
+    """Decisions of usable closed cases by closing month, split by whether the
+    stage log shows the case was ever referred.
+
+    The referral flag is one aggregation per application over the clean log
+    (map-side combined), joined to the cases one row per key.
+    """
+    from .turnaround import closed_ok_cases
+
+    referred = (
+        valid_events(case_events).groupBy("app_id")
+        .agg(F.max(F.col("stage") == "REFERRED").alias("referred"))
+        .withColumnRenamed("app_id", "case_id")
+    )
+    decided = closed_ok_cases(cases).select("case_id", "month", "status")
+    return (
+        decided.join(referred, "case_id", "left")
+        .withColumn("referred", F.coalesce("referred", F.lit(False)))
+        .groupBy("month", "referred")
+        .agg(
+            F.count(F.lit(1)).alias("n_cases"),
+            F.count_if(F.col("status") == "ACCEPTED").alias("n_accepted"),
+        )
+        .withColumn("acceptance_rate", F.col("n_accepted") / F.col("n_cases"))
+    )
+
+
 def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Extracts(spark, tables_dir).case_events
 
@@ -258,6 +285,12 @@ def decision_lead_time_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decision_lead_time(_events(spark, tables_dir))
 
 
+def referral_outcomes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from .cases import load_cases
+
+    return referral_outcomes(load_cases(spark, tables_dir), _events(spark, tables_dir))
+
+
 def event_lateness_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return event_lateness(_events(spark, tables_dir))
 
@@ -356,3 +389,16 @@ SELECT month, count(*) AS n_events, count(*) FILTER (WHERE delay > 24) AS n_late
        max(delay) AS max_delay_hours, count(*) FILTER (WHERE delay > 24) / count(*) AS share_late
 FROM d GROUP BY month
 """
+
+REFERRAL_OUTCOMES_SQL = f"""
+WITH cases AS ({CASES_SQL}),
+ce AS ({CLEAN_EVENTS_SQL}),
+r AS (SELECT app_id, bool_or(stage = 'REFERRED') AS referred FROM ce GROUP BY app_id),
+k AS (SELECT CAST(date_trunc('month', closed_on) AS DATE) AS month, status,
+             coalesce(r.referred, false) AS referred
+      FROM cases LEFT JOIN r ON r.app_id = cases.case_id
+      WHERE quality = 'ok' AND closed_on IS NOT NULL)
+SELECT month, referred, count(*) AS n_cases, count(*) FILTER (WHERE status = 'ACCEPTED') AS n_accepted,
+       count(*) FILTER (WHERE status = 'ACCEPTED') / count(*) AS acceptance_rate
+FROM k GROUP BY 1, 2
+"""

@@ -151,6 +151,33 @@ def approx_distinct_parties(cases: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
+def product_mix_by_channel(cases: DataFrame, products: DataFrame) -> DataFrame:
+    """Cases and amount per opening month, channel and line of business.
+
+    Cases are aggregated per (month, channel, product) first; the product
+    register is joined to those few rows and rolled up to lines of business.
+    Products missing from the register fall under a null line of business.
+    """
+    per_product = (
+        opened_cases(cases)
+        .groupBy("month", "channel", "product_code")
+        .agg(F.count(F.lit(1)).alias("n_cases"), money_sum("amount").alias("total_amount"))
+    )
+    lines = (
+        products.where(F.col("product_code").isNotNull()).groupBy("product_code")
+        .agg(F.min("line_of_business").alias("line_of_business"))
+    )
+    return (
+        per_product.join(lines, "product_code", "left")
+        .groupBy("month", "channel", "line_of_business")
+        .agg(F.sum("n_cases").cast("long").alias("n_cases"), money_sum("total_amount").alias("total_amount"))
+    )
+
+
+def product_mix_by_channel_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return product_mix_by_channel(load_cases(spark, tables_dir), Extracts(spark, tables_dir).products)
+
+
 def monthly_volume_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monthly_volume(load_cases(spark, tables_dir))
 
@@ -252,3 +279,12 @@ SELECT pm.month, count(*) AS n_parties,
        count(*) FILTER (WHERE pm.month = f.first_month) AS n_new_parties
 FROM pm JOIN f USING (party_id) GROUP BY 1
 """
+
+PRODUCT_MIX_BY_CHANNEL_SQL = f"""
+WITH cases AS ({CASES_SQL})
+SELECT CAST(date_trunc('month', c.opened_on) AS DATE) AS month, c.channel, p.line_of_business,
+       count(*) AS n_cases, CAST(coalesce(sum(c.amount), 0) AS DECIMAL(28, 2)) AS total_amount
+FROM cases c LEFT JOIN products p ON p.product_code = c.product_code
+WHERE c.opened_on IS NOT NULL
+GROUP BY 1, 2, 3
+"""

@@ -38,6 +38,8 @@ CASES = [
     (tasks.assignee_month_end_open_job, tasks.ASSIGNEE_MONTH_END_OPEN_SQL),
     (turnaround.turnaround_by_broker_tier_job, turnaround.TURNAROUND_BY_BROKER_TIER_SQL),
     (stages.event_lateness_job, stages.EVENT_LATENESS_SQL),
+    (stages.referral_outcomes_job, stages.REFERRAL_OUTCOMES_SQL),
+    (volume.product_mix_by_channel_job, volume.PRODUCT_MIX_BY_CHANNEL_SQL),
     (validation.header_validation_job, validation.HEADER_VALIDATION_SQL),
     (validation.referential_check_job, validation.REFERENTIAL_CHECK_SQL),
     (validation.monthly_status_snapshot_job, validation.MONTHLY_STATUS_SNAPSHOT_SQL),
