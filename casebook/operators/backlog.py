@@ -27,16 +27,21 @@ def ok_cases(cases: DataFrame) -> DataFrame:
 
 
 def _flows(cases: DataFrame, keys: list[str]) -> DataFrame:
-    """Opened and closed counts per month (and keys) of usable cases."""
+    """Opened and closed counts per month (and keys) of usable cases.
+
+    One pass: each case emits an opening event and, when closed, a closing
+    event, so the cases are read once for both flows.
+    """
     ok = ok_cases(cases)
-    opened = ok.select(*keys, month_of("opened_on").alias("month"), F.lit(1).alias("o"), F.lit(0).alias("c"))
-    closed = ok.where(F.col("closed_on").isNotNull()).select(
-        *keys, month_of("closed_on").alias("month"), F.lit(0).alias("o"), F.lit(1).alias("c")
+    events = F.array(
+        F.struct(month_of("opened_on").alias("month"), F.lit(1).alias("o"), F.lit(0).alias("c")),
+        F.struct(month_of("closed_on").alias("month"), F.lit(0).alias("o"), F.lit(1).alias("c")),
     )
     return (
-        opened.unionByName(closed)
-        .groupBy(*keys, "month")
-        .agg(F.sum("o").cast("long").alias("n_opened"), F.sum("c").cast("long").alias("n_closed"))
+        ok.select(*keys, F.explode(events).alias("_e"))
+        .where(F.col("_e.month").isNotNull())
+        .groupBy(*keys, F.col("_e.month").alias("month"))
+        .agg(F.sum("_e.o").cast("long").alias("n_opened"), F.sum("_e.c").cast("long").alias("n_closed"))
     )
 
 

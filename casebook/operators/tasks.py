@@ -25,17 +25,21 @@ def task_throughput(review_tasks: DataFrame) -> DataFrame:
     t = review_tasks.select(
         "task_type", month_of("created_at").alias("cm"), month_of("completed_at").alias("dm")
     )
-    created = t.select("task_type", F.col("cm").alias("month"), F.lit(1).alias("c"), F.lit(0).alias("d"), F.lit(1).alias("o"))
-    done = t.where(F.col("dm").isNotNull()).select(
-        "task_type", F.col("dm").alias("month"), F.lit(0).alias("c"), F.lit(1).alias("d"), F.lit(0).alias("o")
-    )
-    closes = t.where(F.col("dm").isNotNull()).select(
-        "task_type", F.greatest("cm", "dm").alias("month"), F.lit(0).alias("c"), F.lit(0).alias("d"), F.lit(-1).alias("o")
+    # One pass: creation (+1 created, +1 open), completion (+1 completed) and
+    # the month the task stops being open (-1 open), each as its own event.
+    events = F.array(
+        F.struct(F.col("cm").alias("month"), F.lit(1).alias("c"), F.lit(0).alias("d"), F.lit(1).alias("o")),
+        F.struct(F.col("dm").alias("month"), F.lit(0).alias("c"), F.lit(1).alias("d"), F.lit(0).alias("o")),
+        F.struct(
+            F.when(F.col("dm").isNotNull(), F.greatest("cm", "dm")).alias("month"),
+            F.lit(0).alias("c"), F.lit(0).alias("d"), F.lit(-1).alias("o"),
+        ),
     )
     flows = (
-        created.unionByName(done).unionByName(closes)
-        .groupBy("task_type", "month")
-        .agg(F.sum("c").alias("n_created"), F.sum("d").alias("n_completed"), F.sum("o").alias("delta"))
+        t.select("task_type", F.explode(events).alias("_e"))
+        .where(F.col("_e.month").isNotNull())
+        .groupBy("task_type", F.col("_e.month").alias("month"))
+        .agg(F.sum("_e.c").alias("n_created"), F.sum("_e.d").alias("n_completed"), F.sum("_e.o").alias("delta"))
     )
     bounds = flows.withColumn("_created_month", F.when(F.col("n_created") > 0, F.col("month")))
     cal = dense_months(bounds, "month", ["task_type"], lo="_created_month")
@@ -62,11 +66,16 @@ def assignee_month_end_open(review_tasks: DataFrame) -> DataFrame:
     t = review_tasks.select(
         "assignee", month_of("created_at").alias("cm"), month_of("completed_at").alias("dm")
     )
-    plus = t.select("assignee", F.col("cm").alias("month"), F.lit(1).alias("o"))
-    minus = t.where(F.col("dm").isNotNull()).select(
-        "assignee", F.greatest("cm", "dm").alias("month"), F.lit(-1).alias("o")
+    events = F.array(
+        F.struct(F.col("cm").alias("month"), F.lit(1).alias("o")),
+        F.struct(F.when(F.col("dm").isNotNull(), F.greatest("cm", "dm")).alias("month"), F.lit(-1).alias("o")),
+    )
+    flows = (
+        t.select("assignee", F.explode(events).alias("_e"))
+        .where(F.col("_e.month").isNotNull())
+        .groupBy("assignee", F.col("_e.month").alias("month"))
+        .agg(F.sum("_e.o").alias("delta"))
     )
-    flows = plus.unionByName(minus).groupBy("assignee", "month").agg(F.sum("o").alias("delta"))
     first = flows.groupBy("assignee").agg(F.min("month").alias("_lo"))
     last_month = flows.agg(F.max("month").alias("_end"))
     spans = attach_one_row(first, last_month).select(

@@ -111,11 +111,16 @@ def monthly_status_snapshot(applications: DataFrame) -> DataFrame:
     states = per_month.withColumn(
         "_state", F.max("_v").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     ).withColumn("_next_month", F.lead("month").over(w))
-    enter = states.select("month", F.col("_state.status").alias("status"), F.lit(1).alias("d"))
-    leave = states.where(F.col("_next_month").isNotNull()).select(
-        F.col("_next_month").alias("month"), F.col("_state.status").alias("status"), F.lit(-1).alias("d")
+    changes = F.array(
+        F.struct(F.col("month").alias("month"), F.lit(1).alias("d")),
+        F.struct(F.col("_next_month").alias("month"), F.lit(-1).alias("d")),
+    )
+    flows = (
+        states.select(F.col("_state.status").alias("status"), F.explode(changes).alias("_e"))
+        .where(F.col("_e.month").isNotNull())
+        .groupBy(F.col("_e.month").alias("month"), "status")
+        .agg(F.sum("_e.d").alias("delta"))
     )
-    flows = enter.unionByName(leave).groupBy("month", "status").agg(F.sum("d").alias("delta"))
     cal = dense_months(flows, "month", ["status"])
     running = Window.partitionBy("status").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
