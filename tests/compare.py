@@ -1,38 +1,32 @@
 """Order-free comparison of a Spark result with a pandas frame."""
 
 import math
+from decimal import Decimal
 
 import pandas as pd
 
 
 def _norm(v):
+    """A comparable form of one value: numbers as floats rounded to 6 places,
+    times as ISO text, every kind of missing value as None."""
+    if hasattr(v, "item") and not isinstance(v, (str, bytes)):
+        v = v.item()
     if v is None:
         return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return round(v, 6)
-    if pd.isna(v) if not isinstance(v, (list, dict)) else False:
+    if isinstance(v, bool):
+        return v
+    if isinstance(v, (int, float, Decimal)):
+        f = float(v)
+        return None if math.isnan(f) else round(f, 6)
+    if not isinstance(v, (list, dict, tuple)) and pd.isna(v):
         return None
     if hasattr(v, "isoformat"):
         return pd.Timestamp(v).isoformat()
-    try:
-        from decimal import Decimal
-
-        if isinstance(v, Decimal):
-            return round(float(v), 6)
-    except ImportError:
-        pass
-    if isinstance(v, (int,)) and not isinstance(v, bool):
-        return round(float(v), 6)
     return v
 
 
 def rows_of(pdf: pd.DataFrame, cols):
-    out = []
-    for rec in pdf[cols].itertuples(index=False, name=None):
-        out.append(tuple(_norm(v.item() if hasattr(v, "item") else v) for v in rec))
-    return sorted(out, key=repr)
+    return sorted((tuple(_norm(v) for v in rec) for rec in pdf[cols].itertuples(index=False, name=None)), key=repr)
 
 
 def assert_same(sdf, expected: pd.DataFrame):
