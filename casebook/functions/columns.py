@@ -25,6 +25,16 @@ QUALITY_FLAGS = ("missing_open_date", "missing_close_date", "closed_before_opene
 TARGET_DAYS = 30
 
 
+def wall_clock(t) -> Column:
+    """A ``timestamp_ntz`` literal for a naive datetime, free of any time zone.
+
+    A Python datetime given to ``F.lit`` becomes a zone-aware timestamp, and
+    comparing it with the extracts' wall-clock columns would shift it by the
+    session time zone; going through text keeps the wall-clock value.
+    """
+    return F.lit(t.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def norm_code(c: Column | str) -> Column:
     """Trim white space and upper-case a code (status, stage)."""
     col = F.col(c) if isinstance(c, str) else c

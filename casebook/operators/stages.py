@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import DECISION_STAGES, FINAL_STAGES, KNOWN_STAGES, month_of, norm_code
+from ..functions.columns import DECISION_STAGES, FINAL_STAGES, KNOWN_STAGES, month_of, norm_code, wall_clock
 from ..functions.sequence import SLICE, consecutive_pairs, slice_of
 from ..sources.extracts import Extracts
 from .cases import CASES_SQL
@@ -186,7 +186,7 @@ def stage_at(case_events: DataFrame, before: dt.datetime) -> DataFrame:
     """Each application's stage at an instant: its latest clean event before it."""
     return (
         valid_events(case_events)
-        .where(F.col("ts") < F.lit(before))
+        .where(F.col("ts") < wall_clock(before))
         .groupBy("app_id")
         .agg(F.max_by("stage", F.struct("ts", "event_id")).alias("stage"))
     )

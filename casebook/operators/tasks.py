@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.calendar import dense_months
-from ..functions.columns import attach_one_row, month_of
+from ..functions.columns import attach_one_row, month_of, wall_clock
 from ..sources.extracts import Extracts
 
 
@@ -93,7 +93,7 @@ def assignee_month_end_open(review_tasks: DataFrame) -> DataFrame:
 
 def open_tasks_by_assignee(review_tasks: DataFrame, now: dt.datetime = dt.datetime(2025, 2, 1), over_days: int = 30) -> DataFrame:
     """Open tasks per assignee, the oldest one, and those open longer than ``over_days``."""
-    limit = F.lit(now - dt.timedelta(days=over_days))
+    limit = wall_clock(now - dt.timedelta(days=over_days))
     return (
         review_tasks.where(F.col("completed_at").isNull())
         .groupBy("assignee")

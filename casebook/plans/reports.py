@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ..operators.backlog import month_end_backlog
 from ..operators.cases import build_cases, load_cases
 from ..operators.stages import reject_reason, stage_transitions
+from ..functions.columns import wall_clock
 from ..operators.volume import monthly_volume
 from ..runtime import fresh_dir, shared_root
 from ..sources.extracts import Extracts
@@ -50,7 +51,7 @@ def report_restatement(spark: SparkSession, tables_dir: str, path: str,
                        start: dt.date = dt.date(2024, 1, 1), end: dt.date = dt.date(2024, 12, 1)) -> DataFrame:
     """Store monthly volume as the extract stood at ``cutoff``, then restate ``start``..``end``."""
     x = Extracts(spark, tables_dir)
-    early = x.applications.where(F.col("updated_at") < F.lit(cutoff))
+    early = x.applications.where(F.col("updated_at") < wall_clock(cutoff))
     write_monthly(monthly_volume(build_cases(early, x.review_tasks, x.applicants)), path)
     return restate_months(monthly_volume(load_cases(spark, tables_dir)), path, start, end)
 

@@ -80,3 +80,17 @@ def test_reference_check_counts_nulls_and_orphans(spark):
     parent = spark.createDataFrame([(1,), (2,)], "k long")
     r = validation.reference_check(child, "k", parent, "k", "child.k").collect()[0]
     assert (r["n_rows"], r["n_null"], r["n_orphan"]) == (4, 1, 1)
+
+
+def test_instants_ignore_the_session_time_zone(spark):
+    rows = [
+        (1, 9, "DOC_CHECK", "rv-1", T(2025, 1, 1, 23, 30), None, None),   # 30 days 30 minutes before
+        (2, 9, "DOC_CHECK", "rv-1", T(2025, 1, 2, 0, 30), None, None),    # 29 days 23.5 hours before
+    ]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        r = tasks.open_tasks_by_assignee(spark.createDataFrame(rows, TASK)).collect()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert (r["n_open"], r["n_over_30d"]) == (2, 1)
