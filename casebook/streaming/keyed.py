@@ -51,7 +51,15 @@ def merge_keyed(
     (at most ``n_buckets`` numbers).
     """
     shared_root(spark)
-    inc = incoming.withColumn(BUCKET, bucket_of(key, n_buckets))
+    # Persisted: the touched buckets and the merge both read the incoming rows.
+    inc = incoming.withColumn(BUCKET, bucket_of(key, n_buckets)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _merge(spark, path, inc, key, combine, n_buckets)
+    finally:
+        inc.unpersist()
+
+
+def _merge(spark, path, inc, key, combine, n_buckets) -> list[int]:
     touched = sorted(r[0] for r in inc.select(BUCKET).distinct().collect())
     if not touched:
         return touched

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.cases import CASE_COLUMNS, cases_from_headers, current_headers, party_attributes
+from ..runtime import shared_root
 from ..sources.extracts import SCHEMAS
 from .keyed import BUCKET, DEFAULT_BUCKETS, bucket_of, each_batch_persisted, merge_keyed, read_keyed
 
@@ -64,7 +65,10 @@ class CaseStore:
     def __init__(self, spark: SparkSession, root: str, applicants: DataFrame, n_buckets: int = DEFAULT_BUCKETS):
         self.spark = spark
         self.root = root
-        self.parties = party_attributes(applicants)
+        shared_root(spark)
+        # Applicants are read whole once; their attributes are checkpointed so
+        # each batch's refresh reuses them instead of re-aggregating the extract.
+        self.parties = party_attributes(applicants).checkpoint(eager=True)
         self.n_buckets = n_buckets
 
     @property
