@@ -41,20 +41,30 @@ def unique_clean(stream: DataFrame) -> DataFrame:
 
 
 def event_ingest(spark: SparkSession, source: str, out: str, checkpoint: str, max_files_per_batch: int = 1) -> DataFrame:
-    """Store clean events once per event_id under ``out/events``, bad rows under ``out/quarantine``."""
-    stream = read_event_stream(spark, source, max_files_per_batch)
-    bad = (
-        stream.withColumn("reason", reject_reason()).where(F.col("reason").isNotNull())
-        .writeStream.format("parquet").option("path", f"{out}/quarantine")
-        .option("checkpointLocation", f"{checkpoint}/quarantine").trigger(availableNow=True).start()
-    )
-    good = (
-        unique_clean(stream).writeStream.format("parquet").option("path", f"{out}/events")
-        .option("checkpointLocation", f"{checkpoint}/events").trigger(availableNow=True).start()
+    """Store clean events once per event_id under ``out/events``, bad rows under ``out/quarantine``.
+
+    One streaming query reads the log once: rows are tagged with their first
+    failing reason, redeliveries are dropped by event_id (copies share their
+    reason), and each micro-batch writes its clean and bad rows into folders
+    named by the batch id, so a replayed batch overwrites its own output.
+    """
+    tagged = (
+        read_event_stream(spark, source, max_files_per_batch)
+        .withColumn("reason", reject_reason())
+        .withColumn("stage", F.when(F.col("reason").isNull(), norm_code("stage")).otherwise(F.col("stage")))
+        .dropDuplicates(["event_id"])
     )
-    bad.awaitTermination()
-    good.awaitTermination()
-    return spark.read.schema(SCHEMAS["case_events"]).parquet(f"{out}/events")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.where(F.col("reason").isNull()).select(*EVENT_COLUMNS).write.mode("overwrite").parquet(
+            f"{out}/events/_batch={batch_id}"
+        )
+        batch.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(
+            f"{out}/quarantine/_batch={batch_id}"
+        )
+
+    _run_batches(tagged, checkpoint, handle)
+    return spark.read.schema(SCHEMAS["case_events"]).parquet(f"{out}/events/_batch=*")
 
 
 def _run_batches(stream: DataFrame, checkpoint: str, handle) -> None:
