@@ -170,3 +170,25 @@ def test_monthly_run_restart_after_a_stop(spark, small_dir, monkeypatch):
         monthly_run.monthly_report_run(spark, small_dir, out)
     monkeypatch.undo()
     assert rows(monthly_run.monthly_report_run(spark, small_dir, out)) == full
+
+
+def test_case_store_matches_full_build_whatever_the_batches(spark):
+    from casebook.operators.cases import build_cases
+    from casebook.streaming.upsert import CaseStore
+
+    TASK = "task_id long, app_id long, task_type string, assignee string, created_at timestamp_ntz, completed_at timestamp_ntz, outcome string"
+    PARTY = "party_id long, party_type string, display_name string, segment string, region_code string, birth_date date, created_at timestamp_ntz"
+    apps = [_app(1, 1, "RECEIVED", "1.00"), _app(1, 2, "accepted", "2.00"), _app(2, 1, "DECLINED", "3.00"),
+            _app(3, 1, "IN_REVIEW", "4.00")]
+    tasks = [(10, 1, "DOC_CHECK", "rv-1", T(2024, 1, 2), T(2024, 1, 9), "DONE"),
+             (11, 1, "SIGN_OFF", "rv-2", T(2024, 1, 3), T(2024, 1, 20), "DONE"),
+             (12, 2, "DOC_CHECK", None, T(2024, 1, 2), None, None)]
+    parties = spark.createDataFrame([(1, "PERSON", "A", "Retail", "T01", None, T(2020, 1, 1))], PARTY)
+    full = build_cases(spark.createDataFrame(apps, APP), spark.createDataFrame(tasks, TASK), parties)
+    store = CaseStore(spark, new_dir("cases"), parties, n_buckets=4)
+    store.merge_tasks(spark.createDataFrame(tasks[1:2], TASK))
+    store.merge_applications(spark.createDataFrame(apps[1:], APP))
+    store.merge_applications(spark.createDataFrame(apps[:1], APP))
+    store.merge_tasks(spark.createDataFrame([tasks[0], tasks[2]], TASK))
+    store.merge_applications(spark.createDataFrame(apps[1:], APP))
+    assert rows(store.cases()) == rows(full)
