@@ -9,8 +9,8 @@ leaves the same stored tables with no row twice:
    instead of rebuilding it from the extracts;
 4. compute each report and store it partitioned by month, replacing only the
    months it produces;
-5. return the manifest: rows stored per report and month, read back from the
-   stored folders.
+5. store and return the manifest: rows stored per report and month, counted
+   from the stored folders.
 """
 
 from __future__ import annotations
@@ -93,7 +93,8 @@ def monthly_report_run(spark: SparkSession, tables_dir: str, out: str, parallel_
         .select(F.lit(name).alias("report"), "month", "n_rows")
         for name in reports
     ]
-    return reduce(DataFrame.unionByName, manifest)
+    reduce(DataFrame.unionByName, manifest).write.mode("overwrite").parquet(f"{out}/manifest")
+    return spark.read.parquet(f"{out}/manifest").select("report", F.col("month").cast("date"), "n_rows")
 
 
 def monthly_report_run_job(spark: SparkSession, tables_dir: str) -> DataFrame:
