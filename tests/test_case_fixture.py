@@ -139,3 +139,21 @@ def test_trimming_keeps_running_totals(fixture_cases):
     assert got == {D(2024, 2, 1): (2,), D(2024, 3, 1): (1,)}
     pc = periods.period_comparison(volume.monthly_volume(fixture_cases), start=D(2024, 2, 1), end=D(2024, 2, 1))
     assert {(r["measure"], r["ytd"]) for r in pc.collect()} == {("n_cases", 3.0), ("total_amount", 400.0)}
+
+
+def test_audit_sample_draws_cases_evenly(spark):
+    from functools import reduce
+
+    from pyspark.sql import DataFrame
+
+    rows = [(i, 1, None, "P1", "DIRECT", D(2024, 1, 1), D(2024, 2, 1 + i), "ACCEPTED", Decimal("1.00"), "A", "N")
+            for i in range(10)]
+    decided = spark.createDataFrame(rows, COLS).withColumn("quality", cases.quality_flag()).cache()
+    draws = reduce(DataFrame.unionByName, [
+        turnaround.audit_sample(decided, seed=s, per_month=2).select("case_id") for s in range(100)
+    ])
+    counts = {r["case_id"]: r["count"] for r in draws.groupBy("case_id").count().collect()}
+    # 100 draws of 2 out of 10: each case is expected 20 times (sd 4).
+    assert set(counts) == set(range(10))
+    assert all(5 <= n <= 35 for n in counts.values()), counts
+    assert sum(counts.values()) == 200
