@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from ..functions.columns import month_of, norm_code
 from ..operators.stages import reject_reason, stage_pairs
 from ..sources.extracts import SCHEMAS
-from .keyed import BUCKET, DEFAULT_BUCKETS, bucket_of, each_batch_persisted
+from .keyed import BUCKET, DEFAULT_BUCKETS, bucket_of, each_batch_persisted, read_or_empty
 
 EVENT_COLUMNS = [f.name for f in SCHEMAS["case_events"].fields]
 
@@ -64,7 +64,7 @@ def event_ingest(spark: SparkSession, source: str, out: str, checkpoint: str, ma
         )
 
     _run_batches(tagged, checkpoint, handle)
-    return spark.read.schema(SCHEMAS["case_events"]).parquet(f"{out}/events/_batch=*")
+    return read_or_empty(spark, f"{out}/events/_batch=*", SCHEMAS["case_events"])
 
 
 def _run_batches(stream: DataFrame, checkpoint: str, handle) -> None:
@@ -112,10 +112,15 @@ def streaming_stage_counts(spark: SparkSession, source: str, store: str, checkpo
         )
 
     _run_batches(unique_clean(read_event_stream(spark, source, max_files_per_batch)), checkpoint, handle)
-    out = spark.read.parquet(f"{store}/stage_counts")
+    out = read_or_empty(spark, f"{store}/stage_counts", STAGE_COUNT_SCHEMA)
     return out.select(F.col("month").cast("date"), "stage", "n_events", "n_cases")
 
 
+STAGE_COUNT_SCHEMA = T.StructType([
+    T.StructField("stage", T.StringType()), T.StructField("n_events", T.LongType()),
+    T.StructField("n_cases", T.LongType()), T.StructField("month", T.DateType()),
+])
+
 PAIR_SUM_SCHEMA = T.StructType([
     T.StructField("month", T.DateType()), T.StructField("from_stage", T.StringType()),
     T.StructField("to_stage", T.StringType()), T.StructField("n", T.LongType()),
@@ -154,7 +159,7 @@ def streaming_stage_transitions(spark: SparkSession, source: str, store: str, ch
         )
 
     _run_batches(unique_clean(read_event_stream(spark, source, max_files_per_batch)), checkpoint, handle)
-    sums = spark.read.schema(PAIR_SUM_SCHEMA).parquet(f"{store}/pair_sums")
+    sums = read_or_empty(spark, f"{store}/pair_sums", PAIR_SUM_SCHEMA)
     return (
         sums.groupBy("month", "from_stage", "to_stage")
         .agg(F.sum("n").cast("long").alias("n_transitions"), (F.sum("sum_seconds") / F.sum("n")).alias("avg_seconds"))

@@ -27,6 +27,14 @@ def bucket_of(key: str, n_buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(F.col(key)), F.lit(n_buckets)).cast("int")
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Rows stored at ``path`` with ``schema``; an empty frame before the first write."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 def read_keyed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Stored rows with their ``_bucket``; an empty frame when nothing is stored yet."""
     full = T.StructType(list(schema.fields) + [T.StructField(BUCKET, T.IntegerType())])

@@ -20,6 +20,14 @@ from ..sources.extracts import SCHEMAS
 from .keyed import BUCKET, DEFAULT_BUCKETS, bucket_of, each_batch_persisted, merge_keyed, read_keyed
 
 APP_COLUMNS = [f.name for f in SCHEMAS["applications"].fields]
+CASE_SCHEMA = T.StructType([
+    T.StructField("case_id", T.LongType()), T.StructField("party_id", T.LongType()),
+    T.StructField("broker_id", T.LongType()), T.StructField("product_code", T.StringType()),
+    T.StructField("channel", T.StringType()), T.StructField("opened_on", T.DateType()),
+    T.StructField("closed_on", T.DateType()), T.StructField("status", T.StringType()),
+    T.StructField("amount", T.DecimalType(18, 2)), T.StructField("segment", T.StringType()),
+    T.StructField("region_code", T.StringType()), T.StructField("quality", T.StringType()),
+])
 COMPLETION_SCHEMA = T.StructType([
     T.StructField("app_id", T.LongType()), T.StructField("last_completed_at", T.TimestampNTZType()),
 ])
@@ -103,7 +111,7 @@ class CaseStore:
         )
 
     def cases(self) -> DataFrame:
-        return self.spark.read.parquet(self.cases_path).select(*CASE_COLUMNS)
+        return read_keyed(self.spark, self.cases_path, CASE_SCHEMA).select(*CASE_COLUMNS)
 
 
 def _run_stream(spark: SparkSession, source: str, table: str, checkpoint: str, handle, max_files: int) -> None:

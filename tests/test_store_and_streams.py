@@ -192,3 +192,20 @@ def test_case_store_matches_full_build_whatever_the_batches(spark):
     store.merge_tasks(spark.createDataFrame([tasks[0], tasks[2]], TASK))
     store.merge_applications(spark.createDataFrame(apps[1:], APP))
     assert rows(store.cases()) == rows(full)
+
+
+def test_streams_before_any_file_give_empty_results(spark):
+    from casebook.streaming.upsert import cases_incremental
+
+    empty = _land(spark, [], EV)
+    spark.createDataFrame([], EV).write.mode("append").parquet(empty)
+    assert event_ingest(spark, empty, new_dir("o"), new_dir("c")).count() == 0
+    assert streaming_stage_counts(spark, empty, new_dir("s"), new_dir("c")).count() == 0
+    assert streaming_stage_transitions(spark, empty, new_dir("s"), new_dir("c")).count() == 0
+    apps = _land(spark, [], APP)
+    spark.createDataFrame([], APP).write.mode("append").parquet(apps)
+    tasks_dir = new_dir("tasks")
+    spark.createDataFrame([], "task_id long, app_id long, task_type string, assignee string, created_at timestamp_ntz, completed_at timestamp_ntz, outcome string").write.parquet(tasks_dir)
+    parties = spark.createDataFrame([], "party_id long, party_type string, display_name string, segment string, region_code string, birth_date date, created_at timestamp_ntz")
+    got = cases_incremental(spark, apps, tasks_dir, parties, new_dir("cs"), new_dir("c"))
+    assert got.count() == 0 and len(got.columns) == 12
