@@ -20,7 +20,7 @@ from ..sources.store import read_monthly, write_monthly
 def write_monthly_report(report: DataFrame, path: str) -> DataFrame:
     """Store ``report`` by month, replacing only its months, and read the folder back."""
     write_monthly(report, path)
-    return read_monthly(report.sparkSession, path, columns=report.columns)
+    return read_monthly(report.sparkSession, path, columns=report.columns, schema=report.schema)
 
 
 def restate_months(report: DataFrame, path: str, start: dt.date, end: dt.date) -> DataFrame:
@@ -36,14 +36,14 @@ def restate_months(report: DataFrame, path: str, start: dt.date, end: dt.date) -
     spark = report.sparkSession
     shared_root(spark)
     in_range = F.col("month").between(F.lit(start), F.lit(end))
-    kept = read_monthly(spark, path, columns=report.columns).where(~in_range).checkpoint(eager=True)
+    kept = read_monthly(spark, path, columns=report.columns, schema=report.schema).where(~in_range).checkpoint(eager=True)
     restated = kept.unionByName(report.where(in_range))
     (
         restated.repartition("month").write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy("month").parquet(path)
     )
-    return read_monthly(spark, path, columns=report.columns)
+    return read_monthly(spark, path, columns=report.columns, schema=report.schema)
 
 
 def report_restatement(spark: SparkSession, tables_dir: str, path: str,

@@ -7,8 +7,10 @@ writing the same report twice gives the same stored rows.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def write_monthly(df: DataFrame, path: str, month: str = "month") -> None:
@@ -26,9 +28,19 @@ def write_monthly(df: DataFrame, path: str, month: str = "month") -> None:
     )
 
 
-def read_monthly(spark: SparkSession, path: str, month: str = "month", columns: list[str] | None = None) -> DataFrame:
-    """Read a month-partitioned report back, ``month`` first as a date."""
-    df = spark.read.parquet(path)
+def read_monthly(spark: SparkSession, path: str, month: str = "month", columns: list[str] | None = None,
+                 schema: T.StructType | None = None) -> DataFrame:
+    """Read a month-partitioned report back, ``month`` first as a date.
+
+    A report with no rows stores no month folder; with ``schema`` given, such a
+    report reads back as an empty frame of that schema.
+    """
+    try:
+        df = spark.read.parquet(path)
+    except AnalysisException:
+        if schema is None:
+            raise
+        return spark.createDataFrame([], schema).select(*(columns or schema.fieldNames()))
     df = df.withColumn(month, F.col(month).cast("date"))
     cols = columns or [month] + [c for c in df.columns if c != month]
     return df.select(*cols)

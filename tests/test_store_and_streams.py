@@ -209,3 +209,9 @@ def test_streams_before_any_file_give_empty_results(spark):
     parties = spark.createDataFrame([], "party_id long, party_type string, display_name string, segment string, region_code string, birth_date date, created_at timestamp_ntz")
     got = cases_incremental(spark, apps, tasks_dir, parties, new_dir("cs"), new_dir("c"))
     assert got.count() == 0 and len(got.columns) == 12
+
+
+def test_empty_report_reads_back_empty(spark):
+    empty = spark.createDataFrame([], VOL)
+    got = write_monthly_report(empty, new_dir("vol"))
+    assert got.count() == 0 and got.columns == ["month", "n_cases", "total_amount"]
