@@ -22,6 +22,7 @@ from functools import reduce
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..operators.backlog import month_end_backlog
 from ..operators.cases import build_cases
@@ -33,6 +34,11 @@ from ..runtime import fresh_dir
 from ..sources.extracts import Extracts
 from ..sources.store import read_monthly, write_monthly
 
+MANIFEST_SCHEMA = T.StructType([
+    T.StructField("report", T.StringType()), T.StructField("month", T.DateType()),
+    T.StructField("n_rows", T.LongType()),
+])
+
 CASE_REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "monthly_volume": monthly_volume,
     "monthly_breakdown": monthly_breakdown,
@@ -86,13 +92,16 @@ def monthly_report_run(spark: SparkSession, tables_dir: str, out: str, parallel_
     with ThreadPoolExecutor(max_workers=parallel_reports) as pool:
         list(pool.map(run_step, [s for s in steps if s not in ("header_validation", "cases")]))
     reports = [*CASE_REPORTS, "stage_transitions"]
-    manifest = [
-        read_monthly(spark, f"{out}/{name}")
-        .groupBy("month")
-        .agg(F.count(F.lit(1)).alias("n_rows"))
-        .select(F.lit(name).alias("report"), "month", "n_rows")
-        for name in reports
-    ]
+    manifest = [spark.createDataFrame([], MANIFEST_SCHEMA)]
+    for name in reports:
+        try:
+            stored = read_monthly(spark, f"{out}/{name}")
+        except AnalysisException:
+            continue  # a report without rows stores no month and has no manifest rows
+        manifest.append(
+            stored.groupBy("month").agg(F.count(F.lit(1)).alias("n_rows"))
+            .select(F.lit(name).alias("report"), "month", "n_rows")
+        )
     reduce(DataFrame.unionByName, manifest).write.mode("overwrite").parquet(f"{out}/manifest")
     return spark.read.parquet(f"{out}/manifest").select("report", F.col("month").cast("date"), "n_rows")
 
