@@ -173,12 +173,14 @@ def decision_lead_time(case_events: DataFrame) -> DataFrame:
         .agg(F.min("_start").alias("start"), F.min(cand).alias("decision"))
         .where(F.col("start").isNotNull() & F.col("decision").isNotNull())
     )
-    h = (F.timestamp_diff("SECOND", F.col("start"), F.col("decision")) / 3600.0)
+    # Aggregated on whole seconds, so the sums are exact whatever the order of
+    # the rows, and turned into hours afterwards.
+    sec = F.timestamp_diff("SECOND", F.col("start"), F.col("decision"))
     return per_app.groupBy(month_of("decision").alias("month")).agg(
         F.count(F.lit(1)).alias("n_cases"),
-        F.avg(h).alias("mean_hours"),
-        F.percentile(h, 0.5).alias("median_hours"),
-        F.percentile(h, 0.9).alias("p90_hours"),
+        (F.avg(sec) / 3600.0).alias("mean_hours"),
+        (F.percentile(sec, 0.5) / 3600.0).alias("median_hours"),
+        (F.percentile(sec, 0.9) / 3600.0).alias("p90_hours"),
     )
 
 

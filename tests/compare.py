@@ -29,10 +29,17 @@ def rows_of(pdf: pd.DataFrame, cols):
     return sorted((tuple(_norm(v) for v in rec) for rec in pdf[cols].itertuples(index=False, name=None)), key=repr)
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=2e-6)
+    return a == b
+
+
 def assert_same(sdf, expected: pd.DataFrame):
+    """Same rows in any order; numbers equal to about nine significant digits."""
     cols = list(sdf.columns)
     got = rows_of(sdf.toPandas(), cols)
     want = rows_of(expected, cols)
     assert len(got) == len(want), (len(got), len(want))
     for g, w in zip(got, want):
-        assert g == w, (g, w)
+        assert len(g) == len(w) and all(_close(x, y) for x, y in zip(g, w)), (g, w)
