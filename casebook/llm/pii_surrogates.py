@@ -35,6 +35,8 @@ PATTERNS = {
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 #: A quick test that every text with a match passes.
 HINT = rf"[0-9@]|{TITLE}|{SECRET}"
+#: Kinds whose values are digits in any format; an account number is a card number whose check digit does not fit.
+NUMBERS = ("phone", "card", "account")
 LETTERS = "abcdefghijklmnopqrstuvwxyz"
 #: Consonants, vowels and endings of male names, by script.
 SOUNDS = {"latin": ("bdfgklmnprstvz", "aeiou", "nrsk"), "cyrillic": ("бвгдзклмнпрст", "аеиоу", "нрск")}
@@ -115,7 +117,7 @@ def candidate(kind: Column, value: Column, key: str, attempt: Column) -> Column:
         F.when(kind == "email", email).when(kind == "ip", F.concat_ws(".", first, octet(1), octet(2), octet(3)))
         .when(kind == "phone", phone).when(kind == "card", F.concat(card, luhn_digit(card)))
         .when(kind == "access_key", F.concat(F.lit("AKIA"), disguised(F.substring(value, 5, 100), digest)))
-        .when(kind == "secret", F.concat(number, longer)).otherwise(names)
+        .when(kind == "secret", F.concat(number, longer)).when(kind == "account", number).otherwise(names)
     )
 
 
@@ -130,14 +132,13 @@ def _parts(found: DataFrame) -> DataFrame:
     )
     gender = F.when(F.col("head").rlike(f"^(?:{FEMALE})\\b"), "female").otherwise("male")
     script = F.when(F.col("text").rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
-    numbers = F.col("kind").isin("phone", "card")
+    numbers = F.col("kind").isin(*NUMBERS)
     value = F.when(numbers, F.regexp_replace("text", "[^0-9]", "")).when(F.col("kind") == "email", F.lower("text")).otherwise(F.col("text"))
-    parts = parts.select(
-        "raw", "head", "part", "text", value.alias("value"),
-        F.when(F.col("kind") == "name", F.concat_ws(" ", gender, script)).otherwise(F.col("kind")).alias("kind"),
-    )
+    parts = parts.withColumn("value", value)
     length = F.length("value")
-    return parts.filter((F.col("kind") != "card") | (luhn_digit(F.substring("value", F.lit(1), length - 1)) == F.substring("value", length, F.lit(1))))
+    checked = luhn_digit(F.substring("value", F.lit(1), length - 1)) == F.substring("value", length, F.lit(1))
+    kind = F.when(F.col("kind") == "name", F.concat_ws(" ", gender, script)).when((F.col("kind") == "card") & ~checked, "account")
+    return parts.select("raw", "head", "part", "text", "value", F.coalesce(kind, F.col("kind")).alias("kind"))
 
 
 def surrogates(found: DataFrame, key: str) -> DataFrame:
@@ -162,7 +163,7 @@ def surrogates(found: DataFrame, key: str) -> DataFrame:
         lambda s: s["out"],
     )
     shown = parts.join(drawn.select("kind", "value", "new"), ["kind", "value"]).select(
-        "raw", "head", "part", F.when(F.col("kind").isin("phone", "card"), digits).otherwise(F.col("new")).alias("new")
+        "raw", "head", "part", F.when(F.col("kind").isin(*NUMBERS), digits).otherwise(F.col("new")).alias("new")
     )
     ordered = F.transform(F.sort_array(F.collect_list(F.struct("part", "new"))), lambda p: p["new"])
     return shown.groupBy("raw", "head").agg(F.array_join(ordered, " ").alias("new")).select("raw", F.concat("head", "new").alias("new"))
@@ -173,7 +174,7 @@ def without_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
 
     Texts without a match, null and empty ones come back as they are and skip the
     joins. Equal texts are looked up once. A name is found where a title
-    introduces it; a row of digits counts as a card number if its check digit fits.
+    introduces it, and 13 to 19 digits count as a card or account number.
     """
     docs = docs.drop("n_replaced")
     text, columns = F.col(text_col), docs.columns
