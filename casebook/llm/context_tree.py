@@ -15,6 +15,7 @@ vocabulary has to fit into one task.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -111,48 +112,15 @@ def mixed_bits(levels: list[Level], p: np.ndarray | None = None, seen: np.ndarra
     return p, seen
 
 
-def gram_scores(counts: DataFrame, depth: int = DEPTH, branch_rows: int = 200_000) -> DataFrame:
-    """(gram, value): log10 of the byte's probability in its context, for all rows of ``counts`` (gram, n).
-
-    ``n`` is 0 for n-grams outside the training text. The two shortest context
-    lengths, at most 65,536 n-grams, are mixed on the driver. Branches are dealt
-    to groups of about ``branch_rows`` n-grams.
-    """
-    if depth < 2:
-        raise ValueError("depth must be 2 or more")
-
-    def sums(rows: pd.DataFrame) -> pd.DataFrame:
-        codes, n = rows["gram"].to_numpy(), rows["n"].to_numpy(float)
-        out = [pd.DataFrame({"bit": -1, "node": codes & 0xFFFF, "value": n})]
-        for k, (node, whole) in enumerate(branch(codes, n, depth, 2)[-1].nodes):
-            out.append(pd.DataFrame({"bit": k, "node": node & ((1 << (8 + k)) - 1), "value": whole}))
-        return pd.concat(out).groupby(["bit", "node"], as_index=False).sum()
-
-    groups = F.lit(max(1, -(-counts.count() // branch_rows)))
-    by_branch = counts.groupBy(F.pmod(F.hash(F.expr("(gram >> 8) & 65535")), groups))
-    top = by_branch.applyInPandas(sums, "bit long, node long, value double").groupBy("bit", "node").agg(F.sum("value").alias("value"))
-    top = top.toPandas().sort_values(["bit", "node"])
-    pairs = top[top["bit"] == -1]
-    below = [tuple(top.loc[top["bit"] == k, c].to_numpy() for c in ("node", "value")) for k in range(8)]
-    short, known = branch(pairs["node"].to_numpy(), pairs["value"].to_numpy(), 1, 0, below), pairs["node"].to_numpy()
-    parts = [(x.estimate, x.seen, x.weight) for x in short]
-
-    def values(rows: pd.DataFrame) -> pd.DataFrame:
-        codes, n = rows["gram"].to_numpy(), rows["n"].to_numpy(float)
-        p, seen = mixed_bits(branch(codes, n, depth, 2))
-        at = np.searchsorted(known, codes & 0xFFFF)
-        for estimate, own_seen, weight in parts:
-            p = np.where(seen > 0, weight[:, at] * estimate[:, at] + (1 - weight[:, at]) * p, estimate[:, at])
-            seen = own_seen[:, at]
-        return pd.DataFrame({"gram": codes, "value": np.log10(p).sum(axis=0)})
-
-    return by_branch.applyInPandas(values, "gram long, value double")
+TABLE = "part int, grams array<long>, n array<long>, words array<binary>, c array<long>"
 
 
-def requests(blocks: DataFrame, depth: int = DEPTH) -> DataFrame:
-    """(block, gram, word, n): the distinct n-grams and words of each block with their training counts.
+def requests(blocks: DataFrame, depth: int = DEPTH, parts: int = 64) -> DataFrame:
+    """(block, *TABLE): the distinct n-grams and words of each block with their training counts.
 
-    ``blocks`` has block, text and train. The end of a text counts as the word "\\n".
+    ``blocks`` has block, text and train. The end of a text counts as the word
+    "\\n". N-grams with the same two bytes before the last come into the same
+    part, so a part holds whole branches of the tree.
     """
 
     def ask(rows: pd.DataFrame) -> pd.DataFrame:
@@ -173,44 +141,114 @@ def requests(blocks: DataFrame, depth: int = DEPTH) -> DataFrame:
                 gram, n = np.unique(gram_codes(streams, depth)[0], return_counts=True)
                 grams.append(gram)
                 counts.append(n * train)
-        gram, at = np.unique(np.concatenate(grams), return_inverse=True)
-        n = np.bincount(at, np.concatenate(counts), len(gram)).astype(np.int64)
+        gram, n = summed(grams, counts)
+        word, c = np.array(list(words), dtype=object), np.fromiter(words.values(), np.int64)
+        by_gram = ((gram >> 8) & 0xFFFF) * 40503 % 65521 % parts
+        by_word = np.fromiter(map(zlib.crc32, words), np.int64) % parts
         block = int(rows["block"].iloc[0])
-        return pd.concat([
-            pd.DataFrame({"block": block, "gram": pd.array(gram, "Int64"), "word": None, "n": n}),
-            pd.DataFrame({"block": block, "gram": pd.array([None] * len(words), "Int64"), "word": list(words), "n": list(words.values())}),
-        ])
+        out = [(block, i, gram[g], n[g], word[w], c[w]) for i in range(parts) for g, w in [(by_gram == i, by_word == i)]]
+        return pd.DataFrame(out, columns=["block", "part", "grams", "n", "words", "c"])
+
+    return blocks.groupBy("block").applyInPandas(ask, f"block int, {TABLE}")
+
+
+def summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order, with their counts added up."""
+    key, at = np.unique(np.concatenate(keys), return_inverse=True)
+    return key, np.bincount(at, np.concatenate(counts), len(key)).astype(np.int64)
+
 
-    return blocks.groupBy("block").applyInPandas(ask, "block int, gram long, word binary, n long")
+def merged(rows: pd.DataFrame) -> pd.DataFrame:
+    """Rows of TABLE for one part as one row."""
+    gram, n = summed(list(rows["grams"]), list(rows["n"]))
+    words: dict[bytes, int] = {}
+    for own, c in zip(rows["words"], rows["c"]):
+        for w, k in zip(own, c):
+            words[w] = words.get(w, 0) + k
+    return pd.DataFrame({"part": rows["part"].iloc[:1], "grams": [gram], "n": [n], "words": [list(words)], "c": [list(words.values())]})
 
 
-def scored(docs: DataFrame, depth: int = DEPTH, block_bytes: int = 32_000_000) -> DataFrame:
+def with_values(table: DataFrame, depth: int = DEPTH) -> tuple[DataFrame, int, int]:
+    """``table`` (one row of TABLE for each part) with ``value``, and the number of training tokens and of distinct ones.
+
+    The value of an n-gram is the log10 probability of its last byte after the
+    others. The two shortest context lengths, at most 65,536 n-grams, are mixed on
+    the driver.
+    """
+
+    def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for row in (row for batch in batches for row in batch.itertuples()):
+            codes, c = row.grams, np.asarray(row.c)
+            out = [pd.DataFrame({"bit": -2, "node": [0, 1], "value": [float(c.sum()), float((c > 0).sum())]})]
+            out.append(pd.DataFrame({"bit": -1, "node": codes & 0xFFFF, "value": row.n.astype(float)}))
+            if len(codes):
+                for k, (node, whole) in enumerate(branch(codes, row.n, depth, 2)[-1].nodes):
+                    out.append(pd.DataFrame({"bit": k, "node": node & ((1 << (8 + k)) - 1), "value": whole}))
+            yield pd.concat(out).groupby(["bit", "node"], as_index=False).sum()
+
+    top = table.mapInPandas(sums, "bit long, node long, value double").groupBy("bit", "node").agg(F.sum("value").alias("value"))
+    top = top.toPandas().sort_values(["bit", "node"])
+    pick = lambda bit: tuple(top.loc[top["bit"] == bit, c].to_numpy() for c in ("node", "value"))
+    known, n = pick(-1)
+    short = [(x.estimate, x.seen, x.weight) for x in branch(known, n, 1, 0, [pick(k) for k in range(8)])] if len(known) else []
+
+    def values(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out = []
+            for codes, n in zip(batch["grams"], batch["n"]):
+                p = np.ones((8, 0))
+                if len(codes):
+                    p, seen = mixed_bits(branch(codes, n, depth, 2))
+                    at = np.searchsorted(known, codes & 0xFFFF)
+                    for estimate, own_seen, weight in short:
+                        p = np.where(seen > 0, weight[:, at] * estimate[:, at] + (1 - weight[:, at]) * p, estimate[:, at])
+                        seen = own_seen[:, at]
+                out.append(np.log10(p).sum(axis=0).astype(np.float32))
+            yield batch[["part", "grams", "words", "c"]].assign(value=out)
+
+    valued = table.mapInPandas(values, "part int, grams array<long>, words array<binary>, c array<long>, value array<float>")
+    tokens = pick(-2)[1]
+    return valued, int(tokens[0]) if len(tokens) else 0, int(tokens[1]) if len(tokens) else 0
+
+
+def answers(asked: DataFrame, valued: DataFrame, n_groups: int) -> DataFrame:
+    """(block, grams, value, words, c): what each block asked for. ``asked`` has ``blocks``, the group of the block."""
+
+    def look_up(wanted: pd.DataFrame, table: pd.DataFrame) -> pd.DataFrame:
+        found, row = [], table.iloc[0]
+        count = dict(zip(row["words"], row["c"]))
+        for block, grams, words in zip(wanted["block"], wanted["grams"], wanted["words"]):
+            found.append((block, grams, row["value"][np.searchsorted(row["grams"], grams)], words, [count[w] for w in words]))
+        return pd.DataFrame(found, columns=["block", "grams", "value", "words", "c"])
+
+    everywhere = valued.withColumn("blocks", F.explode(F.sequence(F.lit(0), F.lit(n_groups - 1))))
+    left = asked.select("part", "blocks", "block", "grams", "words").groupBy("part", "blocks")
+    return left.cogroup(everywhere.groupBy("part", "blocks")).applyInPandas(
+        look_up, "block int, grams array<long>, value array<float>, words array<binary>, c array<long>"
+    )
+
+
+def scored(docs: DataFrame, depth: int = DEPTH, block_bytes: int = 32_000_000, group_blocks: int = 32) -> DataFrame:
     """Model and word-frequency scores of rows (doc_id, text, held_out); rows not held out are the training text.
 
     A null text counts as empty: it has one token, the end. ``score`` is the
     log10 probability of the words, the single spaces between them and the end;
-    ``base_score`` that of the tokens by their smoothed frequency.
+    ``base_score`` that of the tokens by their smoothed frequency. Blocks are
+    merged in groups first, so no task meets more than ``group_blocks`` of them.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    block = F.pmod(F.xxhash64("doc_id"), F.lit(max(1, -(-size // block_bytes)))).cast("int").alias("block")
+    n_blocks = max(1, -(-size // block_bytes))
+    block = F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)).cast("int").alias("block")
     blocks = docs.select("doc_id", "text", "held_out", (~F.col("held_out")).alias("train"), block)
     asked = stored(requests(blocks.select("block", "text", "train"), depth), "requests")
-    grams, words = asked.filter("gram is not null"), asked.filter("word is not null")
-    counts = stored(grams.groupBy("gram").agg(F.sum("n").alias("n")), "counts")
-    values = grams.select("block", "gram").join(gram_scores(counts, depth), "gram")
-    known = words.groupBy("word").agg(F.sum("n").alias("c"))
-    n, v = known.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count_if(F.col("c") > 0)).first()
-    answers = values.select("block", "gram", F.lit(None).cast("binary").alias("word"), "value").unionByName(
-        words.select("block", "word").join(known, "word").select(
-            "block", F.lit(None).cast("long").alias("gram"), "word", F.col("c").cast("double").alias("value")
-        )
-    )
+    asked = asked.withColumn("blocks", F.floor(F.col("block") / group_blocks).cast("int"))
+    table = asked.groupBy("part", "blocks").applyInPandas(merged, TABLE).groupBy("part").applyInPandas(merged, TABLE)
+    valued, n, v = with_values(stored(table, "counts"), depth)
+    found = answers(asked, valued, -(-n_blocks // group_blocks))
 
     def score(rows: pd.DataFrame, table: pd.DataFrame) -> pd.DataFrame:
-        by_word = table[table["gram"].isna()]
-        count = dict(zip(by_word["word"], by_word["value"]))
-        by_gram = table[table["gram"].notna()]
-        gram, value = by_gram["gram"].to_numpy(np.int64), by_gram["value"].to_numpy()
+        count = {w: c for words, counts in zip(table["words"], table["c"]) for w, c in zip(words, counts)}
+        gram, value = np.concatenate(list(table["grams"])), np.concatenate(list(table["value"])).astype(float)
         order = np.argsort(gram)
         gram, value = gram[order], value[order]
         facts, sums = [], []
@@ -226,17 +264,15 @@ def scored(docs: DataFrame, depth: int = DEPTH, block_bytes: int = 32_000_000) -
         for streams in pieces(counted()):
             codes, starts = gram_codes(streams, depth)
             sums.append(np.add.reduceat(value[np.searchsorted(gram, codes)], starts))
-        facts = np.array(facts).reshape(-1, 3)
+        facts = np.array(facts)
         return pd.DataFrame({
             "doc_id": rows["doc_id"], "held_out": rows["held_out"], "n_tokens": facts[:, 0].astype(int),
-            "n_known": facts[:, 1].astype(int), "train_tokens": n, "base_score": facts[:, 2],
-            "score": np.concatenate(sums or [np.zeros(0)]),
+            "n_known": facts[:, 1].astype(int), "train_tokens": n, "base_score": facts[:, 2], "score": np.concatenate(sums),
         })
 
-    schema = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    left = blocks.select("doc_id", "text", "held_out", "block")
-    return left.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(
-        lambda rows, table: score(rows, table) if len(rows) else pd.DataFrame(columns=schema.replace(",", "").split()[::2]), schema
+    left = blocks.select("doc_id", "text", "held_out", "block").groupBy("block")
+    return left.cogroup(found.groupBy("block")).applyInPandas(
+        score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )
 
 

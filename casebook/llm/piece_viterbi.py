@@ -11,18 +11,20 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
-from itertools import chain
 
 import ahocorasick
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SPACE = "▁"
 #: Encoded words kept for reuse by each task.
-KEPT_WORDS = 500_000
+KEPT_WORDS = 400_000
+#: Texts that a task encodes before it hands on their ids.
+TEXTS = 500
 
 
 def read_pieces(model_file: str) -> dict:
@@ -43,7 +45,7 @@ def read_pieces(model_file: str) -> dict:
 
 
 class Encoder(dict):
-    """Ids of words, encoded when first met.
+    """Ids of words as the bytes of an int32 array, encoded when first met.
 
     No piece of the usual models continues after a space mark that follows
     another character, so words can be encoded on their own; with other models
@@ -61,7 +63,7 @@ class Encoder(dict):
         apart = all(SPACE not in piece.lstrip(SPACE) for piece, _, _ in pieces)
         self.words = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+" if apart else r"(?s:.+)")
 
-    def __missing__(self, word: str) -> tuple[int, ...]:
+    def __missing__(self, word: str) -> bytes:
         best, last = [0.0] + [float("-inf")] * len(word), [(1, -1)] * (len(word) + 1)
         done = 0
         for end, (length, score, i) in self.automaton.iter(word) if len(self.automaton) else ():
@@ -85,21 +87,21 @@ class Encoder(dict):
                 char = word[at - 1].replace(SPACE, " ").encode("utf-8", "surrogatepass")
                 ids += [self.byte_ids[b] for b in reversed(char)]
             at -= length
-        ids.reverse()
+        packed = np.array(ids[::-1], np.int32).tobytes()
         if len(self) >= KEPT_WORDS:
             self.clear()
         if len(word) < 100:
-            self[word] = tuple(ids)
-        return tuple(ids)
+            self[word] = packed
+        return packed
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a text, with a space put before it. A space mark in the text itself becomes byte pieces."""
         parts = []
         for k, part in enumerate((" " + text if text else "").split(SPACE)):
             if k:
-                parts.append([self.byte_ids[b] for b in SPACE.encode()])
+                parts.append(np.array([self.byte_ids[b] for b in SPACE.encode()], np.int32).tobytes())
             parts += map(self.__getitem__, self.words.findall(part.replace(" ", SPACE)))
-        return np.fromiter(chain.from_iterable(parts), np.int32)
+        return np.frombuffer(b"".join(parts), np.int32)
 
 
 def decode(ids: np.ndarray, meaning: list[bytes]) -> str:
@@ -107,19 +109,27 @@ def decode(ids: np.ndarray, meaning: list[bytes]) -> str:
     return b"".join(map(meaning.__getitem__, ids)).decode("utf-8", "replace")[1:]
 
 
-def with_pieces(docs: DataFrame, model: dict, text_col: str = "text") -> DataFrame:
-    """``docs`` with ``piece_ids``, null for a null text and empty for an empty one."""
+def encoded(docs: DataFrame, model: dict) -> DataFrame:
+    """doc_id, piece_ids and exact (decoding gives back the text) for rows of (doc_id, text).
+
+    The ids are null for a null text and empty for an empty one.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = Encoder(shared.value["pieces"], shared.value["byte_ids"])
-        for texts in batches:
-            yield pd.Series([None if t is None else encoder.encode(t) for t in texts], dtype=object)
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, meaning = Encoder(shared.value["pieces"], shared.value["byte_ids"]), shared.value["meaning"]
+        for batch in batches:
+            for part in (batch.slice(i, TEXTS) for i in range(0, len(batch), TEXTS)):
+                texts = part["text"].to_pylist()
+                ids = [None if t is None else encoder.encode(t) for t in texts]
+                exact = [t is None or decode(x, meaning) == t for t, x in zip(texts, ids)]
+                columns = [part["doc_id"], pa.array(ids, pa.list_(pa.int32())), pa.array(exact)]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece_ids", "exact"])
 
-    return docs.withColumn("piece_ids", F.pandas_udf(encode, "array<int>")(text_col))
+    return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, piece_ids array<int>, exact boolean")
 
 
-def with_decoded(rows: DataFrame, model: dict) -> DataFrame:
+def decoded(rows: DataFrame, model: dict) -> DataFrame:
     """``rows`` with ``decoded``, the text of ``piece_ids``."""
     shared = rows.sparkSession.sparkContext.broadcast(model["meaning"])
 
@@ -137,10 +147,7 @@ def encoded_documents(docs: DataFrame, model_file: str | None = None) -> DataFra
     environment variable TOKENIZER_DIR names.
     """
     model = read_pieces(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    both = with_decoded(with_pieces(docs.select("doc_id", "text"), model), model)
-    return both.select(
-        "doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"), F.col("decoded").eqNullSafe(F.col("text")).alias("exact")
-    )
+    return encoded(docs, model).select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"), "exact")
 
 
 def piece_encoding_job(spark: SparkSession, tables_dir: str) -> DataFrame:
