@@ -16,6 +16,7 @@ vocabulary has to fit into one task.
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -112,6 +113,35 @@ def mixed_bits(levels: list[Level], p: np.ndarray | None = None, seen: np.ndarra
     return p, seen
 
 
+class Lookup:
+    """Values by distinct integer keys, for many keys at once.
+
+    Each key has a slot by its hash, with four slots or more for a key. Keys that
+    lost their slot to another are searched for in order.
+    """
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray) -> None:
+        self.shift = np.uint64(62 - int(len(keys)).bit_length())
+        self.keys = np.full(1 << (64 - int(self.shift)), -1, np.int64)
+        self.values = np.zeros(len(self.keys), values.dtype)
+        at = self.slots(keys)
+        self.keys[at] = keys
+        lost = self.keys[at] != keys
+        self.values[at[~lost]] = values[~lost]
+        order = np.argsort(keys[lost])
+        self.lost, self.lost_values = keys[lost][order], values[lost][order]
+
+    def slots(self, keys: np.ndarray) -> np.ndarray:
+        return ((keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> self.shift).astype(np.int64)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        at = self.slots(keys)
+        found, other = self.values[at], np.flatnonzero(self.keys[at] != keys)
+        if len(other):
+            found[other] = self.lost_values[np.searchsorted(self.lost, keys[other])]
+        return found
+
+
 TABLE = "part int, grams array<long>, n array<long>, words array<binary>, c array<long>"
 
 
@@ -124,7 +154,7 @@ def requests(blocks: DataFrame, depth: int = DEPTH, parts: int = 64) -> DataFram
     """
 
     def ask(rows: pd.DataFrame) -> pd.DataFrame:
-        words: dict[bytes, int] = {END: 0}
+        words: Counter[bytes] = Counter({END: 0})
         grams, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for train in (False, True):
             texts = rows["text"][rows["train"] == train]
@@ -132,8 +162,7 @@ def requests(blocks: DataFrame, depth: int = DEPTH, parts: int = 64) -> DataFram
             def counted() -> Iterator[list[bytes]]:
                 for text in texts:
                     own = words_of(text)
-                    for w in own:
-                        words[w] = words.get(w, 0) + train
+                    words.update(own if train else dict.fromkeys(own, 0))
                     words[END] += train
                     yield own
 
@@ -248,9 +277,7 @@ def scored(docs: DataFrame, depth: int = DEPTH, block_bytes: int = 32_000_000, g
 
     def score(rows: pd.DataFrame, table: pd.DataFrame) -> pd.DataFrame:
         count = {w: c for words, counts in zip(table["words"], table["c"]) for w, c in zip(words, counts)}
-        gram, value = np.concatenate(list(table["grams"])), np.concatenate(list(table["value"])).astype(float)
-        order = np.argsort(gram)
-        gram, value = gram[order], value[order]
+        value = Lookup(np.concatenate(list(table["grams"])), np.concatenate(list(table["value"])))
         facts, sums = [], []
 
         def counted() -> Iterator[list[bytes]]:
@@ -263,7 +290,7 @@ def scored(docs: DataFrame, depth: int = DEPTH, block_bytes: int = 32_000_000, g
 
         for streams in pieces(counted()):
             codes, starts = gram_codes(streams, depth)
-            sums.append(np.add.reduceat(value[np.searchsorted(gram, codes)], starts))
+            sums.append(np.add.reduceat(value.find(codes), starts, dtype=float))
         facts = np.array(facts)
         return pd.DataFrame({
             "doc_id": rows["doc_id"], "held_out": rows["held_out"], "n_tokens": facts[:, 0].astype(int),

@@ -11,6 +11,7 @@ mean probability over its words.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -234,7 +235,7 @@ def with_language(docs: DataFrame, model: Chain | None, text_col: str = "text")
         return docs.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0)})
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 
-    def label(batches):
+    def label(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         model, scores, table = Chain(**shared.value), {}, []
         for texts in batches:
             if len(scores) > 500_000:
@@ -242,8 +243,7 @@ def with_language(docs: DataFrame, model: Chain | None, text_col: str = "text")
             names, sure = identify(model, list(texts), scores, table)
             yield pd.DataFrame({"lang_pred": names, "score": sure})
 
-    label.__annotations__ = {"batches": "Iterator[pd.Series]", "return": "Iterator[pd.DataFrame]"}
-    found = F.pandas_udf(label, "lang_pred string, score double", F.PandasUDFType.SCALAR_ITER)(text_col)
+    found = F.pandas_udf(label, "lang_pred string, score double")(text_col)
     both = docs.withColumn("_found", found)
     return both.withColumns({"lang_pred": F.col("_found.lang_pred"), "score": F.col("_found.score")}).drop("_found")
 
