@@ -13,7 +13,7 @@ from __future__ import annotations
 import argparse
 import importlib
 
-from .runtime import local_session
+from .runtime import session
 
 # Report name -> module holding its ``<name>_job(spark, tables_dir)``.
 REPORT_MODULES = {
@@ -28,13 +28,14 @@ REPORT_MODULES = {
     "audit_sample": "operators.turnaround",
     "month_end_backlog": "operators.backlog", "backlog_by_product": "operators.backlog",
     "backlog_aging": "operators.backlog", "overdue_cases": "operators.backlog",
-    "cohort_closure": "operators.backlog",
+    "cohort_closure": "operators.backlog", "open_amount_by_product": "operators.backlog",
     "stage_transitions": "operators.stages", "stage_dwell": "operators.stages",
     "approx_stage_dwell_quantiles": "operators.stages", "rework_rate": "operators.stages",
     "path_variants": "operators.stages", "decision_lead_time": "operators.stages",
     "backlog_by_current_stage": "operators.stages",
     "task_throughput": "operators.tasks", "open_tasks_by_assignee": "operators.tasks",
-    "assignee_month_end_open": "operators.tasks", "turnaround_by_broker_tier": "operators.turnaround",
+    "assignee_month_end_open": "operators.tasks", "assignee_turnaround": "operators.tasks",
+    "turnaround_by_broker_tier": "operators.turnaround",
     "event_lateness": "operators.stages", "referral_outcomes": "operators.stages",
     "product_mix_by_channel": "operators.volume",
     "header_validation": "operators.validation", "referential_check": "operators.validation",
@@ -52,13 +53,14 @@ def main(argv: list[str] | None = None) -> None:
     for p in (run, rep):
         p.add_argument("--tables", required=True, help="folder with <table>.parquet extracts")
         p.add_argument("--out", required=True, help="output folder")
-        p.add_argument("--cores", type=int, default=8)
+        p.add_argument("--cores", type=int, help="run locally on so many cores, whatever master is configured")
+    run.add_argument("--run-id", help="name of this run; give it again to resume after a stop")
     args = ap.parse_args(argv)
-    spark = local_session(args.cores)
+    spark = session(args.cores)
     if args.cmd == "run":
         from .plans.monthly_run import monthly_report_run
 
-        monthly_report_run(spark, args.tables, args.out).orderBy("report", "month").show(1000, truncate=False)
+        monthly_report_run(spark, args.tables, args.out, run_id=args.run_id).orderBy("report", "month").show(1000, truncate=False)
         return
     mod = importlib.import_module(f".{REPORT_MODULES[args.name]}", __package__)
     df = getattr(mod, f"{args.name}_job")(spark, args.tables)

@@ -38,7 +38,7 @@ def wall_clock(t) -> Column:
 def norm_code(c: Column | str) -> Column:
     """Trim white space and upper-case a code (status, stage)."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.upper(F.trim(col))
+    return F.upper(F.btrim(col, F.lit(" \t\n\r\x0b\x0c")))
 
 
 def month_of(c: Column | str) -> Column:

@@ -57,6 +57,31 @@ def _backlog(cases: DataFrame, keys: list[str]) -> DataFrame:
     return full.withColumn("backlog", F.sum(F.col("n_opened") - F.col("n_closed")).over(running).cast("long"))
 
 
+def open_amount_by_product(cases: DataFrame) -> DataFrame:
+    """Sum insured of usable cases open at each month end, per product: the exposure of the pipeline.
+
+    A running sum of amounts that open and close, over the same months and
+    products as the backlog by product.
+    """
+    amount = F.coalesce("amount", F.lit(0)).cast("decimal(28,2)")
+    moves = F.array(
+        F.struct(month_of("opened_on").alias("month"), amount.alias("a")),
+        F.struct(month_of("closed_on").alias("month"), (-amount).cast("decimal(28,2)").alias("a")),
+    )
+    flows = (
+        ok_cases(cases).select("product_code", F.explode(moves).alias("_m")).where(F.col("_m.month").isNotNull())
+        .groupBy("product_code", F.col("_m.month").alias("month")).agg(F.sum("_m.a").alias("a"))
+    )
+    running = Window.partitionBy("product_code").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    full = dense_months(flows, "month", ["product_code"]).join(flows, ["product_code", "month"], "left")
+    open_amount = F.sum(F.coalesce("a", F.lit(0))).over(running).cast("decimal(28,2)")
+    return full.select("month", "product_code", open_amount.alias("open_amount"))
+
+
+def open_amount_by_product_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return open_amount_by_product(load_cases(spark, tables_dir))
+
+
 def month_end_backlog(cases: DataFrame, start=None, end=None) -> DataFrame:
     """Usable cases opened, closed and still open at each month's end.
 
@@ -229,3 +254,17 @@ n AS (SELECT g.cohort,
       FROM g)
 SELECT *, n_closed / n_cohort AS share_closed FROM n
 """
+
+# DuckDB statement: amounts of the open cases, looked up for each month end.
+OPEN_AMOUNT_BY_PRODUCT_SQL = f"""
+WITH c AS (SELECT * FROM ({CASES_SQL}) WHERE quality = 'ok'),
+b AS (SELECT date_trunc('month', min(opened_on)) AS lo,
+             date_trunc('month', greatest(max(opened_on), max(closed_on))) AS hi FROM c),
+cal AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 MONTH)) AS DATE) AS month FROM b),
+p AS (SELECT DISTINCT product_code FROM c)
+SELECT month, p.product_code,
+       CAST(coalesce(sum(c.amount), 0) AS DECIMAL(28, 2)) AS open_amount
+FROM cal CROSS JOIN p LEFT JOIN c ON c.product_code = p.product_code AND c.opened_on <= last_day(month)
+     AND (c.closed_on IS NULL OR c.closed_on > last_day(month))
+GROUP BY 1, 2
+"""

@@ -26,18 +26,16 @@ HEADER_FIELDS = ("party_id", "broker_id", "product_code", "channel", "received_a
 def current_headers(applications: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:
     """Each app_id's row with the greatest rev (one row per app_id).
 
-    A single aggregation on app_id: the maximum of a struct led by ``rev``
-    picks the newest version, and the remaining fields break any tie the same
-    way every time, so exact repeats and late older versions never matter.
-    Only ``columns`` (all by default) are carried, so the Parquet scan reads
-    just those: a struct hides its fields from column pruning.
+    A single aggregation on app_id: each column takes its value from the newest
+    version. Rows equal in (app_id, rev) are copies, so exact repeats and late
+    older versions never matter. Columns that a report does not use are pruned
+    from the scan; ``columns`` limits them to begin with.
     """
     keep = columns if columns is not None else applications.columns
     rest = [c for c in keep if c not in ("app_id", "rev")]
     return (
         applications.groupBy("app_id")
-        .agg(F.max(F.struct("rev", *rest)).alias("_h"))
-        .select("app_id", "_h.*")
+        .agg(F.max("rev").alias("rev"), *[F.max_by(c, "rev").alias(c) for c in rest])
     )
 
 

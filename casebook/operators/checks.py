@@ -35,13 +35,14 @@ def direct_backlog(cases: DataFrame, last_month: F.Column | None = None) -> Data
     ok = ok_cases(cases).select(month_of("opened_on").alias("om"), month_of("closed_on").alias("cm"))
     # A case is open at the end of months om .. cm - 1, or up to the calendar's end.
     b = ok.agg(F.max("om").alias("_a"), F.max("cm").alias("_b")).select(F.greatest("_a", "_b").alias("_end"))
-    spans = attach_one_row(ok, b).select(
+    # Cases of equal months are counted first, so only pairs of months are expanded.
+    spans = attach_one_row(ok.groupBy("om", "cm").agg(F.count(F.lit(1)).alias("n")), b).select(
         F.explode(
             F.sequence("om", F.coalesce(F.add_months("cm", -1), F.col("_end")), F.expr("INTERVAL 1 MONTH"))
         ).alias("month"),
-        "om", "cm",
+        "om", "cm", "n",
     ).where(F.col("cm").isNull() | (F.col("cm") > F.col("om")))
-    return spans.groupBy("month").agg(F.count(F.lit(1)).alias("open_direct"))
+    return spans.groupBy("month").agg(F.sum("n").alias("open_direct"))
 
 
 def report_reconciliation(cases: DataFrame, applications: DataFrame, case_events: DataFrame,

@@ -15,7 +15,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import DECISION_STAGES, FINAL_STAGES, KNOWN_STAGES, month_of, norm_code, wall_clock
+from ..functions.columns import DECISION_STAGES, FINAL_STAGES, KNOWN_STAGES, attach_one_row, month_of, norm_code, wall_clock
+from ..functions.quantiles import counted_values, quantile
 from ..functions.sequence import SLICE, consecutive_pairs, slice_of
 from ..sources.extracts import Extracts
 from .cases import CASES_SQL
@@ -72,15 +73,15 @@ def stage_transitions(case_events: DataFrame) -> DataFrame:
 
 def stage_dwell(case_events: DataFrame) -> DataFrame:
     """Median, p90 and longest stay in a stage, by month of leaving it."""
-    s = F.col("seconds").cast("double")
+    stays = stage_pairs(case_events).select(month_of("to_ts").alias("month"), F.col("from_stage").alias("stage"), "seconds")
     return (
-        stage_pairs(case_events)
-        .groupBy(month_of("to_ts").alias("month"), F.col("from_stage").alias("stage"))
+        counted_values(stays, ["month", "stage"], "seconds")
+        .groupBy("month", "stage")
         .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.percentile(s, 0.5).alias("median_seconds"),
-            F.percentile(s, 0.9).alias("p90_seconds"),
-            F.max(s).alias("max_seconds"),
+            F.sum("n").alias("n"),
+            quantile("seconds", 0.5).alias("median_seconds"),
+            quantile("seconds", 0.9).alias("p90_seconds"),
+            F.max("seconds").cast("double").alias("max_seconds"),
         )
     )
 
@@ -118,14 +119,14 @@ def path_variants(case_events: DataFrame, sep: str = ">") -> DataFrame:
     """Frequency of whole stage paths among applications whose last stage is final.
 
     Paths are assembled in two levels: each (application, day) joins its own
-    events (copies of an event collapse in the set), then each completed
-    application joins its days in order.
+    events (copies of an event collapse in the set), then each application joins
+    its days in order. Unfinished applications leave before any event is gathered.
     """
     ev = valid_events(case_events)
     last = ev.groupBy("app_id").agg(F.max_by("stage", F.struct("ts", "event_id")).alias("_last"))
     done = last.where(F.col("_last").isin(*FINAL_STAGES)).select("app_id")
     day_parts = (
-        ev.withColumn(SLICE, slice_of("ts"))
+        ev.join(done, "app_id", "left_semi").withColumn(SLICE, slice_of("ts"))
         .groupBy("app_id", SLICE)
         .agg(F.array_sort(F.collect_set(F.struct("ts", "event_id", "stage"))).alias("_e"))
         .select(
@@ -133,13 +134,13 @@ def path_variants(case_events: DataFrame, sep: str = ">") -> DataFrame:
             F.array_join(F.transform("_e", lambda x: x["stage"]), sep).alias("_part"),
         )
     )
-    # The semi-join runs on one row per (application, day), never on raw events.
-    paths = day_parts.join(done, "app_id", "left_semi").groupBy("app_id").agg(
+    paths = day_parts.groupBy("app_id").agg(
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct(SLICE, "_part"))), lambda x: x["_part"]), sep).alias("path"),
         F.sum("_n").cast("int").alias("n_stages"),
     )
     counts = paths.groupBy("path", "n_stages").agg(F.count(F.lit(1)).alias("n_cases"))
-    return counts.withColumn("share", F.col("n_cases") / F.sum("n_cases").over(Window.partitionBy()))
+    total = counts.agg(F.sum("n_cases").alias("_total"))
+    return attach_one_row(counts, total).withColumn("share", F.col("n_cases") / F.col("_total")).drop("_total")
 
 
 def decision_lead_time(case_events: DataFrame) -> DataFrame:
@@ -150,9 +151,9 @@ def decision_lead_time(case_events: DataFrame) -> DataFrame:
     window over each application's days (bounded by its span in days) then
     picks the decision that follows the application's first submission.
     """
-    ev = valid_events(case_events).withColumn(SLICE, slice_of("ts"))
     is_sub = F.col("stage") == "SUBMITTED"
     is_dec = F.col("stage").isin(*DECISION_STAGES)
+    ev = valid_events(case_events).where(is_sub | is_dec).withColumn(SLICE, slice_of("ts"))
     w_slice = Window.partitionBy("app_id", SLICE)
     ev = ev.withColumn("_sub_slice", F.min(F.when(is_sub, F.col("ts"))).over(w_slice))
     per_slice = ev.groupBy("app_id", SLICE).agg(
@@ -176,11 +177,12 @@ def decision_lead_time(case_events: DataFrame) -> DataFrame:
     # Aggregated on whole seconds, so the sums are exact whatever the order of
     # the rows, and turned into hours afterwards.
     sec = F.timestamp_diff("SECOND", F.col("start"), F.col("decision"))
-    return per_app.groupBy(month_of("decision").alias("month")).agg(
-        F.count(F.lit(1)).alias("n_cases"),
-        (F.avg(sec) / 3600.0).alias("mean_hours"),
-        (F.percentile(sec, 0.5) / 3600.0).alias("median_hours"),
-        (F.percentile(sec, 0.9) / 3600.0).alias("p90_hours"),
+    times = per_app.select(month_of("decision").alias("month"), sec.alias("sec"))
+    return counted_values(times, ["month"], "sec").groupBy("month").agg(
+        F.sum("n").alias("n_cases"),
+        (F.sum(F.col("sec") * F.col("n")) / F.sum("n") / 3600.0).alias("mean_hours"),
+        (quantile("sec", 0.5) / 3600.0).alias("median_hours"),
+        (quantile("sec", 0.9) / 3600.0).alias("p90_hours"),
     )
 
 
@@ -216,17 +218,19 @@ def event_lateness(case_events: DataFrame, late_after_hours: int = 24) -> DataFr
     ``late_after_hours`` after they happened; the quantiles show how late the
     feed runs. Each event_id counts once.
     """
-    delay_h = F.timestamp_diff("SECOND", F.col("ts"), F.col("ingested_at")) / 3600.0
+    delays = clean_events(case_events).select(
+        month_of("ingested_at").alias("month"), F.timestamp_diff("SECOND", F.col("ts"), F.col("ingested_at")).alias("delay")
+    )
+    late = F.col("delay") > late_after_hours * 3600
     return (
-        clean_events(case_events)
-        .withColumn("_delay", delay_h)
-        .groupBy(month_of("ingested_at").alias("month"))
+        counted_values(delays, ["month"], "delay")
+        .groupBy("month")
         .agg(
-            F.count(F.lit(1)).alias("n_events"),
-            F.count_if(F.col("_delay") > late_after_hours).alias("n_late"),
-            F.percentile("_delay", 0.5).alias("median_delay_hours"),
-            F.percentile("_delay", 0.9).alias("p90_delay_hours"),
-            F.max("_delay").alias("max_delay_hours"),
+            F.sum("n").alias("n_events"),
+            F.sum(F.when(late, F.col("n")).otherwise(0)).alias("n_late"),
+            (quantile("delay", 0.5) / 3600.0).alias("median_delay_hours"),
+            (quantile("delay", 0.9) / 3600.0).alias("p90_delay_hours"),
+            (F.max("delay") / 3600.0).alias("max_delay_hours"),
         )
         .withColumn("share_late", F.col("n_late") / F.col("n_events"))
     )

@@ -154,3 +154,30 @@ SELECT g.month, g.assignee,
 FROM g LEFT JOIN t ON t.assignee IS NOT DISTINCT FROM g.assignee
 GROUP BY g.month, g.assignee
 """
+
+
+def assignee_turnaround(review_tasks: DataFrame) -> DataFrame:
+    """Days from task creation to completion per underwriter and task type, by month of completion.
+
+    Tasks completed before they were created are left out. Days have few distinct
+    values, so the exact quantiles stay small.
+    """
+    days = F.date_diff(F.to_date("completed_at"), F.to_date("created_at"))
+    done = review_tasks.where(F.col("completed_at").isNotNull()).withColumn("days", days).where("days >= 0")
+    return done.groupBy(month_of("completed_at").alias("month"), "assignee", "task_type").agg(
+        F.count(F.lit(1)).alias("n_completed"), F.avg("days").alias("mean_days"),
+        F.percentile("days", 0.5).alias("median_days"), F.percentile("days", 0.9).alias("p90_days"),
+    )
+
+
+def assignee_turnaround_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return assignee_turnaround(Extracts(spark, tables_dir).review_tasks)
+
+
+ASSIGNEE_TURNAROUND_SQL = """
+SELECT CAST(date_trunc('month', completed_at) AS DATE) AS month, assignee, task_type, count(*) AS n_completed,
+       avg(d) AS mean_days, quantile_cont(d, 0.5) AS median_days, quantile_cont(d, 0.9) AS p90_days
+FROM (SELECT *, date_diff('day', CAST(created_at AS DATE), CAST(completed_at AS DATE)) AS d
+      FROM review_tasks WHERE completed_at IS NOT NULL)
+WHERE d >= 0 GROUP BY 1, 2, 3
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.calendar import dense_months
 from ..functions.columns import KNOWN_STATUSES, attach_one_row, left_join_on_nullable, month_of, norm_code
+from ..runtime import fresh_dir
 from ..sources.extracts import Extracts
 from .cases import HEADER_FIELDS, current_headers
 
@@ -47,13 +48,13 @@ def _flag_known(df: DataFrame, col: str, keys: DataFrame, key: str, flag: str) -
 
 def header_validation(applications: DataFrame, applicants: DataFrame, products: DataFrame, brokers: DataFrame) -> DataFrame:
     """Counts per data-quality rule of the application extract, all rules present."""
-    distinct_rows = applications.groupBy(*applications.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    dup = distinct_rows.agg(
-        F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).alias("duplicate_rows")
+    # Rows are compared by a digest, so long notes are never shuffled.
+    digest = F.md5(F.to_json(F.struct(*applications.columns)))
+    per_row = applications.select("app_id", "rev", digest.alias("_row")).groupBy("app_id", "rev", "_row").agg(
+        F.count(F.lit(1)).alias("_copies")
     )
-    conflicts = (
-        distinct_rows.groupBy("app_id", "rev").agg(F.count(F.lit(1)).alias("_n"))
-        .agg(F.count_if(F.col("_n") > 1).alias("conflicting_versions"))
+    copies = per_row.groupBy("app_id", "rev").agg(F.sum(F.col("_copies") - 1).alias("_d"), F.count(F.lit(1)).alias("_n")).agg(
+        F.coalesce(F.sum("_d"), F.lit(0)).alias("duplicate_rows"), F.count_if(F.col("_n") > 1).alias("conflicting_versions")
     )
     h = current_headers(applications, HEADER_FIELDS)
     h = _flag_known(h, "party_id", applicants, "party_id", "_party")
@@ -69,7 +70,7 @@ def header_validation(applications: DataFrame, applicants: DataFrame, products:
         F.count_if(F.col("sum_insured").isNull()).alias("missing_amount"),
         F.count_if(F.col("sum_insured") <= 0).alias("nonpositive_amount"),
     )
-    wide = attach_one_row(attach_one_row(dup, conflicts), per_header)
+    wide = attach_one_row(copies, per_header)
     return _rows_to_long(wide, list(HEADER_RULES), "rule", "n_rows")
 
 
@@ -131,9 +132,15 @@ def monthly_status_snapshot(applications: DataFrame) -> DataFrame:
     )
 
 
-def header_validation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def store_header_validation(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:
+    """Count the header rules of the extracts, store the counts at ``path`` and return the stored rows."""
     x = Extracts(spark, tables_dir)
-    return header_validation(x.applications, x.applicants, x.products, x.brokers)
+    header_validation(x.applications, x.applicants, x.products, x.brokers).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def header_validation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return store_header_validation(spark, tables_dir, fresh_dir(spark, "header_validation"))
 
 
 def referential_check_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ leaves the same stored tables with no row twice:
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
@@ -32,7 +33,7 @@ from ..operators.validation import header_validation
 from ..operators.volume import monthly_breakdown, monthly_status_mix, monthly_top_parties, monthly_volume
 from ..runtime import fresh_dir
 from ..sources.extracts import Extracts
-from ..sources.store import read_monthly, write_monthly
+from ..sources.store import nothing_stored, read_monthly, write_monthly
 
 MANIFEST_SCHEMA = T.StructType([
     T.StructField("report", T.StringType()), T.StructField("month", T.DateType()),
@@ -49,26 +50,31 @@ CASE_REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
 }
 
 
-def _step_done(spark: SparkSession, out: str, step: str) -> bool:
+def _step_done(spark: SparkSession, marks: str, step: str) -> bool:
     try:
-        spark.read.parquet(f"{out}/_steps/{step}")
+        spark.read.parquet(f"{marks}/{step}")
         return True
-    except AnalysisException:
+    except AnalysisException as error:
+        if not nothing_stored(error):
+            raise
         return False
 
 
-def _mark_done(spark: SparkSession, out: str, step: str) -> None:
-    spark.createDataFrame([(step,)], "step string").write.mode("overwrite").parquet(f"{out}/_steps/{step}")
+def _mark_done(spark: SparkSession, marks: str, step: str) -> None:
+    spark.createDataFrame([(step,)], "step string").write.mode("overwrite").parquet(f"{marks}/{step}")
 
 
-def monthly_report_run(spark: SparkSession, tables_dir: str, out: str, parallel_reports: int = 4) -> DataFrame:
+def monthly_report_run(spark: SparkSession, tables_dir: str, out: str, parallel_reports: int = 4,
+                       run_id: str | None = None) -> DataFrame:
     """Run every monthly report from the extracts under ``tables_dir`` into ``out``.
 
-    Each step records itself under ``out/_steps`` once its write has committed.
-    A restart in the same ``out`` skips the recorded steps and redoes the rest;
-    since every write replaces what it covers, a step cut off part-way leaves
-    nothing doubled when it runs again.
+    Each step records itself under ``out/_steps/<run_id>`` once its write has
+    committed. To resume a run that stopped, give its ``run_id`` again: recorded
+    steps are skipped and the rest is redone. Without one, a run has an id of its
+    own and does every step, so new extracts replace the months they produce.
+    Every write replaces what it covers, so nothing is ever doubled.
     """
+    marks = f"{out}/_steps/{run_id or uuid.uuid4().hex}"
     x = Extracts(spark, tables_dir)
     steps: dict[str, Callable[[], None]] = {
         "header_validation": lambda: header_validation(
@@ -81,9 +87,9 @@ def monthly_report_run(spark: SparkSession, tables_dir: str, out: str, parallel_
         steps[name] = (lambda n=name, f=fn: write_monthly(f(spark.read.parquet(f"{out}/cases")), f"{out}/{n}"))
     steps["stage_transitions"] = lambda: write_monthly(stage_transitions(x.case_events), f"{out}/stage_transitions")
     def run_step(step: str) -> None:
-        if not _step_done(spark, out, step):
+        if not _step_done(spark, marks, step):
             steps[step]()
-            _mark_done(spark, out, step)
+            _mark_done(spark, marks, step)
 
     # Validation and the cases table come first; the reports only read the
     # stored cases (or the stage log), so they run as concurrent Spark jobs.
@@ -96,7 +102,9 @@ def monthly_report_run(spark: SparkSession, tables_dir: str, out: str, parallel_
     for name in reports:
         try:
             stored = read_monthly(spark, f"{out}/{name}")
-        except AnalysisException:
+        except AnalysisException as error:
+            if not nothing_stored(error):
+                raise
             continue  # a report without rows stores no month and has no manifest rows
         manifest.append(
             stored.groupBy("month").agg(F.count(F.lit(1)).alias("n_rows"))

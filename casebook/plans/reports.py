@@ -6,13 +6,14 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..operators.backlog import month_end_backlog
 from ..operators.cases import build_cases, load_cases
 from ..operators.stages import reject_reason, stage_transitions
 from ..functions.columns import wall_clock
 from ..operators.volume import monthly_volume
-from ..runtime import fresh_dir, shared_root
+from ..runtime import fresh_dir
 from ..sources.extracts import Extracts
 from ..sources.store import read_monthly, write_monthly
 
@@ -26,23 +27,17 @@ def write_monthly_report(report: DataFrame, path: str) -> DataFrame:
 def restate_months(report: DataFrame, path: str, start: dt.date, end: dt.date) -> DataFrame:
     """Restate months ``start``..``end`` of a stored report with ``report``'s rows.
 
-    Months of the range take the new rows; a month of the range that is now
-    empty loses its stored rows; months outside the range keep their stored
-    rows. Plain Parquet folders cannot drop a partition through a write, so the
-    table is rewritten as (stored rows outside the range) + (new rows inside
-    it). The stored rows are checkpointed first, which cuts the read of
-    ``path`` out of the plan that overwrites it.
+    Only the folders of these months are written. Months of the range take the
+    new rows, and a stored month that now has none gets a file without rows.
     """
     spark = report.sparkSession
-    shared_root(spark)
     in_range = F.col("month").between(F.lit(start), F.lit(end))
-    kept = read_monthly(spark, path, columns=report.columns, schema=report.schema).where(~in_range).checkpoint(eager=True)
-    restated = kept.unionByName(report.where(in_range))
-    (
-        restated.repartition("month").write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy("month").parquet(path)
-    )
+    new = report.where(in_range)
+    write_monthly(new, path)
+    stored = read_monthly(spark, path, columns=report.columns, schema=report.schema).where(in_range)
+    empty = spark.createDataFrame([], T.StructType([f for f in report.schema.fields if f.name != "month"]))
+    for row in stored.select("month").distinct().join(new.select("month").distinct(), "month", "left_anti").collect():
+        empty.write.mode("overwrite").parquet(f"{path}/month={row['month']}")
     return read_monthly(spark, path, columns=report.columns, schema=report.schema)
 
 

@@ -37,6 +37,14 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/casebook/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def session(cores: int | None = None) -> SparkSession:
+    """The session of the command line: the master that spark-submit or the configuration names.
+
+    ``cores`` asks for a local session with so many threads instead.
+    """
+    return local_session(cores) if cores else SparkSession.builder.appName("casebook").config("spark.ui.enabled", "false").getOrCreate()
+
+
 def local_session(cores: int = 8, shuffle_partitions: int | None = None) -> SparkSession:
     """A local session tuned for these jobs (tests, command line, timing)."""
     parts = shuffle_partitions or cores

@@ -13,6 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def nothing_stored(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing has been written there yet, and for no other reason."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def write_monthly(df: DataFrame, path: str, month: str = "month") -> None:
     """Store ``df`` under ``path`` partitioned by ``month``, replacing only its months.
 
@@ -37,8 +42,8 @@ def read_monthly(spark: SparkSession, path: str, month: str = "month", columns:
     """
     try:
         df = spark.read.parquet(path)
-    except AnalysisException:
-        if schema is None:
+    except AnalysisException as error:
+        if schema is None or not nothing_stored(error):
             raise
         return spark.createDataFrame([], schema).select(*(columns or schema.fieldNames()))
     df = df.withColumn(month, F.col(month).cast("date"))

@@ -1,15 +1,17 @@
 """Keyed tables updated in place by bucket, for merges that Parquet lacks.
 
-A keyed table is a Parquet folder partitioned by ``_bucket`` (a hash of the key
-modulo a fixed bucket count). A merge touches only the buckets of the incoming
-keys: it reads their stored rows, combines them with the new rows, cuts the
-lineage with a checkpoint into the shared checkpoint folder, and overwrites
-just those buckets with dynamic partition overwrite.
+A keyed table is cut into buckets by a hash of the key. A merge touches only the
+buckets of the incoming keys: it reads their stored rows, combines them with the
+new rows and writes them to a new folder. A small snapshot, written last, names
+the folder of each bucket. Stored rows are never overwritten, so a merge that
+stops part-way changes nothing and can be repeated.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
@@ -17,10 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..runtime import shared_root
+from ..sources.store import nothing_stored
 
 BUCKET = "_bucket"
 DEFAULT_BUCKETS = 32
+SNAPSHOT = T.StructType([
+    T.StructField("n", T.LongType()), T.StructField("folders", T.MapType(T.IntegerType(), T.StringType())),
+])
 
 
 def bucket_of(key: str, n_buckets: int) -> F.Column:
@@ -31,17 +36,38 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     """Rows stored at ``path`` with ``schema``; an empty frame before the first write."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not nothing_stored(error):
+            raise
         return spark.createDataFrame([], schema)
 
 
+def _current(spark: SparkSession, path: str) -> tuple[int, dict[int, str]]:
+    """The number of the newest snapshot and the folder that holds each bucket in it."""
+    last = read_or_empty(spark, f"{path}/snapshots", SNAPSHOT).orderBy(F.desc("n")).first()
+    return (last["n"], last["folders"]) if last else (0, {})
+
+
 def read_keyed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Stored rows with their ``_bucket``; an empty frame when nothing is stored yet."""
     full = T.StructType(list(schema.fields) + [T.StructField(BUCKET, T.IntegerType())])
-    try:
-        return spark.read.schema(full).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], full)
+    folders: dict[str, list[int]] = {}
+    for bucket, folder in _current(spark, path)[1].items():
+        folders.setdefault(folder, []).append(bucket)
+    parts = [spark.read.schema(full).parquet(f"{path}/{f}").where(F.col(BUCKET).isin(own)) for f, own in folders.items()]
+    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], full)
+
+
+def put_buckets(spark: SparkSession, path: str, rows: DataFrame, buckets: list[int]) -> None:
+    """Replace ``buckets`` by ``rows`` (with ``_bucket``): write a new folder, then a snapshot that points to it.
+
+    Until the snapshot is written, readers and reruns see the rows from before.
+    """
+    n, folders = _current(spark, path)
+    folder = f"rows-{uuid.uuid4().hex}"
+    rows.repartition(BUCKET).write.partitionBy(BUCKET).parquet(f"{path}/{folder}")
+    snapshot = [(n + 1, {**folders, **dict.fromkeys(buckets, folder)})]
+    spark.createDataFrame(snapshot, SNAPSHOT).coalesce(1).write.mode("append").parquet(f"{path}/snapshots")
 
 
 def merge_keyed(
@@ -58,7 +84,6 @@ def merge_keyed(
     it sees the stored rows of those buckets only. Returns the touched buckets
     (at most ``n_buckets`` numbers).
     """
-    shared_root(spark)
     # Persisted: the touched buckets and the merge both read the incoming rows.
     inc = incoming.withColumn(BUCKET, bucket_of(key, n_buckets)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -74,12 +99,7 @@ def _merge(spark, path, inc, key, combine, n_buckets) -> list[int]:
     schema = T.StructType([f for f in inc.schema.fields if f.name != BUCKET])
     stored = read_keyed(spark, path, schema).where(F.col(BUCKET).isin(touched))
     merged = combine(stored.drop(BUCKET), inc.drop(BUCKET)).withColumn(BUCKET, bucket_of(key, n_buckets))
-    merged = merged.checkpoint(eager=True)
-    (
-        merged.repartition(BUCKET).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET).parquet(path)
-    )
+    put_buckets(spark, path, merged, touched)
     return touched
 
 

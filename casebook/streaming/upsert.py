@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from ..operators.cases import CASE_COLUMNS, cases_from_headers, current_headers, party_attributes
 from ..runtime import shared_root
 from ..sources.extracts import SCHEMAS
-from .keyed import BUCKET, DEFAULT_BUCKETS, bucket_of, each_batch_persisted, merge_keyed, read_keyed
+from .keyed import BUCKET, DEFAULT_BUCKETS, bucket_of, each_batch_persisted, merge_keyed, put_buckets, read_keyed
 
 APP_COLUMNS = [f.name for f in SCHEMAS["applications"].fields]
 CASE_SCHEMA = T.StructType([
@@ -104,11 +104,7 @@ class CaseStore:
         h = read_keyed(self.spark, self.headers_path, SCHEMAS["applications"]).where(in_b).drop(BUCKET)
         c = read_keyed(self.spark, self.completions_path, COMPLETION_SCHEMA).where(in_b).drop(BUCKET)
         cases = cases_from_headers(h, c, self.parties).withColumn(BUCKET, bucket_of("case_id", self.n_buckets))
-        (
-            cases.repartition(BUCKET).write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET).parquet(self.cases_path)
-        )
+        put_buckets(self.spark, self.cases_path, cases, buckets)
 
     def cases(self) -> DataFrame:
         return read_keyed(self.spark, self.cases_path, CASE_SCHEMA).select(*CASE_COLUMNS)
@@ -128,19 +124,20 @@ def _run_stream(spark: SparkSession, source: str, table: str, checkpoint: str, h
 
 
 def application_upsert(spark: SparkSession, source: str, store: str, checkpoint: str,
-                       max_files_per_batch: int = 1) -> DataFrame:
+                       max_files_per_batch: int = 1, n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Merge application extract files landing in ``source`` into the header table."""
     _run_stream(
         spark, source, "applications", checkpoint,
-        lambda df: upsert_headers(spark, store, df), max_files_per_batch,
+        lambda df: upsert_headers(spark, store, df, n_buckets), max_files_per_batch,
     )
     return read_keyed(spark, store, SCHEMAS["applications"]).drop(BUCKET)
 
 
 def cases_incremental(spark: SparkSession, applications_source: str, tasks_source: str, applicants: DataFrame,
-                      store: str, checkpoint: str, max_files_per_batch: int = 1) -> DataFrame:
+                      store: str, checkpoint: str, max_files_per_batch: int = 1,
+                      n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Keep the cases table under ``store`` current from two landing folders."""
-    cs = CaseStore(spark, store, applicants)
+    cs = CaseStore(spark, store, applicants, n_buckets)
     _run_stream(spark, applications_source, "applications", f"{checkpoint}/applications",
                 cs.merge_applications, max_files_per_batch)
     _run_stream(spark, tasks_source, "review_tasks", f"{checkpoint}/review_tasks",

@@ -24,6 +24,8 @@ CASES = [
     (turnaround.monthly_decision_mix_job, turnaround.MONTHLY_DECISION_MIX_SQL),
     (backlog.month_end_backlog_job, backlog.MONTH_END_BACKLOG_SQL),
     (backlog.backlog_by_product_job, backlog.BACKLOG_BY_PRODUCT_SQL),
+    (backlog.open_amount_by_product_job, backlog.OPEN_AMOUNT_BY_PRODUCT_SQL),
+    (tasks.assignee_turnaround_job, tasks.ASSIGNEE_TURNAROUND_SQL),
     (backlog.backlog_aging_job, backlog.BACKLOG_AGING_SQL),
     (backlog.overdue_cases_job, backlog.OVERDUE_CASES_SQL),
     (backlog.cohort_closure_job, backlog.COHORT_CLOSURE_SQL),

@@ -8,6 +8,7 @@ from decimal import Decimal
 
 from casebook.plans.reports import restate_months, write_monthly_report
 from casebook.sources.store import read_monthly, write_monthly
+from casebook.streaming.keyed import read_keyed
 from casebook.streaming.events import event_ingest, streaming_stage_counts, streaming_stage_transitions
 from casebook.streaming.upsert import application_upsert, upsert_headers
 from casebook.operators import stages
@@ -60,7 +61,7 @@ def test_upsert_ignores_equal_and_older_revs(spark):
     upsert_headers(spark, path, spark.createDataFrame([_app(1, 2, "IN_REVIEW", "2.00"), _app(2, 1, "RECEIVED", "1.00")], APP))
     upsert_headers(spark, path, spark.createDataFrame([_app(1, 1, "RECEIVED", "1.00"), _app(2, 3, "ACCEPTED", "3.00")], APP))
     upsert_headers(spark, path, spark.createDataFrame([_app(2, 3, "ACCEPTED", "3.00")], APP))
-    got = {r["app_id"]: (r["rev"], r["status"]) for r in spark.read.parquet(path).collect()}
+    got = {r["app_id"]: (r["rev"], r["status"]) for r in read_keyed(spark, path, spark.createDataFrame([], APP).schema).collect()}
     assert got == {1: (2, "IN_REVIEW"), 2: (3, "ACCEPTED")}
 
 
@@ -167,9 +168,9 @@ def test_monthly_run_restart_after_a_stop(spark, small_dir, monkeypatch):
 
     monkeypatch.setitem(monthly_run.CASE_REPORTS, "month_end_backlog", stop)
     with pytest.raises(RuntimeError):
-        monthly_run.monthly_report_run(spark, small_dir, out)
+        monthly_run.monthly_report_run(spark, small_dir, out, run_id="june")
     monkeypatch.undo()
-    assert rows(monthly_run.monthly_report_run(spark, small_dir, out)) == full
+    assert rows(monthly_run.monthly_report_run(spark, small_dir, out, run_id="june")) == full
 
 
 def test_case_store_matches_full_build_whatever_the_batches(spark):
@@ -215,3 +216,78 @@ def test_empty_report_reads_back_empty(spark):
     empty = spark.createDataFrame([], VOL)
     got = write_monthly_report(empty, new_dir("vol"))
     assert got.count() == 0 and got.columns == ["month", "n_cases", "total_amount"]
+
+
+def test_monthly_run_takes_in_new_extracts(spark, small_dir, odd_dir):
+    from casebook.plans.monthly_run import monthly_report_run
+    from casebook.sources.store import read_monthly
+
+    out = new_dir("run")
+    monthly_report_run(spark, odd_dir, out)
+    monthly_report_run(spark, small_dir, out)
+    alone = new_dir("run")
+    monthly_report_run(spark, small_dir, alone)
+    for name in ("monthly_volume", "stage_transitions"):
+        want = read_monthly(spark, f"{alone}/{name}")
+        months = want.select("month").distinct()
+        assert rows(read_monthly(spark, f"{out}/{name}").join(months, "month", "left_semi").select(want.columns)) == rows(want)
+
+
+def test_restating_leaves_other_months_files_alone(spark):
+    import datetime as dt
+    import glob
+    import os
+
+    path, d = new_dir("vol"), lambda m: dt.date(2024, m, 1)
+    write_monthly(spark.createDataFrame([(d(1), 1, None), (d(2), 2, None), (d(3), 3, None)], VOL), path)
+    before = {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{path}/month=2024-01-01/*.parquet")}
+    got = restate_months(spark.createDataFrame([(d(1), 9, None), (d(3), 7, None)], VOL), path, d(2), d(3))
+    assert [(r.month, r.n_cases) for r in got.orderBy("month").collect()] == [(d(1), 1), (d(3), 7)]
+    assert before and before == {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{path}/month=2024-01-01/*.parquet")}
+
+
+def test_stopped_merge_loses_nothing(spark, monkeypatch):
+    import pytest
+    from pyspark.sql import DataFrameWriter
+
+    from casebook.streaming import keyed
+
+    path, schema = new_dir("keyed"), "k long, v long"
+    newest = lambda old, new: old.unionByName(new).groupBy("k").agg({"v": "max"}).toDF("k", "v")
+    merge = lambda data: keyed.merge_keyed(spark, path, spark.createDataFrame(data, schema), "k", newest, 3)
+    merge([(k, 1) for k in range(20)])
+    full = spark.createDataFrame([], schema).schema
+
+    write = DataFrameWriter.parquet
+
+    def stop(self, to, *args, **kwargs):
+        if to.endswith("snapshots"):
+            raise RuntimeError("stopped before the snapshot")
+        write(self, to, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", stop)
+    with pytest.raises(RuntimeError):
+        merge([(3, 5), (77, 5)])
+    monkeypatch.undo()
+    assert keyed.read_keyed(spark, path, full).count() == 20
+    merge([(3, 5), (77, 5)])
+    assert {r.k: r.v for r in keyed.read_keyed(spark, path, full).collect()} == {**dict.fromkeys(range(20), 1), 3: 5, 77: 5}
+
+
+def test_exact_quantiles_of_even_odd_and_repeated_values(spark):
+    import numpy as np
+
+    from casebook.functions.quantiles import counted_values, quantile
+
+    groups = {"even": [5, 1, 9, 2], "odd": [3, 8, 4], "ties": [2, 2, 2, 7, 7, 1], "one": [6]}
+    df = spark.createDataFrame([(k, v) for k, own in groups.items() for v in own] + [("one", None)], "k string, v long")
+    got = counted_values(df, ["k"], "v").groupBy("k").agg(quantile("v", 0.5).alias("a"), quantile("v", 0.9).alias("b")).collect()
+    assert {r.k: (round(r.a, 9), round(r.b, 9)) for r in got} == {
+        k: (round(float(np.quantile(v, 0.5)), 9), round(float(np.quantile(v, 0.9)), 9)) for k, v in groups.items()
+    }
+
+
+def test_codes_lose_any_white_space(spark):
+    from casebook.functions.columns import norm_code
+
+    assert spark.createDataFrame([("\t accepted\t\n",)], "s string").select(norm_code("s")).first()[0] == "ACCEPTED"
