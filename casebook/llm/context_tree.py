@@ -15,6 +15,7 @@ vocabulary has to fit into one task.
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -257,19 +258,23 @@ def answers(asked: DataFrame, valued: DataFrame, n_groups: int) -> DataFrame:
     )
 
 
-def scored(docs: DataFrame, depth: int = DEPTH, block_bytes: int = 32_000_000, group_blocks: int = 32) -> DataFrame:
+def scored(docs: DataFrame, depth: int = DEPTH, block_bytes: int = 32_000_000) -> DataFrame:
     """Model and word-frequency scores of rows (doc_id, text, held_out); rows not held out are the training text.
 
     A null text counts as empty: it has one token, the end. ``score`` is the
     log10 probability of the words, the single spaces between them and the end;
     ``base_score`` that of the tokens by their smoothed frequency. Blocks are
-    merged in groups first, so no task meets more than ``group_blocks`` of them.
+    merged in groups first, so no task meets all of them. Distinct n-grams grow
+    about as the square root of the text, and so do the number of parts and the
+    blocks of a group: a part keeps its size, and the parts handed to all groups
+    grow no faster than the text.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_blocks = max(1, -(-size // block_bytes))
+    parts, group_blocks = 16 * max(4, math.isqrt(n_blocks)), 8 * max(4, math.isqrt(n_blocks))
     block = F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)).cast("int").alias("block")
     blocks = docs.select("doc_id", "text", "held_out", (~F.col("held_out")).alias("train"), block)
-    asked = stored(requests(blocks.select("block", "text", "train"), depth), "requests")
+    asked = stored(requests(blocks.select("block", "text", "train"), depth, parts), "requests")
     asked = asked.withColumn("blocks", F.floor(F.col("block") / group_blocks).cast("int"))
     table = asked.groupBy("part", "blocks").applyInPandas(merged, TABLE).groupBy("part").applyInPandas(merged, TABLE)
     valued, n, v = with_values(stored(table, "counts"), depth)
