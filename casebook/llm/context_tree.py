@@ -30,8 +30,8 @@ from casebook.llm.tables import stored
 
 DEPTH = 5
 END = b"\n"
-#: Bytes of text turned into n-grams at once.
-PIECE = 4_000_000
+#: Bytes of text turned into n-grams at once, for counting and for scoring.
+COUNTED, SCORED = 4_000_000, 500_000
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -50,13 +50,13 @@ def gram_codes(streams: list[bytes], depth: int = DEPTH) -> tuple[np.ndarray, np
     return code[np.repeat(starts + depth * np.arange(len(streams)) - starts, lengths) + np.arange(lengths.sum())], starts
 
 
-def pieces(texts: Iterator[list[bytes]]) -> Iterator[list[bytes]]:
-    """Streams (words joined by spaces, and an end) in groups of about PIECE bytes."""
+def pieces(texts: Iterator[list[bytes]], most: int) -> Iterator[list[bytes]]:
+    """Streams (words joined by spaces, and an end) in groups of about ``most`` bytes."""
     held, size = [], 0
     for words in texts:
         held.append(b" ".join(words) + END)
         size += len(held[-1])
-        if size >= PIECE:
+        if size >= most:
             yield held
             held, size = [], 0
     if held:
@@ -117,12 +117,12 @@ def mixed_bits(levels: list[Level], p: np.ndarray | None = None, seen: np.ndarra
 class Lookup:
     """Values by distinct integer keys, for many keys at once.
 
-    Each key has a slot by its hash, with four slots or more for a key. Keys that
+    Each key has a slot by its hash, with two slots or more for a key. Keys that
     lost their slot to another are searched for in order.
     """
 
     def __init__(self, keys: np.ndarray, values: np.ndarray) -> None:
-        self.shift = np.uint64(62 - int(len(keys)).bit_length())
+        self.shift = np.uint64(63 - int(len(keys)).bit_length())
         self.keys = np.full(1 << (64 - int(self.shift)), -1, np.int64)
         self.values = np.zeros(len(self.keys), values.dtype)
         at = self.slots(keys)
@@ -167,7 +167,7 @@ def requests(blocks: DataFrame, depth: int = DEPTH, parts: int = 64) -> DataFram
                     words[END] += train
                     yield own
 
-            for streams in pieces(counted()):
+            for streams in pieces(counted(), COUNTED):
                 gram, n = np.unique(gram_codes(streams, depth)[0], return_counts=True)
                 grams.append(gram)
                 counts.append(n * train)
@@ -258,7 +258,7 @@ def answers(asked: DataFrame, valued: DataFrame, n_groups: int) -> DataFrame:
     )
 
 
-def scored(docs: DataFrame, depth: int = DEPTH, block_bytes: int = 32_000_000) -> DataFrame:
+def scored(docs: DataFrame, depth: int = DEPTH, block_bytes: int = 24_000_000, group_blocks: int = 32) -> DataFrame:
     """Model and word-frequency scores of rows (doc_id, text, held_out); rows not held out are the training text.
 
     A null text counts as empty: it has one token, the end. ``score`` is the
@@ -271,7 +271,8 @@ def scored(docs: DataFrame, depth: int = DEPTH, block_bytes: int = 32_000_000) -
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_blocks = max(1, -(-size // block_bytes))
-    parts, group_blocks = 16 * max(4, math.isqrt(n_blocks)), 8 * max(4, math.isqrt(n_blocks))
+    growth = max(4, math.isqrt(n_blocks))
+    parts, group_blocks = 16 * growth, group_blocks * growth // 4
     block = F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)).cast("int").alias("block")
     blocks = docs.select("doc_id", "text", "held_out", (~F.col("held_out")).alias("train"), block)
     asked = stored(requests(blocks.select("block", "text", "train"), depth, parts), "requests")
@@ -293,7 +294,7 @@ def scored(docs: DataFrame, depth: int = DEPTH, block_bytes: int = 32_000_000) -
                 facts.append((len(c), int((c > 0).sum()), float(np.log10((c + 1) / (n + v + 1)).sum())))
                 yield own
 
-        for streams in pieces(counted()):
+        for streams in pieces(counted(), SCORED):
             codes, starts = gram_codes(streams, depth)
             sums.append(np.add.reduceat(value.find(codes), starts, dtype=float))
         facts = np.array(facts)
