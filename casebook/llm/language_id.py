@@ -23,6 +23,8 @@ WORD = re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"
 ORDERS = (1, 2, 3, 4)
 TABLE_BITS = 16
+#: New words whose evidence is summed at once, which bounds the memory for their n-grams.
+FRESH = 20_000
 
 
 @dataclass
@@ -210,7 +212,7 @@ def identify(model: Chain, texts: list[str | None], scores: dict[str, int], tabl
             scores[w] = len(scores)
             fresh.append(w)
         ids.append(np.fromiter(map(scores.__getitem__, own), np.int32, len(own)))
-    table.append(word_scores(model, fresh))
+    table += [word_scores(model, fresh[i : i + FRESH]) for i in range(0, max(1, len(fresh)), FRESH)]
     table[:] = [np.concatenate(table)]
     lengths = np.array([len(x) for x in ids])
     order = np.argsort(-lengths, kind="stable")
@@ -225,15 +227,15 @@ def identify(model: Chain, texts: list[str | None], scores: dict[str, int], tabl
     return names, np.clip(means.max(axis=1), 0, 1).astype(float)
 
 
-def with_language(docs: DataFrame, model: Chain | None, text_col: str = "text") -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score``, replacing columns of these names.
+def language_of(spark: SparkSession, model: Chain | None, text_col: str = "text") -> Column:
+    """A column with the fields ``lang_pred`` and ``score`` of each text.
 
     Texts that are null or without a letter get ``und`` and score 0, as does
     every text when there was nothing to learn from (``model`` is None).
     """
     if model is None:
-        return docs.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0)})
-    shared = docs.sparkSession.sparkContext.broadcast(vars(model))
+        return F.struct(F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
+    shared = spark.sparkContext.broadcast(vars(model))
 
     def label(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         model, scores, table = Chain(**shared.value), {}, []
@@ -243,8 +245,12 @@ def with_language(docs: DataFrame, model: Chain | None, text_col: str = "text")
             names, sure = identify(model, list(texts), scores, table)
             yield pd.DataFrame({"lang_pred": names, "score": sure})
 
-    found = F.pandas_udf(label, "lang_pred string, score double")(text_col)
-    both = docs.withColumn("_found", found)
+    return F.pandas_udf(label, "lang_pred string, score double")(text_col)
+
+
+def with_language(docs: DataFrame, model: Chain | None, text_col: str = "text") -> DataFrame:
+    """``docs`` with ``lang_pred`` and ``score`` of ``language_of``, replacing columns of these names."""
+    both = docs.withColumn("_found", language_of(docs.sparkSession, model, text_col))
     return both.withColumns({"lang_pred": F.col("_found.lang_pred"), "score": F.col("_found.score")}).drop("_found")
 
 
@@ -262,8 +268,8 @@ def held_out(id_col: str = "doc_id", folds: int = 4, fold: int = 2) -> Column:
 
 def identified_languages(docs: DataFrame, least: float = 0.3) -> DataFrame:
     """The documents whose language is recognised with a score of at least ``least``, with unchanged columns."""
-    found = with_language(docs.withColumn("_text", F.col("text")), fit(docs.filter(~held_out())), "_text")
-    return found.filter((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least)).select(*docs.columns)
+    found = docs.withColumn("_found", language_of(docs.sparkSession, fit(docs.filter(~held_out()))))
+    return found.filter((F.col("_found.lang_pred") != UNKNOWN) & (F.col("_found.score") >= least)).drop("_found")
 
 
 def language_id_job(spark: SparkSession, tables_dir: str) -> DataFrame:
