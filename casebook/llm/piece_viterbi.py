@@ -10,7 +10,10 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
+from heapq import merge
+from operator import itemgetter
 
 import ahocorasick
 import numpy as np
@@ -59,35 +62,33 @@ class Encoder(dict):
         if pieces:
             self.automaton.make_automaton()
         self.byte_ids = byte_ids
-        self.missing = min((score for _, score, _ in pieces), default=0.0) - 10
+        self.singles = {piece for piece, _, _ in pieces if len(piece) == 1}
+        self.alone = (1, min((score for _, score, _ in pieces), default=0.0) - 10, -1)
         apart = all(SPACE not in piece.lstrip(SPACE) for piece, _, _ in pieces)
         self.words = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+" if apart else r"(?s:.+)")
 
     def __missing__(self, word: str) -> bytes:
-        best, last = [0.0] + [float("-inf")] * len(word), [(1, -1)] * (len(word) + 1)
-        done = 0
-        for end, (length, score, i) in self.automaton.iter(word) if len(self.automaton) else ():
-            while done < end:
-                done += 1
-                if (alone := best[done - 1] + self.missing) > best[done]:
-                    best[done], last[done] = alone, (1, -1)
-            if (total := best[end + 1 - length] + score) > best[end + 1]:
-                best[end + 1], last[end + 1] = total, (length, i)
-        while done < len(word):
-            done += 1
-            if (alone := best[done - 1] + self.missing) > best[done]:
-                best[done], last[done] = alone, (1, -1)
+        found = self.automaton.iter(word) if len(self.automaton) else ()
+        if not self.singles.issuperset(word):
+            without = ((at, self.alone) for at, char in enumerate(word) if char not in self.singles)
+            found = merge(found, without, key=itemgetter(0))
+        best, last = [0.0] + [float("-inf")] * len(word), [self.alone] * (len(word) + 1)
+        for end, piece in found:
+            end += 1
+            total = best[end - piece[0]] + piece[1]
+            if total > best[end]:
+                best[end], last[end] = total, piece
         ids: list[int] = []
         at = len(word)
         while at:
-            length, i = last[at]
+            length, _, i = last[at]
             if i >= 0:
                 ids.append(i)
             else:
                 char = word[at - 1].replace(SPACE, " ").encode("utf-8", "surrogatepass")
                 ids += [self.byte_ids[b] for b in reversed(char)]
             at -= length
-        packed = np.array(ids[::-1], np.int32).tobytes()
+        packed = array("i", ids[::-1]).tobytes()
         if len(self) >= KEPT_WORDS:
             self.clear()
         if len(word) < 100:
@@ -106,7 +107,7 @@ class Encoder(dict):
 
 def decode(ids: np.ndarray, meaning: list[bytes]) -> str:
     """The text of ids; the space that encoding put before it is dropped."""
-    return b"".join(map(meaning.__getitem__, ids)).decode("utf-8", "replace")[1:]
+    return b"".join(map(meaning.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
 
 
 def encoded(docs: DataFrame, model: dict) -> DataFrame:
