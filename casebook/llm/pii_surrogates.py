@@ -29,10 +29,13 @@ PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "ip": rf"(?<![\d.])(?:{OCTET}\.){{3}}{OCTET}(?!\d|\.\d)",
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)",
-    "card": r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)",
+    "card": r"(?<!\d)\d{13,19}(?!\d)",
     "name": rf"(?<!\p{{L}}){TITLE}\p{{Lu}}\p{{L}}+(?:[ -]\p{{Lu}}\p{{L}}+){{0,2}}",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
+#: Card numbers written in groups; none begins with 0 or like a year. Found at every place, so that a number before a card does not hide it.
+GROUPS = (r"\d{4}(?:[ -]\d{4}){3}[ -]\d{3}|\d{4}[ -]\d{6}[ -]\d{4,5}|\d{4}[ -]\d{4}[ -]\d{5}", r"\d{4}(?:[ -]\d{4}){3}")
+GROUPED = [rf"(?<!\d)(?!0|19|20)(?=({g})(?!\d))\d" for g in GROUPS]
 #: A quick test that every text with a match passes.
 HINT = rf"[0-9@]|{TITLE}|{SECRET}"
 #: Kinds whose values are digits in any format; an account number is a card number whose check digit does not fit.
@@ -81,6 +84,23 @@ def luhn_digit(digits: Column) -> Column:
     return ((10 - total % 10) % 10).cast("string")
 
 
+def _checked(digits: Column) -> Column:
+    """True where the last digit is the check digit of those before."""
+    length = F.length(digits)
+    return luhn_digit(F.substring(digits, F.lit(1), length - 1)) == F.substring(digits, length, F.lit(1))
+
+
+def _grouped_cards(text: Column) -> Column:
+    """The card numbers in groups whose check digit fits, longer ones first."""
+    shown = F.flatten(F.array(*[F.regexp_extract_all(text, F.lit(g), F.lit(1)) for g in GROUPED]))
+    return F.filter(F.array_distinct(shown), lambda card: _checked(F.regexp_replace(card, "[ -]", "")))
+
+
+def _one_of(before: str, words: Column, after: str) -> Column:
+    """A further alternative of a pattern that matches any of ``words``; empty without words."""
+    return F.when(F.size(words) > 0, F.concat(F.lit(f"|{before}(?:"), F.array_join(words, "|"), F.lit(f"){after}"))).otherwise("")
+
+
 def _name(digest: Column, female: Column, script: str, syllables: Column) -> Column:
     consonants, vowels, ends = SOUNDS[script]
     body = F.array_join(
@@ -124,7 +144,7 @@ def candidate(kind: Column, value: Column, key: str, attempt: Column) -> Column:
 def _parts(found: DataFrame) -> DataFrame:
     """(raw, head, part, kind, text, value): what to replace in each distinct match, and its normal form."""
     raw, head = F.col("raw"), F.regexp_extract("raw", f"^(?:{SECRET}|{TITLE})", 0)
-    kind = reduce(lambda rest, k: F.when(raw.rlike(f"^(?:{PATTERNS[k]})$"), F.lit(k)).otherwise(rest), reversed(PATTERNS), F.lit("none"))
+    kind = reduce(lambda rest, k: F.when(raw.rlike(f"^(?:{PATTERNS[k]})$"), F.lit(k)).otherwise(rest), reversed(PATTERNS), F.lit("card"))
     rest = F.substring(raw, F.length(head) + 1, F.length(raw))
     texts = F.when(F.col("kind") == "name", F.split("rest", " ")).otherwise(F.array("rest"))
     parts = found.select("raw", head.alias("head"), rest.alias("rest"), kind.alias("kind")).select(
@@ -135,9 +155,7 @@ def _parts(found: DataFrame) -> DataFrame:
     numbers = F.col("kind").isin(*NUMBERS)
     value = F.when(numbers, F.regexp_replace("text", "[^0-9]", "")).when(F.col("kind") == "email", F.lower("text")).otherwise(F.col("text"))
     parts = parts.withColumn("value", value)
-    length = F.length("value")
-    checked = luhn_digit(F.substring("value", F.lit(1), length - 1)) == F.substring("value", length, F.lit(1))
-    kind = F.when(F.col("kind") == "name", F.concat_ws(" ", gender, script)).when((F.col("kind") == "card") & ~checked, "account")
+    kind = F.when(F.col("kind") == "name", F.concat_ws(" ", gender, script)).when((F.col("kind") == "card") & ~_checked(F.col("value")), "account")
     return parts.select("raw", "head", "part", "text", "value", F.coalesce(kind, F.col("kind")).alias("kind"))
 
 
@@ -174,19 +192,22 @@ def without_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
 
     Texts without a match, null and empty ones come back as they are and skip the
     joins. Equal texts are looked up once. A name is found where a title
-    introduces it, and 13 to 19 digits count as a card or account number.
+    introduces it. 13 to 19 unbroken digits count as a card or account number,
+    digits in groups only where the groups and the check digit are a card's.
     """
     docs = docs.drop("n_replaced")
     text, columns = F.col(text_col), docs.columns
-    hit = F.coalesce(text.rlike(HINT) & text.rlike(ANY), F.lit(False))
+    hit = F.coalesce(text.rlike(HINT) & text.rlike("|".join([ANY, *GROUPED])), F.lit(False))
     clean = docs.filter(~hit).withColumn("n_replaced", F.lit(0))
-    matches = F.regexp_extract_all(text, F.lit(ANY), F.lit(0))
-    marked = stored(docs.filter(hit).withColumns({"_found": matches, "_key": F.sha2(text, 256)}), "matches")
+    own = docs.filter(hit).withColumn("_own", _one_of(r"(?<!\d)", _grouped_cards(text), r"(?!\d)"))
+    pattern = F.concat(F.lit(ANY), F.col("_own"))
+    matches = F.regexp_extract_all(text, pattern, F.lit(0))
+    marked = stored(own.withColumns({"_found": matches, "_key": F.sha2(text, 256)}), "matches")
     per_text = marked.select("_key", "_found").dropDuplicates(["_key"]).select("_key", F.explode(F.array_distinct("_found")).alias("raw"))
     new = stored(surrogates(per_text.select("raw").distinct(), key), "replacements")
     maps = per_text.join(new, "raw").groupBy("_key").agg(F.map_from_entries(F.collect_list(F.struct("raw", "new"))).alias("_new"))
     joined = marked.join(maps, "_key", "left")
-    gaps = F.split(text, ANY, -1)
+    gaps = F.split(text, pattern, -1)
     filled = F.transform("_found", lambda raw: F.coalesce(F.try_element_at("_new", raw), raw))
     pieces = F.flatten(F.zip_with(gaps, filled, lambda gap, value: F.array(gap, F.coalesce(value, F.lit("")))))
     changed = F.size(F.filter("_found", lambda raw: F.try_element_at("_new", raw).isNotNull()))
