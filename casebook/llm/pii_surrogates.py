@@ -22,13 +22,30 @@ MALE = r"Mr|Herr|Monsieur|Señor|Sr|господин|Господин"
 TITLE = rf"(?:{FEMALE}|{MALE})\b\.? "
 SECRET = r"(?i:password|passwd|pwd|secret|token|api[_-]?key)\s{0,3}[=:]\s{0,3}[\"']?"
 OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
+#: What may stand between the digits of a telephone number.
+GAP = r"[ ./()-]{0,3}"
+COUNTRY = r"(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9]\d\d)"
+#: A word that says that a telephone number follows.
+CALL = (
+    r"(?i:(?<!\p{L})(?:tele(?:phone|fon)|phone|tel|fax|mobile|téléphone|tél|телефон|тел)(?!\p{L})"
+    r"(?:\s(?:number|no|nr|is)(?!\p{L})){0,2}[.:]{0,2}\s{0,2})"
+)
+PHONES = (
+    rf"(?<![\w+])\+(?:[17](?:{GAP}\d){{10}}|(?![17]){COUNTRY}(?:{GAP}\d){{7,12}})(?!\d)",
+    r"(?<![\w+])(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)",
+    rf"{CALL}(?:\d{{7,12}}|\(?\d{{3}}\)?[ .-]?\d{{3}}[ .-]?\d{{4}}|\d{{3}}[ .-]\d{{4}}|\(?0(?:{GAP}\d){{7,11}})(?!\d)",
+)
+#: What precedes the national number, which is the same in every format: the word, the country code and a leading 0.
+PREFIX = rf"^(?:{CALL})?\(?(?:\+{COUNTRY}{GAP}(?:0{GAP})?|0{GAP}|1(?=\d{{10}}$))?"
+#: Marks a national number that its text also shows in a format known as a telephone number.
+AGAIN = "="
 #: Each kind's pattern, the first that matches at a place counts.
 PATTERNS = {
     "secret": SECRET + r"[^\s\"',;]{6,}",
     "access_key": r"(?<![A-Za-z0-9])AKIA[0-9A-Z]{16}(?![A-Za-z0-9])",
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "ip": rf"(?<![\d.])(?:{OCTET}\.){{3}}{OCTET}(?!\d|\.\d)",
-    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)",
+    "phone": "|".join(PHONES),
     "card": r"(?<!\d)\d{13,19}(?!\d)",
     "name": rf"(?<!\p{{L}}){TITLE}\p{{Lu}}\p{{L}}+(?:[ -]\p{{Lu}}\p{{L}}+){{0,2}}",
 }
@@ -96,6 +113,16 @@ def _grouped_cards(text: Column) -> Column:
     return F.filter(F.array_distinct(shown), lambda card: _checked(F.regexp_replace(card, "[ -]", "")))
 
 
+def _national_numbers(text: Column) -> Column:
+    """Patterns of the national numbers of the telephone numbers in a text, in any grouping."""
+    numbers = F.transform(
+        F.regexp_extract_all(text, F.lit(PATTERNS["phone"]), F.lit(0)),
+        lambda raw: F.regexp_replace(F.regexp_replace(raw, PREFIX, ""), "[^0-9]", ""),
+    )
+    long = F.filter(F.array_distinct(numbers), lambda n: F.length(n) >= 7)
+    return F.transform(long, lambda n: F.regexp_replace(n, r"(?<=\d)(?=\d)", GAP))
+
+
 def _one_of(before: str, words: Column, after: str) -> Column:
     """A further alternative of a pattern that matches any of ``words``; empty without words."""
     return F.when(F.size(words) > 0, F.concat(F.lit(f"|{before}(?:"), F.array_join(words, "|"), F.lit(f"){after}"))).otherwise("")
@@ -121,10 +148,8 @@ def candidate(kind: Column, value: Column, key: str, attempt: Column) -> Column:
     octet = lambda i: F.pmod(F.xxhash64(digest, F.lit(i)), F.lit(256)).cast("string")
     first = F.when(more == 0, F.lit("10")).otherwise((240 + F.pmod(F.xxhash64(digest, F.lit(0)), F.lit(16))).cast("string"))
     number = disguised(value, digest)
-    local = F.greatest(F.length(value) - 10, F.lit(0))
     phone = F.concat(
-        F.substring(value, F.lit(1), local), _pick("23456789", digest, -1), F.substring(number, local + 2, F.lit(2)),
-        _pick("23456789", digest, -2), F.substring(number, local + 5, F.lit(6)),
+        _pick("23456789", digest, -1), F.substring(number, 2, 2), _pick("23456789", digest, -2), F.substring(number, F.lit(5), F.length(value))
     )
     card = F.concat(F.substring(value, 1, 1), F.substring(number, F.lit(2), F.length(value) - 2))
     names = reduce(
@@ -143,8 +168,13 @@ def candidate(kind: Column, value: Column, key: str, attempt: Column) -> Column:
 
 def _parts(found: DataFrame) -> DataFrame:
     """(raw, head, part, kind, text, value): what to replace in each distinct match, and its normal form."""
-    raw, head = F.col("raw"), F.regexp_extract("raw", f"^(?:{SECRET}|{TITLE})", 0)
+    raw = F.col("raw")
     kind = reduce(lambda rest, k: F.when(raw.rlike(f"^(?:{PATTERNS[k]})$"), F.lit(k)).otherwise(rest), reversed(PATTERNS), F.lit("card"))
+    kind = F.when(raw.startswith(AGAIN), "phone").otherwise(kind)
+    head = (
+        F.when(raw.startswith(AGAIN), AGAIN).when(kind == "phone", F.regexp_extract("raw", PREFIX, 0))
+        .otherwise(F.regexp_extract("raw", f"^(?:{SECRET}|{TITLE})", 0))
+    )
     rest = F.substring(raw, F.length(head) + 1, F.length(raw))
     texts = F.when(F.col("kind") == "name", F.split("rest", " ")).otherwise(F.array("rest"))
     parts = found.select("raw", head.alias("head"), rest.alias("rest"), kind.alias("kind")).select(
@@ -194,21 +224,29 @@ def without_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
     joins. Equal texts are looked up once. A name is found where a title
     introduces it. 13 to 19 unbroken digits count as a card or account number,
     digits in groups only where the groups and the check digit are a card's.
+    Telephone numbers are found with a country code after ``+``, in groups of 3, 3
+    and 4 digits, after a word such as "phone", and wherever the same text repeats
+    the digits of one found so.
     """
     docs = docs.drop("n_replaced")
     text, columns = F.col(text_col), docs.columns
     hit = F.coalesce(text.rlike(HINT) & text.rlike("|".join([ANY, *GROUPED])), F.lit(False))
     clean = docs.filter(~hit).withColumn("n_replaced", F.lit(0))
-    own = docs.filter(hit).withColumn("_own", _one_of(r"(?<!\d)", _grouped_cards(text), r"(?!\d)"))
+    cards = _one_of(r"(?<!\d)", _grouped_cards(text), r"(?!\d)")
+    numbers = _one_of(rf"(?:(?<![\w+])|(?<=(?<![\w+])(?:{COUNTRY}|0)))", _national_numbers(text), r"(?!\d)")
+    own = docs.filter(hit).withColumn("_own", F.concat(cards, numbers))
     pattern = F.concat(F.lit(ANY), F.col("_own"))
-    matches = F.regexp_extract_all(text, pattern, F.lit(0))
+    again = lambda raw: raw.rlike(r"^\d[\d ./()-]+$") & ~raw.rlike("|".join(f"^(?:{p})$" for p in (ANY, *GROUPS)))
+    matches = F.transform(
+        F.regexp_extract_all(text, pattern, F.lit(0)), lambda raw: F.when(again(raw), F.concat(F.lit(AGAIN), raw)).otherwise(raw)
+    )
     marked = stored(own.withColumns({"_found": matches, "_key": F.sha2(text, 256)}), "matches")
     per_text = marked.select("_key", "_found").dropDuplicates(["_key"]).select("_key", F.explode(F.array_distinct("_found")).alias("raw"))
     new = stored(surrogates(per_text.select("raw").distinct(), key), "replacements")
     maps = per_text.join(new, "raw").groupBy("_key").agg(F.map_from_entries(F.collect_list(F.struct("raw", "new"))).alias("_new"))
     joined = marked.join(maps, "_key", "left")
     gaps = F.split(text, pattern, -1)
-    filled = F.transform("_found", lambda raw: F.coalesce(F.try_element_at("_new", raw), raw))
+    filled = F.transform("_found", lambda raw: F.ltrim(F.coalesce(F.try_element_at("_new", raw), raw), F.lit(AGAIN)))
     pieces = F.flatten(F.zip_with(gaps, filled, lambda gap, value: F.array(gap, F.coalesce(value, F.lit("")))))
     changed = F.size(F.filter("_found", lambda raw: F.try_element_at("_new", raw).isNotNull()))
     replaced = joined.select(
