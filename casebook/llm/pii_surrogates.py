@@ -54,7 +54,7 @@ ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 GROUPS = (r"\d{4}(?:[ -]\d{4}){3}[ -]\d{3}|\d{4}[ -]\d{6}[ -]\d{4,5}|\d{4}[ -]\d{4}[ -]\d{5}", r"\d{4}(?:[ -]\d{4}){3}")
 GROUPED = [rf"(?<!\d)(?!0|19|20)(?=({g})(?!\d))\d" for g in GROUPS]
 #: A quick test that every text with a match passes.
-HINT = rf"[0-9@]|{TITLE}|{SECRET}"
+HINT = rf"[0-9@]|AKIA|{TITLE}|{SECRET}"
 #: Kinds whose values are digits in any format; an account number is a card number whose check digit does not fit.
 NUMBERS = ("phone", "card", "account")
 LETTERS = "abcdefghijklmnopqrstuvwxyz"
