@@ -37,7 +37,8 @@ PHONES = (
 )
 #: What precedes the national number, which is the same in every format: the word, the country code and a leading 0.
 PREFIX = rf"^(?:{CALL})?\(?(?:\+{COUNTRY}{GAP}(?:0{GAP})?|0{GAP}|1(?=\d{{10}}$))?"
-#: Marks a national number that its text also shows in a format known as a telephone number.
+#: Marks what only its text tells: a national number also shown in a format known as a telephone
+#: number, or a part of a name that has a title elsewhere, with that title.
 AGAIN = "="
 #: Each kind's pattern, the first that matches at a place counts.
 PATTERNS = {
@@ -123,6 +124,18 @@ def _national_numbers(text: Column) -> Column:
     return F.transform(long, lambda n: F.regexp_replace(n, r"(?<=\d)(?=\d)", GAP))
 
 
+def _titled_parts(text: Column) -> Column:
+    """The parts of the titled names in a text, each marked and with its title."""
+    parts = F.transform(
+        F.regexp_extract_all(text, F.lit(PATTERNS["name"]), F.lit(0)),
+        lambda raw: F.transform(
+            F.split(F.regexp_replace(raw, f"^{TITLE}", ""), " "),
+            lambda part: F.concat(F.lit(AGAIN), F.regexp_extract(raw, f"^{TITLE}", 0), part),
+        ),
+    )
+    return F.array_distinct(F.flatten(parts))
+
+
 def _one_of(before: str, words: Column, after: str) -> Column:
     """A further alternative of a pattern that matches any of ``words``; empty without words."""
     return F.when(F.size(words) > 0, F.concat(F.lit(f"|{before}(?:"), F.array_join(words, "|"), F.lit(f"){after}"))).otherwise("")
@@ -170,9 +183,9 @@ def _parts(found: DataFrame) -> DataFrame:
     """(raw, head, part, kind, text, value): what to replace in each distinct match, and its normal form."""
     raw = F.col("raw")
     kind = reduce(lambda rest, k: F.when(raw.rlike(f"^(?:{PATTERNS[k]})$"), F.lit(k)).otherwise(rest), reversed(PATTERNS), F.lit("card"))
-    kind = F.when(raw.startswith(AGAIN), "phone").otherwise(kind)
+    kind = F.when(raw.rlike(rf"^{AGAIN}\d"), "phone").when(raw.startswith(AGAIN), "name").otherwise(kind)
     head = (
-        F.when(raw.startswith(AGAIN), AGAIN).when(kind == "phone", F.regexp_extract("raw", PREFIX, 0))
+        F.when(raw.startswith(AGAIN), F.regexp_extract("raw", f"^{AGAIN}(?:{TITLE})?", 0)).when(kind == "phone", F.regexp_extract("raw", PREFIX, 0))
         .otherwise(F.regexp_extract("raw", f"^(?:{SECRET}|{TITLE})", 0))
     )
     rest = F.substring(raw, F.length(head) + 1, F.length(raw))
@@ -180,7 +193,7 @@ def _parts(found: DataFrame) -> DataFrame:
     parts = found.select("raw", head.alias("head"), rest.alias("rest"), kind.alias("kind")).select(
         "raw", "head", "kind", F.posexplode(texts).alias("part", "text")
     )
-    gender = F.when(F.col("head").rlike(f"^(?:{FEMALE})\\b"), "female").otherwise("male")
+    gender = F.when(F.col("head").rlike(f"^{AGAIN}?(?:{FEMALE})\\b"), "female").otherwise("male")
     script = F.when(F.col("text").rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
     numbers = F.col("kind").isin(*NUMBERS)
     value = F.when(numbers, F.regexp_replace("text", "[^0-9]", "")).when(F.col("kind") == "email", F.lower("text")).otherwise(F.col("text"))
@@ -222,7 +235,7 @@ def without_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
 
     Texts without a match, null and empty ones come back as they are and skip the
     joins. Equal texts are looked up once. A name is found where a title
-    introduces it. 13 to 19 unbroken digits count as a card or account number,
+    introduces it, and each of its parts then in the whole text. 13 to 19 unbroken digits count as a card or account number,
     digits in groups only where the groups and the check digit are a card's.
     Telephone numbers are found with a country code after ``+``, in groups of 3, 3
     and 4 digits, after a word such as "phone", and wherever the same text repeats
@@ -234,19 +247,29 @@ def without_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
     clean = docs.filter(~hit).withColumn("n_replaced", F.lit(0))
     cards = _one_of(r"(?<!\d)", _grouped_cards(text), r"(?!\d)")
     numbers = _one_of(rf"(?:(?<![\w+])|(?<=(?<![\w+])(?:{COUNTRY}|0)))", _national_numbers(text), r"(?!\d)")
-    own = docs.filter(hit).withColumn("_own", F.concat(cards, numbers))
+    parts = F.transform(_titled_parts(text), lambda part: F.regexp_replace(part, f"^{AGAIN}{TITLE}", ""))
+    names = _one_of(r"(?<![\p{L}\p{M}\p{N}_])", F.sort_array(F.array_distinct(parts), asc=False), r"(?![\p{L}\p{M}\p{N}_])")
+    own = docs.filter(hit).withColumn("_own", F.concat(cards, numbers, names))
     pattern = F.concat(F.lit(ANY), F.col("_own"))
     again = lambda raw: raw.rlike(r"^\d[\d ./()-]+$") & ~raw.rlike("|".join(f"^(?:{p})$" for p in (ANY, *GROUPS)))
+    found = F.regexp_extract_all(text, pattern, F.lit(0))
+    # The names are bound once for each text, not read again for each match.
     matches = F.transform(
-        F.regexp_extract_all(text, pattern, F.lit(0)), lambda raw: F.when(again(raw), F.concat(F.lit(AGAIN), raw)).otherwise(raw)
-    )
+        F.array(_titled_parts(text)),
+        lambda titled: F.transform(
+            found,
+            lambda raw: F.when(again(raw), F.concat(F.lit(AGAIN), raw)).otherwise(
+                F.coalesce(F.get(F.filter(titled, lambda part: part.endswith(F.concat(F.lit(" "), raw))), F.lit(0)), raw)
+            ),
+        ),
+    )[0]
     marked = stored(own.withColumns({"_found": matches, "_key": F.sha2(text, 256)}), "matches")
     per_text = marked.select("_key", "_found").dropDuplicates(["_key"]).select("_key", F.explode(F.array_distinct("_found")).alias("raw"))
     new = stored(surrogates(per_text.select("raw").distinct(), key), "replacements")
     maps = per_text.join(new, "raw").groupBy("_key").agg(F.map_from_entries(F.collect_list(F.struct("raw", "new"))).alias("_new"))
     joined = marked.join(maps, "_key", "left")
     gaps = F.split(text, pattern, -1)
-    filled = F.transform("_found", lambda raw: F.ltrim(F.coalesce(F.try_element_at("_new", raw), raw), F.lit(AGAIN)))
+    filled = F.transform("_found", lambda raw: F.regexp_replace(F.coalesce(F.try_element_at("_new", raw), raw), f"^{AGAIN}(?:{TITLE})?", ""))
     pieces = F.flatten(F.zip_with(gaps, filled, lambda gap, value: F.array(gap, F.coalesce(value, F.lit("")))))
     changed = F.size(F.filter("_found", lambda raw: F.try_element_at("_new", raw).isNotNull()))
     replaced = joined.select(
