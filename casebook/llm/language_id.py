@@ -202,8 +202,12 @@ def training_passages(docs: DataFrame, per_language: int = 400, chars: int = 150
     return rows.withColumn("rank", rank).filter(F.col("rank") <= per_language).select("lang", "text").toPandas()
 
 
-def identify(model: Chain, texts: list[str | None], scores: dict[str, int], table: list[np.ndarray]) -> tuple[list[str], np.ndarray]:
-    """Language and score of each text. ``scores`` and ``table`` keep the evidence of words met before."""
+def identify(model: Chain, texts: list[str | None], scores: dict[str, int], table: list[np.ndarray]) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Language, score and certainty of each text. ``scores`` and ``table`` keep the evidence of words met before.
+
+    The certainty is the mean over the words of each word's highest probability,
+    whatever language that is for.
+    """
     fresh: list[str] = []
     ids = []
     for text in texts:
@@ -217,24 +221,27 @@ def identify(model: Chain, texts: list[str | None], scores: dict[str, int], tabl
     lengths = np.array([len(x) for x in ids])
     order = np.argsort(-lengths, kind="stable")
     means = np.zeros((len(texts), len(model.languages)), np.float32)
+    certain = np.zeros(len(texts))
     filled = np.cumsum(lengths[order]) // 500_000
     for part in np.unique(filled):
         own = order[filled == part]
         if words := [ids[i] for i in own if lengths[i]]:
-            means[own] = marginals(table[0][np.concatenate(words)], lengths[own], model.moves)[2]
+            gamma, _, means[own] = marginals(table[0][np.concatenate(words)], lengths[own], model.moves)
+            some = own[lengths[own] > 0]
+            certain[some] = np.add.reduceat(gamma.max(axis=1), np.cumsum(lengths[some]) - lengths[some]) / lengths[some]
     best = means.argmax(axis=1)
     names = [model.languages[j] if n else UNKNOWN for j, n in zip(best, lengths)]
-    return names, np.clip(means.max(axis=1), 0, 1).astype(float)
+    return names, np.clip(means.max(axis=1), 0, 1).astype(float), np.clip(certain, 0, 1)
 
 
 def language_of(spark: SparkSession, model: Chain | None, text_col: str = "text") -> Column:
-    """A column with the fields ``lang_pred`` and ``score`` of each text.
+    """A column with the fields ``lang_pred``, ``score`` and ``certainty`` of each text.
 
-    Texts that are null or without a letter get ``und`` and score 0, as does
+    Texts that are null or without a letter get ``und``, score and certainty 0, as does
     every text when there was nothing to learn from (``model`` is None).
     """
     if model is None:
-        return F.struct(F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
+        return F.struct(F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(0.0).alias("certainty"))
     shared = spark.sparkContext.broadcast(vars(model))
 
     def label(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -242,10 +249,10 @@ def language_of(spark: SparkSession, model: Chain | None, text_col: str = "text"
         for texts in batches:
             if len(scores) > 500_000:
                 scores, table = {}, []
-            names, sure = identify(model, list(texts), scores, table)
-            yield pd.DataFrame({"lang_pred": names, "score": sure})
+            names, score, certain = identify(model, list(texts), scores, table)
+            yield pd.DataFrame({"lang_pred": names, "score": score, "certainty": certain})
 
-    return F.pandas_udf(label, "lang_pred string, score double")(text_col)
+    return F.pandas_udf(label, "lang_pred string, score double, certainty double")(text_col)
 
 
 def with_language(docs: DataFrame, model: Chain | None, text_col: str = "text") -> DataFrame:
@@ -267,9 +274,12 @@ def held_out(id_col: str = "doc_id", folds: int = 4, fold: int = 2) -> Column:
 
 
 def identified_languages(docs: DataFrame, least: float = 0.3) -> DataFrame:
-    """The documents whose language is recognised with a score of at least ``least``, with unchanged columns."""
+    """The documents whose words are recognised with a certainty of at least ``least``, with unchanged columns.
+
+    Text that switches between many languages stays: no language need lead.
+    """
     found = docs.withColumn("_found", language_of(docs.sparkSession, fit(docs.filter(~held_out()))))
-    return found.filter((F.col("_found.lang_pred") != UNKNOWN) & (F.col("_found.score") >= least)).drop("_found")
+    return found.filter((F.col("_found.lang_pred") != UNKNOWN) & (F.col("_found.certainty") >= least)).drop("_found")
 
 
 def language_id_job(spark: SparkSession, tables_dir: str) -> DataFrame:
