@@ -49,7 +49,9 @@ def _flag_known(df: DataFrame, col: str, keys: DataFrame, key: str, flag: str) -
 def header_validation(applications: DataFrame, applicants: DataFrame, products: DataFrame, brokers: DataFrame) -> DataFrame:
     """Counts per data-quality rule of the application extract, all rules present."""
     # Rows are compared by a digest, so long notes are never shuffled.
-    digest = F.md5(F.to_json(F.struct(*applications.columns)))
+    # JSON would cut timestamps to milliseconds; as text they keep microseconds.
+    exact = [F.col(c).cast("string").alias(c) if kind.startswith("timestamp") else F.col(c) for c, kind in applications.dtypes]
+    digest = F.md5(F.to_json(F.struct(*exact)))
     per_row = applications.select("app_id", "rev", digest.alias("_row")).groupBy("app_id", "rev", "_row").agg(
         F.count(F.lit(1)).alias("_copies")
     )

@@ -3,6 +3,8 @@
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from casebook.operators import tasks, validation
 
 T = dt.datetime
@@ -75,6 +77,14 @@ def test_header_validation_tells_copies_from_conflicts(spark):
     }
 
 
+def test_versions_a_microsecond_apart_conflict(spark):
+    app = spark.createDataFrame([(1, 1, None, 1, 1, "web", "P", None, "open", None, None)], APP)
+    apps = app.withColumn("updated_at", F.expr("explode(array(timestamp_ntz'2024-01-01 00:00:00.000001', timestamp_ntz'2024-01-01 00:00:00.000002'))"))
+    parties, products, brokers = (spark.createDataFrame([], f"{c} string") for c in ("party_id", "product_code", "broker_id"))
+    got = {r["rule"]: r["n_rows"] for r in validation.header_validation(apps, parties, products, brokers).collect()}
+    assert (got["duplicate_rows"], got["conflicting_versions"]) == (0, 1)
+
+
 def test_reference_check_counts_nulls_and_orphans(spark):
     child = spark.createDataFrame([(1,), (1,), (None,), (7,)], "k long")
     parent = spark.createDataFrame([(1,), (2,)], "k long")
