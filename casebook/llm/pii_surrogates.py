@@ -27,12 +27,12 @@ GAP = r"[ ./()-]{0,3}"
 COUNTRY = r"(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9]\d\d)"
 #: A word that says that a telephone number follows.
 CALL = (
-    r"(?i:(?<!\p{L})(?:tele(?:phone|fon)|phone|tel|fax|mobile|téléphone|tél|телефон|тел)(?!\p{L})"
+    r"(?=[tpfmTPFMтТ])(?i:(?<!\p{L})(?:tele(?:phone|fon)|phone|tel|fax|mobile|téléphone|tél|телефон|тел)(?!\p{L})"
     r"(?:\s(?:number|no|nr|is)(?!\p{L})){0,2}[.:]{0,2}\s{0,2})"
 )
 PHONES = (
-    rf"(?<![\w+])\+(?:[17](?:{GAP}\d){{10}}|(?![17]){COUNTRY}(?:{GAP}\d){{7,12}})(?!\d)",
-    r"(?<![\w+])(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)",
+    rf"(?=\+)(?<![\w+])\+(?:[17](?:{GAP}\d){{10}}|(?![17]){COUNTRY}(?:{GAP}\d){{7,12}})(?!\d)",
+    r"(?=[\d(])(?<![\w+])(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)",
     rf"{CALL}(?:\d{{7,12}}|\(?\d{{3}}\)?[ .-]?\d{{3}}[ .-]?\d{{4}}|\d{{3}}[ .-]\d{{4}}|\(?0(?:{GAP}\d){{7,11}})(?!\d)",
 )
 #: What precedes the national number, which is the same in every format: the word, the country code and a leading 0.
@@ -40,20 +40,21 @@ PREFIX = rf"^(?:{CALL})?\(?(?:\+{COUNTRY}{GAP}(?:0{GAP})?|0{GAP}|1(?=\d{{10}}$))
 #: Marks what only its text tells: a national number also shown in a format known as a telephone
 #: number, or a part of a name that has a title elsewhere, with that title.
 AGAIN = "="
-#: Each kind's pattern, the first that matches at a place counts.
+#: Each kind's pattern, the first that matches at a place counts. Most test the first character
+#: before anything else, which makes the search through long texts faster.
 PATTERNS = {
     "secret": SECRET + r"[^\s\"',;]{6,}",
-    "access_key": r"(?<![A-Za-z0-9])AKIA[0-9A-Z]{16}(?![A-Za-z0-9])",
+    "access_key": r"(?=A)(?<![A-Za-z0-9])AKIA[0-9A-Z]{16}(?![A-Za-z0-9])",
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
-    "ip": rf"(?<![\d.])(?:{OCTET}\.){{3}}{OCTET}(?!\d|\.\d)",
+    "ip": rf"(?=\d)(?<![\d.])(?:{OCTET}\.){{3}}{OCTET}(?!\d|\.\d)",
     "phone": "|".join(PHONES),
-    "card": r"(?<!\d)\d{13,19}(?!\d)",
-    "name": rf"(?<!\p{{L}}){TITLE}\p{{Lu}}\p{{L}}+(?:[ -]\p{{Lu}}\p{{L}}+){{0,2}}",
+    "card": r"(?=\d)(?<!\d)\d{13,19}(?!\d)",
+    "name": rf"(?=[FHMSгГ])(?<!\p{{L}}){TITLE}\p{{Lu}}\p{{L}}+(?:[ -]\p{{Lu}}\p{{L}}+){{0,2}}",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 #: Card numbers written in groups; none begins with 0 or like a year. Found at every place, so that a number before a card does not hide it.
 GROUPS = (r"\d{4}(?:[ -]\d{4}){3}[ -]\d{3}|\d{4}[ -]\d{6}[ -]\d{4,5}|\d{4}[ -]\d{4}[ -]\d{5}", r"\d{4}(?:[ -]\d{4}){3}")
-GROUPED = [rf"(?<!\d)(?!0|19|20)(?=({g})(?!\d))\d" for g in GROUPS]
+GROUPED = [rf"(?=[1-9])(?<!\d)(?!19|20)(?=({g})(?!\d))\d" for g in GROUPS]
 #: A quick test that every text with a match passes.
 HINT = rf"[0-9@]|AKIA|{TITLE}|{SECRET}"
 #: Kinds whose values are digits in any format; an account number is a card number whose check digit does not fit.
