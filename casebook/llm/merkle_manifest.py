@@ -7,8 +7,9 @@ is left, the group's subroot. The subroots form the top tree in the same way.
 Inner nodes are stored as rows that name their parent, their place under it and
 their children's digests. To check rows, a recursive query climbs from every
 leaf to the root: each step finds the parent's row, appends the siblings to the
-proof and folds the digest with them. A row that was changed since the manifest
-was built ends at another root.
+proof and folds the digest with them. The leaves of one run have all siblings
+above the run in common, so they climb in one row that holds a digest for each
+of them. A row that was changed since the manifest was built ends at another root.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
 
 class Manifest(NamedTuple):
-    """``leaves`` with their place, inner ``nodes``, and the ``groups`` (tree, subroot, root)."""
+    """``leaves`` with their place (tree, pos, width), inner ``nodes``, and the ``groups`` (tree, subroot, root)."""
 
     leaves: DataFrame
     nodes: DataFrame
@@ -70,7 +71,8 @@ def _levels(leaves: DataFrame, widest: int, groups: int) -> list[DataFrame]:
             .groupBy("tree", F.expr(f"pos DIV {FAN}").alias("pos"), F.expr(f"(width + {FAN - 1}) DIV {FAN}").alias("width"))
             .agg(children.alias("children"))
             .withColumn("digest", F.sha2(F.array_join("children", ""), 256))
-            .withColumn("node", F.concat_ws("/", "tree", F.lit(level), "pos"))
+            .withColumn("level", F.lit(level))
+            .withColumn("node", F.concat_ws("/", "tree", "level", "pos"))
         )
         below = stored(_linked(nodes, level, groups), f"manifest-level-{level}")
         built.append(below)
@@ -101,45 +103,65 @@ def build_manifest(leaves: DataFrame, group: str = "lang", key: str = "doc_id")
     heads = tops.select(F.lit(0).cast("long").alias("tree"), (F.col("tree") - 1).alias("pos"), F.lit(groups).cast("long").alias("width"), F.col("subroot").alias("digest"))
     upper = _levels(heads, groups, groups)
     root = (upper or [heads])[-1].select(F.col("digest").alias("root"))
-    nodes = [x.select("node", "parent", "slot", "children") for x in inner + upper]
-    empty = leaves.sparkSession.createDataFrame([], "node string, parent string, slot int, children array<string>")
-    return Manifest(_linked(placed, 0, groups), reduce(DataFrame.unionByName, nodes, empty), attach_one_row(tops, root))
+    nodes = [x.select("tree", "level", "node", "parent", "slot", "children") for x in inner + upper]
+    empty = leaves.sparkSession.createDataFrame([], "tree long, level int, node string, parent string, slot int, children array<string>")
+    return Manifest(placed, reduce(DataFrame.unionByName, nodes, empty), attach_one_row(tops, root))
 
 
 CLIMB_SQL = """
-WITH RECURSIVE climb (id, parent, slot, folded, proof) AS (
-  SELECT id, parent, slot, folded, CAST('' AS BINARY) FROM {start}
+WITH RECURSIVE climb (tree, run, parent, slot, folded, proof) AS (
+  SELECT tree, run, parent, slot, folded, CAST('' AS BINARY) FROM {start}
   UNION ALL
-  SELECT c.id, n.parent, n.slot,
-         sha2(concat(array_join(slice(n.children, 1, c.slot), ''), c.folded,
-                     array_join(slice(n.children, c.slot + 2, size(n.children)), '')), 256),
+  SELECT c.tree, c.run, n.parent, n.slot,
+         transform(c.folded, x -> unhex(sha2(concat(array_join(slice(n.children, 1, c.slot), ''), lower(hex(x)),
+                                                    array_join(slice(n.children, c.slot + 2, size(n.children)), '')), 256))),
          concat(c.proof, unhex(array_join(slice(n.children, 1, c.slot), '')),
                 unhex(array_join(slice(n.children, c.slot + 2, size(n.children)), '')))
   FROM climb c JOIN {nodes} n ON n.node = c.parent
 )
-SELECT id.*, folded AS folded_root, sha2(lower(hex(proof)), 256) AS proof_sha256 FROM climb WHERE parent IS NULL
+SELECT tree, run, folded, proof FROM climb WHERE parent IS NULL
 """
 
 
-def check_rows(manifest: Manifest, claim: str = "leaf", key: str = "doc_id") -> DataFrame:
-    """Whether the digest in column ``claim`` of the manifest's leaves still leads to the root, stored.
-
-    Returns the key, ``leaf``, ``subroot``, ``root``, ``proof_sha256`` (the digest
-    of all siblings on the way, from the leaf up and left to right),
-    ``folded_root`` (where the claim leads) and ``verified``. Spark bounds the
-    rows of a recursive query by a setting, which is lifted while this one runs.
-    """
-    spark = manifest.leaves.sparkSession
-    start = manifest.leaves.select(F.struct(key, "leaf", "tree").alias("id"), "parent", "slot", F.col(claim).alias("folded"))
+def _recursive(spark: SparkSession, name: str, sql: str, **tables: DataFrame) -> DataFrame:
+    """The stored result of a recursive query, whose rows Spark bounds by a setting unless that is lifted."""
     limit = "spark.sql.cteRecursionRowLimit"
     before = spark.conf.get(limit, None)
     spark.conf.set(limit, "-1")
     try:
-        climbed = stored(spark.sql(CLIMB_SQL, start=start, nodes=manifest.nodes), "manifest-proofs")
+        return stored(spark.sql(sql, **tables), name)
     finally:
         spark.conf.set(limit, before) if before else spark.conf.unset(limit)
-    return climbed.join(manifest.groups, "tree").select(
-        key, "leaf", "subroot", "root", "proof_sha256", "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")
+
+
+def check_rows(manifest: Manifest, claim: str = "leaf", key: str = "doc_id") -> DataFrame:
+    """Whether the digest in column ``claim`` of the manifest's leaves still leads to the root.
+
+    Returns the key, ``leaf``, ``subroot``, ``root``, ``proof_sha256`` (the digest
+    of all siblings on the way, from the leaf up and left to right),
+    ``folded_root`` (where the claim leads) and ``verified``.
+    """
+    member = F.struct("pos", F.col(key).alias("key"), "leaf", F.col(claim).alias("claim"))
+    runs = manifest.leaves.groupBy("tree", F.expr(f"pos DIV {FAN}").alias("pos"), F.expr(f"(width + {FAN - 1}) DIV {FAN}").alias("width"), (F.col("width") == 1).alias("alone"))
+    runs = stored(runs.agg(F.array_sort(F.collect_list(member)).alias("members")), "manifest-runs")
+
+    def others(i: Column) -> tuple[Column, Column]:
+        return F.array_join(F.slice("members.leaf", F.lit(1), i), ""), F.array_join(F.slice("members.leaf", i + 2, F.lit(FAN)), "")
+
+    def first_fold(x: Column, i: Column) -> Column:
+        left, right = others(i)
+        return F.unhex(F.when(F.col("alone"), x["claim"]).otherwise(F.sha2(F.concat(left, x["claim"], right), 256)))
+
+    start = _linked(runs, 1, manifest.groups.count()).select("tree", F.col("pos").alias("run"), "parent", "slot", F.transform("members", first_fold).alias("folded"))
+    above = manifest.nodes.filter("tree = 0 OR level > 1")
+    climbed = _recursive(start.sparkSession, "manifest-proofs", CLIMB_SQL, start=start, nodes=above)
+    met = runs.withColumnRenamed("pos", "run").join(climbed, ["tree", "run"]).join(manifest.groups, "tree")
+    each = met.select("members", "folded", "proof", "subroot", "root", F.posexplode("members").alias("i", "x"))
+    folded = F.lower(F.hex(F.get("folded", F.col("i"))))
+    return each.select(
+        F.col("x.key").alias(key), "x.leaf", "subroot", "root",
+        F.sha2(F.concat(*others(F.col("i")), F.lower(F.hex("proof"))), 256).alias("proof_sha256"),
+        folded.alias("folded_root"), (folded == F.col("root")).alias("verified"),
     )
 
 
