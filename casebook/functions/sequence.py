@@ -20,7 +20,6 @@ shuffle of the events plus one shuffle of the per-slice summaries.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -83,15 +82,13 @@ def numbered(rows: DataFrame, keys: Sequence[str], part: str, order: Sequence[st
     ``part`` is a column that cuts a key into runs: every row of a run sorts
     before the rows of later runs (a time slice, a range partition). Rows are
     numbered inside their run by ``order`` and moved up by the rows of the key's
-    earlier runs, which are added up over one row per run. Null keys count as a
-    value. ``rows`` is read twice, so pass a stored table where that is dear.
+    earlier runs, which are added up over one row per run. Rows with a null in
+    ``keys`` or ``part`` are left out. ``rows`` is read twice, so pass a stored
+    table where that is dear, unless both readings can share a shuffle.
     """
     runs = [*keys, part]
+    rows = rows.where(" AND ".join(f"{c} IS NOT NULL" for c in runs))
     inside = rows.withColumn(name, F.row_number().over(Window.partitionBy(*runs).orderBy(*order)))
     earlier = Window.partitionBy(*keys).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
-    starts = rows.groupBy(*runs).agg(F.count(F.lit(1)).alias("_n")).select(
-        *[F.col(c).alias(f"_of_{c}") for c in runs], F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start")
-    )
-    same = [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in runs]
-    placed = inside.join(starts, reduce(lambda a, b: a & b, same))
-    return placed.withColumn(name, (F.col("_start") + F.col(name)).cast("long")).drop("_start", *[f"_of_{c}" for c in runs])
+    starts = rows.groupBy(*runs).agg(F.count(F.lit(1)).alias("_n")).select(*runs, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start"))
+    return inside.join(starts, runs).withColumn(name, (F.col("_start") + F.col(name)).cast("long")).select(*rows.columns, name)

@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.calendar import dense_months
-from ..functions.columns import KNOWN_STATUSES, attach_one_row, left_join_on_nullable, month_of, norm_code
+from ..functions.columns import KNOWN_STATUSES, attach_one_row, left_join_on_nullable, norm_code
 from ..runtime import fresh_dir
 from ..sources.extracts import Extracts
 from .cases import HEADER_FIELDS, current_headers
+from .recorded import recorded_states
 
 HEADER_RULES = (
     "duplicate_rows", "conflicting_versions", "missing_received", "missing_party", "unknown_party",
@@ -99,27 +100,17 @@ def referential_check(tables: dict[str, DataFrame]) -> DataFrame:
 def monthly_status_snapshot(applications: DataFrame) -> DataFrame:
     """How many applications stood in each status at each month end, as then recorded.
 
-    At the end of month m an application's state is its greatest-rev row written
-    before the next month began. Per application, versions are reduced to the
-    best one per month written, a running maximum over those months gives the
-    state from each month on, and each state adds +1 from its first month and
-    -1 from the month the next state takes over. Summing these flows over the
-    calendar gives the counts without expanding applications by months.
+    Each state adds +1 from its first month and -1 from the month the next state
+    takes over. Summing these flows over the calendar gives the counts without
+    expanding applications by months.
     """
-    v = applications.select(
-        "app_id", month_of("updated_at").alias("month"), F.struct("rev", norm_code("status").alias("status")).alias("_v")
-    )
-    per_month = v.groupBy("app_id", "month").agg(F.max("_v").alias("_v"))
-    w = Window.partitionBy("app_id").orderBy("month")
-    states = per_month.withColumn(
-        "_state", F.max("_v").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ).withColumn("_next_month", F.lead("month").over(w))
+    states = recorded_states(applications, status=norm_code("status"))
     changes = F.array(
         F.struct(F.col("month").alias("month"), F.lit(1).alias("d")),
-        F.struct(F.col("_next_month").alias("month"), F.lit(-1).alias("d")),
+        F.struct(F.col("next_month").alias("month"), F.lit(-1).alias("d")),
     )
     flows = (
-        states.select(F.col("_state.status").alias("status"), F.explode(changes).alias("_e"))
+        states.select(F.col("state.status").alias("status"), F.explode(changes).alias("_e"))
         .where(F.col("_e.month").isNotNull())
         .groupBy(F.col("_e.month").alias("month"), "status")
         .agg(F.sum("_e.d").alias("delta"))

@@ -3,7 +3,7 @@
 import contextlib
 import io
 
-from casebook.operators import cases, stages, volume
+from casebook.operators import cases, stages, timeline, volume
 from casebook.sources.extracts import Extracts
 
 
@@ -36,3 +36,13 @@ def test_event_pairing_shuffles_the_log_once(spark, small_dir):
     text = plan_text(df, "simple").split("== Initial Plan ==")[0]
     assert "ReusedExchange" in text
     assert text.count("FileScan parquet") == 1
+
+
+def test_timeline_orders_days_and_shuffles_activities_once(spark, small_dir):
+    x = Extracts(spark, small_dir)
+    df = timeline.case_timeline(x.applications, x.review_tasks, x.case_events)
+    df.collect()
+    text = plan_text(df, "simple").split("== Initial Plan ==")[0]
+    assert "ReusedExchange" in text and text.count("FileScan parquet") == 4
+    order = [ln for ln in text.splitlines() if "Window [row_number()" in ln]
+    assert order and all("_slice" in ln.split("], [")[1] for ln in order)

@@ -2,7 +2,9 @@
 
 import pytest
 
-from casebook.operators import backlog, cases, periods, stages, tasks, turnaround, validation, volume
+from casebook.operators import (
+    backlog, cases, competition, forecast, periods, recorded, repair, stages, tasks, timeline, turnaround, validation, volume,
+)
 from casebook.plans import monthly_run, reports
 
 from .compare import assert_same
@@ -45,6 +47,12 @@ CASES = [
     (validation.header_validation_job, validation.HEADER_VALIDATION_SQL),
     (validation.referential_check_job, validation.REFERENTIAL_CHECK_SQL),
     (validation.monthly_status_snapshot_job, validation.MONTHLY_STATUS_SNAPSHOT_SQL),
+    (forecast.closure_forecast_job, forecast.CLOSURE_FORECAST_SQL),
+    (competition.competing_submissions_job, competition.COMPETING_SUBMISSIONS_SQL),
+    (recorded.volume_development_job, recorded.VOLUME_DEVELOPMENT_SQL),
+    (recorded.open_amount_bridge_job, recorded.OPEN_AMOUNT_BRIDGE_SQL),
+    (timeline.case_timeline_job, timeline.CASE_TIMELINE_SQL),
+    (repair.closing_date_repair_job, repair.CLOSING_DATE_REPAIR_SQL),
     (reports.backlog_report_job, backlog.MONTH_END_BACKLOG_SQL),
     (reports.stage_report_job, stages.STAGE_TRANSITIONS_SQL),
     (reports.write_monthly_report_job, volume.MONTHLY_VOLUME_SQL),
