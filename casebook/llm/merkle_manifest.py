@@ -88,14 +88,14 @@ def build_manifest(leaves: DataFrame, group: str = "lang", key: str = "doc_id")
     the order of their digests. Without rows all parts are empty. Nothing but the number of groups and the size of the
     largest one reaches Spark's driver.
     """
-    ranged = leaves.repartitionByRange(group, key, "leaf").withColumn("_run", F.spark_partition_id())
-    placed = numbered(stored(ranged, "manifest-order"), [group], "_run", [key, "leaf"], "_place")
-    placed = stored(placed.withColumn("pos", F.col("_place") - 1).drop("_place", "_run"), "manifest-leaves")
-    sizes = placed.groupBy(F.col(group).alias("_group")).agg(F.count("*").alias("width"))
+    ranged = stored(leaves.repartitionByRange(group, key, "leaf").withColumn("_run", F.spark_partition_id()), "manifest-order")
+    sizes = ranged.groupBy(F.col(group).alias("_group")).agg(F.count("*").alias("width"))
     # One row per group, so one task may number them.
     trees = stored(sizes.withColumn("tree", F.row_number().over(Window.orderBy(F.asc_nulls_first("_group"))).cast("long")), "manifest-groups")
     groups, widest = trees.agg(F.count("*"), F.coalesce(F.max("width"), F.lit(0))).first()
-    placed = placed.join(trees, placed[group].eqNullSafe(trees["_group"])).drop("_group")
+    planted = ranged.join(trees, ranged[group].eqNullSafe(trees["_group"])).drop("_group")
+    placed = numbered(planted, ["tree"], "_run", [key, "leaf"], "_place")
+    placed = stored(placed.withColumn("pos", F.col("_place") - 1).drop("_place", "_run"), "manifest-leaves")
     digests = placed.select("tree", "pos", "width", F.col("leaf").alias("digest"))
     inner = _levels(digests, widest, groups)
     tops = reduce(DataFrame.unionByName, [x.select("tree", "width", "digest") for x in [digests, *inner]]).filter("width = 1")
