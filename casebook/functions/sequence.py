@@ -76,19 +76,25 @@ def consecutive_pairs(
     return within.unionByName(across)
 
 
-def numbered(rows: DataFrame, keys: Sequence[str], part: str, order: Sequence[str | F.Column], name: str) -> DataFrame:
-    """``rows`` with ``name`` counting 1, 2, ... within ``keys``, without ever sorting a whole key in one task.
+def running_total(rows: DataFrame, keys: Sequence[str], part: str, order: Sequence[str | F.Column], value: str | F.Column, name: str) -> DataFrame:
+    """``rows`` with ``name``, the sum of ``value`` up to each row of its key, without sorting a whole key in one task.
 
     ``part`` is a column that cuts a key into runs: every row of a run sorts
-    before the rows of later runs (a time slice, a range partition). Rows are
-    numbered inside their run by ``order`` and moved up by the rows of the key's
-    earlier runs, which are added up over one row per run. Rows with a null in
-    ``keys`` or ``part`` are left out. ``rows`` is read twice, so pass a stored
-    table where that is dear, unless both readings can share a shuffle.
+    before the rows of later runs (a time slice, a range partition). Sums run
+    inside each run in the given ``order`` and are moved up by the key's earlier
+    runs, which are added up over one row per run. Rows with a null in ``keys``
+    or ``part`` are left out. ``rows`` is read twice, so pass a stored table where
+    that is dear, unless both readings can share a shuffle.
     """
     runs = [*keys, part]
     rows = rows.where(" AND ".join(f"{c} IS NOT NULL" for c in runs))
-    inside = rows.withColumn(name, F.row_number().over(Window.partitionBy(*runs).orderBy(*order)))
+    so_far = Window.partitionBy(*runs).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     earlier = Window.partitionBy(*keys).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
-    starts = rows.groupBy(*runs).agg(F.count(F.lit(1)).alias("_n")).select(*runs, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start"))
-    return inside.join(starts, runs).withColumn(name, (F.col("_start") + F.col(name)).cast("long")).select(*rows.columns, name)
+    starts = rows.groupBy(*runs).agg(F.sum(value).alias("_sum")).select(*runs, F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_start"))
+    inside = rows.withColumn(name, F.sum(value).over(so_far))
+    return inside.join(starts, runs).withColumn(name, F.col("_start") + F.col(name)).select(*rows.columns, name)
+
+
+def numbered(rows: DataFrame, keys: Sequence[str], part: str, order: Sequence[str | F.Column], name: str) -> DataFrame:
+    """``rows`` with ``name`` counting 1, 2, ... within ``keys``, under the terms of ``running_total``."""
+    return running_total(rows, keys, part, order, F.lit(1), name)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ..functions.calendar import dense_months
 from ..functions.columns import attach_one_row, month_of, wall_clock
+from ..functions.sequence import SLICE, running_total, slice_of
 from ..sources.extracts import Extracts
 
 
@@ -105,6 +106,39 @@ def open_tasks_by_assignee(review_tasks: DataFrame, now: dt.datetime = dt.dateti
     )
 
 
+def peak_open_tasks(review_tasks: DataFrame) -> DataFrame:
+    """The most tasks that each underwriter had open at once in each month, and the first moment they did.
+
+    Every task opens at its creation and no longer counts at the moment of its
+    completion. Changes of the same moment are added up first, then summed along
+    time by day, so no task ever sorts a busy underwriter's whole history. A
+    change of nothing at the start of each month carries the standing work over.
+    """
+    # A null assignee is an underwriter of its own; the prefix keeps it apart from empty text.
+    t = review_tasks.withColumn("_who", F.coalesce(F.concat(F.lit("="), "assignee"), F.lit("")))
+    lasts = t.where(F.col("completed_at").isNull() | (F.col("completed_at") > F.col("created_at")))
+    turns = F.explode(F.array(F.struct(F.col("created_at").alias("at"), F.lit(1).alias("d")), F.struct(F.col("completed_at").alias("at"), F.lit(-1).alias("d")))).alias("_e")
+    changes = lasts.select("_who", turns).select("_who", "_e.at", "_e.d").where(F.col("at").isNotNull())
+    months = t.groupBy("_who").agg(
+        F.min(month_of("created_at")).alias("_first"), F.max(F.greatest(month_of("created_at"), month_of("completed_at"))).alias("_last")
+    )
+    last = F.max("_last").over(Window.partitionBy())
+    calendar = months.withColumn("_last", last).select("_who", F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    starts = calendar.select("_who", F.col("month").cast("timestamp_ntz").alias("at"), F.lit(0).alias("d"))
+    moments = changes.unionByName(starts).groupBy("_who", "at").agg(F.sum("d").alias("d")).withColumn(SLICE, slice_of("at"))
+    level = running_total(moments, ["_who"], SLICE, ["at"], "d", "n")
+    first_peak = F.min_by("at", F.struct(-F.col("n"), "at"))
+    return (
+        level.groupBy(month_of("at").alias("month"), "_who").agg(F.max("n").alias("peak_open"), first_peak.alias("peak_at"))
+        .where("peak_open > 0")
+        .select("month", F.expr("if(_who = '', NULL, substring(_who, 2))").alias("assignee"), "peak_open", "peak_at")
+    )
+
+
+def peak_open_tasks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return peak_open_tasks(Extracts(spark, tables_dir).review_tasks)
+
+
 def task_throughput_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return task_throughput(Extracts(spark, tables_dir).review_tasks)
 
@@ -181,3 +215,16 @@ FROM (SELECT *, date_diff('day', CAST(created_at AS DATE), CAST(completed_at AS
       FROM review_tasks WHERE completed_at IS NOT NULL)
 WHERE d >= 0 GROUP BY 1, 2, 3
 """
+
+# Counts the open tasks anew at every moment at which one was created or a month began.
+PEAK_OPEN_TASKS_SQL = """
+WITH b AS (SELECT date_trunc('month', min(created_at)) AS lo,
+                  date_trunc('month', greatest(max(created_at), max(completed_at))) AS hi FROM review_tasks),
+m AS (SELECT unnest(generate_series(lo, hi, INTERVAL 1 MONTH))::TIMESTAMP AS moment FROM b),
+w AS (SELECT DISTINCT assignee FROM review_tasks),
+p AS (SELECT assignee, moment FROM w, m UNION SELECT assignee, created_at FROM review_tasks),
+n AS (SELECT p.assignee, p.moment, count(*) AS n FROM p JOIN review_tasks t ON t.assignee IS NOT DISTINCT FROM p.assignee
+        AND t.created_at <= p.moment AND (t.completed_at IS NULL OR t.completed_at > p.moment) GROUP BY 1, 2)
+SELECT CAST(date_trunc('month', moment) AS DATE) AS month, assignee, max(n) AS peak_open, arg_min(moment, (-n, moment)) AS peak_at
+FROM n GROUP BY 1, 2
+"""

@@ -66,6 +66,37 @@ def monthly_decision_mix(cases: DataFrame) -> DataFrame:
     return counts.withColumn("share", ratio(F.col("n_cases"), F.sum("n_cases").over(Window.partitionBy("month"))))
 
 
+def turnaround_drivers(cases: DataFrame) -> DataFrame:
+    """Each month's change in mean days to close, split by product into an effect of the mix and one of the speed.
+
+    The mix effect of a product is the change of its share, weighed by how far it
+    lies from the mean of all; the speed effect is the change of its own mean,
+    weighed by its share. Over the products of a month both add up to the whole
+    change. Months without a closed case in the month before have no rows.
+    """
+    closed = closed_ok_cases(cases).groupBy("month", "product_code").agg(F.count(F.lit(1)).alias("n"), F.sum("days").alias("d"))
+    # Every month's figures stand once for itself and once as the month before the next.
+    sides = F.explode(F.array(
+        F.struct(F.col("month"), F.lit(0).cast("long").alias("n0"), F.lit(0).cast("long").alias("d0"), F.col("n").alias("n1"), F.col("d").alias("d1")),
+        F.struct(F.add_months("month", 1).alias("month"), F.col("n").alias("n0"), F.col("d").alias("d0"), F.lit(0).cast("long").alias("n1"), F.lit(0).cast("long").alias("d1")),
+    )).alias("s")
+    figures = ["n0", "d0", "n1", "d1"]
+    both = closed.select("product_code", sides).groupBy("s.month", "product_code").agg(*[F.sum(f"s.{c}").alias(c) for c in figures])
+    month = Window.partitionBy("month")
+    both = both.withColumns({f"all_{c}": F.sum(c).over(month) for c in figures}).where("all_n0 > 0 AND all_n1 > 0")
+    s0, s1 = ratio(F.col("n0"), F.col("all_n0")), ratio(F.col("n1"), F.col("all_n1"))
+    m0, m1 = ratio(F.col("d0"), F.col("n0")), ratio(F.col("d1"), F.col("n1"))
+    m0, m1 = F.coalesce(m0, m1), F.coalesce(m1, m0)
+    mean = (ratio(F.col("all_d0"), F.col("all_n0")) + ratio(F.col("all_d1"), F.col("all_n1"))) / 2
+    return both.select(
+        "month", "product_code", F.round((s1 - s0) * ((m0 + m1) / 2 - mean), 6).alias("mix_effect"), F.round((m1 - m0) * (s0 + s1) / 2, 6).alias("speed_effect")
+    )
+
+
+def turnaround_drivers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return turnaround_drivers(load_cases(spark, tables_dir))
+
+
 def audit_sample(cases: DataFrame, seed: int = 20250101, per_month: int = 20) -> DataFrame:
     """Up to ``per_month`` decided usable cases per closing month, drawn at random.
 
@@ -177,3 +208,19 @@ FROM k LEFT JOIN brokers b ON b.broker_id = k.broker_id
 WHERE k.broker_id IS NOT NULL
 GROUP BY k.month, b.tier
 """
+
+TURNAROUND_DRIVERS_SQL = f"""
+WITH cases AS ({CASES_SQL}),
+k AS (SELECT CAST(date_trunc('month', closed_on) AS DATE) AS month, product_code, closed_on - opened_on AS days
+      FROM cases WHERE quality = 'ok' AND closed_on IS NOT NULL),
+t AS (SELECT month, count(*) AS n, avg(days) AS m FROM k GROUP BY 1),
+p AS (SELECT k.month, product_code, count(*) / any_value(t.n) AS s, avg(days) AS m FROM k JOIN t USING (month) GROUP BY 1, 2),
+w AS (SELECT a.month, a.m AS m1, b.m AS m0, b.month AS before FROM t a JOIN t b ON b.month = a.month - INTERVAL 1 MONTH),
+x AS (SELECT w.month, c.product_code, (w.m0 + w.m1) / 2 AS mean, coalesce(b.s, 0) AS s0, coalesce(a.s, 0) AS s1,
+             coalesce(b.m, a.m) AS m0, coalesce(a.m, b.m) AS m1
+      FROM w, (SELECT DISTINCT product_code FROM k) c
+      LEFT JOIN p a ON a.month = w.month AND a.product_code = c.product_code
+      LEFT JOIN p b ON b.month = w.before AND b.product_code = c.product_code
+      WHERE a.s IS NOT NULL OR b.s IS NOT NULL)
+SELECT month, product_code, round((s1 - s0) * ((m0 + m1) / 2 - mean), 6) AS mix_effect, round((m1 - m0) * (s0 + s1) / 2, 6) AS speed_effect FROM x
+"""

@@ -34,6 +34,9 @@ SCHEMAS: dict[str, T.StructType] = {
         ("party_id", _L), ("party_type", _S), ("display_name", _S), ("segment", _S),
         ("region_code", _S), ("birth_date", _D), ("created_at", _TS),
     ),
+    "partner_applicants": _schema(
+        ("party_id", _L), ("party_type", _S), ("display_name", _S), ("birth_date", _D), ("created_at", _TS),
+    ),
     "case_events": _schema(
         ("event_id", _L), ("app_id", _L), ("ts", _TS), ("stage", _S), ("actor", _S),
         ("source", _S), ("ingested_at", _TS), ("payload", _S),

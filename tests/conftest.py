@@ -7,7 +7,7 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-TABLES = ("applications", "review_tasks", "applicants", "case_events", "brokers", "products", "territories")
+TABLES = ("applications", "review_tasks", "applicants", "partner_applicants", "case_events", "brokers", "products", "territories")
 
 
 def data_dir(scale: str) -> str:

@@ -44,5 +44,5 @@ def test_timeline_orders_days_and_shuffles_activities_once(spark, small_dir):
     df.collect()
     text = plan_text(df, "simple").split("== Initial Plan ==")[0]
     assert "ReusedExchange" in text and text.count("FileScan parquet") == 4
-    order = [ln for ln in text.splitlines() if "Window [row_number()" in ln]
+    order = [ln for ln in text.splitlines() if "Window [sum(1)" in ln]
     assert order and all("_slice" in ln.split("], [")[1] for ln in order)

@@ -3,7 +3,8 @@
 import pytest
 
 from casebook.operators import (
-    backlog, cases, competition, forecast, periods, recorded, repair, stages, tasks, timeline, turnaround, validation, volume,
+    backlog, cases, competition, conformance, forecast, key_figures, parties, periods, recorded, repair, stages, tasks, timeline,
+    turnaround, validation, volume,
 )
 from casebook.plans import monthly_run, reports
 
@@ -53,6 +54,11 @@ CASES = [
     (recorded.open_amount_bridge_job, recorded.OPEN_AMOUNT_BRIDGE_SQL),
     (timeline.case_timeline_job, timeline.CASE_TIMELINE_SQL),
     (repair.closing_date_repair_job, repair.CLOSING_DATE_REPAIR_SQL),
+    (parties.applicant_matches_job, parties.APPLICANT_MATCHES_SQL),
+    (conformance.path_conformance_job, conformance.PATH_CONFORMANCE_SQL),
+    (tasks.peak_open_tasks_job, tasks.PEAK_OPEN_TASKS_SQL),
+    (turnaround.turnaround_drivers_job, turnaround.TURNAROUND_DRIVERS_SQL),
+    (key_figures.monthly_key_figures_job, key_figures.MONTHLY_KEY_FIGURES_SQL),
     (reports.backlog_report_job, backlog.MONTH_END_BACKLOG_SQL),
     (reports.stage_report_job, stages.STAGE_TRANSITIONS_SQL),
     (reports.write_monthly_report_job, volume.MONTHLY_VOLUME_SQL),
