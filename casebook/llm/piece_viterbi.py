@@ -1,9 +1,14 @@
 """SentencePiece encoding and decoding with the pieces of a given model.
 
 An Aho-Corasick automaton over the pieces reads a text once. At each position it
-reports every piece that ends there, and each relaxes the best score of the
-text up to that position; the best path is then read backwards. Characters
-without a piece become byte pieces, so decoding returns the exact text.
+reports every piece that ends there, and each relaxes the best path of the text
+up to that position; the best path is then read backwards. Characters without a
+piece become byte pieces, so decoding returns the exact text.
+
+Where scores are log-probabilities, the best path has the highest sum. The scores
+of a byte-pair model are the order of its merges, which do not add up. There the
+best path up to a position ends in the one piece that merging would leave after
+the piece before it, so the ids are those that the model was trained on.
 """
 
 from __future__ import annotations
@@ -19,6 +24,7 @@ import ahocorasick
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,12 +32,27 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 #: Encoded words kept for reuse by each task.
 KEPT_WORDS = 400_000
-#: Texts that a task encodes before it hands on their ids.
-TEXTS = 500
+#: Pairs of pieces of which each task keeps whether they stay apart.
+KEPT_PAIRS = 500_000
+#: Bytes of text that a task encodes before it hands on their ids; a longer text goes alone.
+TEXT_BYTES = 2_000_000
+
+
+def last_cut(piece: str, scores: dict[str, float]) -> int:
+    """Where the two parts met whose merge made ``piece`` out of its characters; 0 for a character or a piece never made."""
+    parts, cut = list(piece), 0
+    while len(parts) > 1:
+        made = [scores.get(a + b, -np.inf) for a, b in zip(parts, parts[1:])]
+        at = made.index(max(made))
+        if made[at] == -np.inf:
+            return 0
+        cut = len(parts[at])
+        parts[at : at + 2] = [parts[at] + parts[at + 1]]
+    return cut
 
 
 def read_pieces(model_file: str) -> dict:
-    """Pieces with score and id, the ids of the byte pieces, and the bytes that each id stands for."""
+    """Pieces with score and id, the ids of the byte pieces, the bytes that each id stands for, and for a byte-pair model the cuts of its pieces."""
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
     pieces, byte_ids, meaning = [], [0] * 256, []
     for i in range(model.vocab_size()):
@@ -44,7 +65,13 @@ def read_pieces(model_file: str) -> dict:
         else:
             pieces.append((piece, model.get_score(i), i))
             meaning.append(piece.replace(SPACE, " ").encode())
-    return {"pieces": pieces, "byte_ids": byte_ids, "meaning": meaning}
+    scores = {piece: score for piece, score, _ in pieces}
+    cuts = None
+    # Merges are numbered 0, -1, -2, ... in their order.
+    if len(pieces) > 1 and all(score == int(score) for score in scores.values()):
+        cuts = {piece: cut for piece in scores if (cut := last_cut(piece, scores)) or len(piece) == 1}
+        pieces = [x for x in pieces if x[0] in cuts]
+    return {"pieces": pieces, "byte_ids": byte_ids, "meaning": meaning, "cuts": cuts}
 
 
 class Encoder(dict):
@@ -55,7 +82,11 @@ class Encoder(dict):
     the whole text is one word.
     """
 
-    def __init__(self, pieces: list[tuple[str, float, int]], byte_ids: list[int]) -> None:
+    def __init__(self, pieces: list[tuple[str, float, int]], byte_ids: list[int], cuts: dict[str, int] | None = None) -> None:
+        self.scores = {piece: score for piece, score, _ in pieces}
+        self.names = {i: piece for piece, _, i in pieces}
+        self.cuts = cuts
+        self.apart: dict[tuple[int, int], bool] = {}
         self.automaton = ahocorasick.Automaton()
         for piece, score, i in pieces:
             self.automaton.add_word(piece, (len(piece), score, i))
@@ -67,17 +98,60 @@ class Encoder(dict):
         apart = all(SPACE not in piece.lstrip(SPACE) for piece, _, _ in pieces)
         self.words = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+" if apart else r"(?s:.+)")
 
-    def __missing__(self, word: str) -> bytes:
-        found = self.automaton.iter(word) if len(self.automaton) else ()
-        if not self.singles.issuperset(word):
-            without = ((at, self.alone) for at, char in enumerate(word) if char not in self.singles)
-            found = merge(found, without, key=itemgetter(0))
+    def stay_apart(self, left: int, right: int) -> bool:
+        """Whether merging leaves the border between two pieces standing.
+
+        Their merges are undone from the last one back. The border goes if the
+        parts that touch it at some time would merge before the merge undone last.
+        """
+        a, b, undone = self.names[left], self.names[right], -np.inf
+        while self.scores.get(a + b, -np.inf) <= undone:
+            if not self.cuts[a] and not self.cuts[b]:
+                return True
+            if self.cuts[a] and (not self.cuts[b] or self.scores[a] < self.scores[b]):
+                undone, a = self.scores[a], a[self.cuts[a] :]
+            else:
+                # Of equal merges the one further left comes first, here that at the border.
+                undone, b = self.scores[b] - 0.5, b[: self.cuts[b]]
+        return False
+
+    def merged_path(self, word: str, found: Iterator[tuple[int, tuple[int, float, int]]]) -> list[tuple[int, float, int]]:
+        """The piece that merging leaves last in each beginning of ``word``."""
+        last, apart = [self.alone] * (len(word) + 1), self.apart
+        done = 0
+        for end, piece in found:
+            if end < done:
+                continue
+            start = end + 1 - piece[0]
+            pair = last[start][2], piece[2]
+            # Nothing merges with the start of the word or with a character that has no piece.
+            if start and pair[0] >= 0 <= pair[1]:
+                fits = apart.get(pair)
+                if fits is None:
+                    if len(apart) >= KEPT_PAIRS:
+                        apart.clear()
+                    fits = apart[pair] = self.stay_apart(*pair)
+                if not fits:
+                    continue
+            last[end + 1], done = piece, end + 1
+        return last
+
+    def scored_path(self, word: str, found: Iterator[tuple[int, tuple[int, float, int]]]) -> list[tuple[int, float, int]]:
+        """The last piece of the cut with the highest sum of scores, for each beginning of ``word``."""
         best, last = [0.0] + [float("-inf")] * len(word), [self.alone] * (len(word) + 1)
         for end, piece in found:
             end += 1
             total = best[end - piece[0]] + piece[1]
             if total > best[end]:
                 best[end], last[end] = total, piece
+        return last
+
+    def __missing__(self, word: str) -> bytes:
+        found = self.automaton.iter(word) if len(self.automaton) else ()
+        if not self.singles.issuperset(word):
+            without = ((at, self.alone) for at, char in enumerate(word) if char not in self.singles)
+            found = merge(found, without, key=itemgetter(0))
+        last = self.scored_path(word, found) if self.cuts is None else self.merged_path(word, found)
         ids: list[int] = []
         at = len(word)
         while at:
@@ -118,9 +192,11 @@ def encoded(docs: DataFrame, model: dict) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, meaning = Encoder(shared.value["pieces"], shared.value["byte_ids"]), shared.value["meaning"]
+        encoder, meaning = Encoder(shared.value["pieces"], shared.value["byte_ids"], shared.value["cuts"]), shared.value["meaning"]
         for batch in batches:
-            for part in (batch.slice(i, TEXTS) for i in range(0, len(batch), TEXTS)):
+            sizes = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False))
+            starts = np.flatnonzero(np.diff(sizes // TEXT_BYTES, prepend=-1)) if len(batch) else []
+            for part in (batch.slice(a, b - a) for a, b in zip(starts, [*starts[1:], len(batch)])):
                 texts = part["text"].to_pylist()
                 ids = [None if t is None else encoder.encode(t) for t in texts]
                 exact = [t is None or decode(x, meaning) == t for t, x in zip(texts, ids)]

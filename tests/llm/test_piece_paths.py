@@ -2,7 +2,11 @@
 
 from itertools import product
 
-from casebook.llm.piece_viterbi import Encoder
+import sentencepiece
+
+from casebook.llm.piece_viterbi import Encoder, last_cut, read_pieces
+
+from .test_documents import MODEL
 
 PIECES = [("a", -3.0, 0), ("b", -4.0, 1), ("ab", -5.5, 2), ("ba", -9.0, 3), ("aba", -7.25, 4), ("cb", -2.0, 5), ("▁", -1.0, 6), ("▁a", -3.5, 7)]
 SCORES = {piece: score for piece, score, _ in PIECES}
@@ -28,3 +32,39 @@ def test_path_has_the_best_score_of_all_cuts():
             shown = "".join(NAMES.get(i) or chr(i - 100) for i in ids)
             assert shown == "▁" + text.replace(" ", "▁")
             assert sum(SCORES[NAMES[i]] if i in NAMES else MISSING for i in ids) == best_score(shown)
+
+
+def merged(text: str) -> list[str]:
+    """Merges the best pair, the leftmost among equals, until none is left."""
+    parts = list(text)
+    while pairs := [(-RANKS[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in RANKS]:
+        at = min(pairs)[1]
+        parts[at : at + 2] = [parts[at] + parts[at + 1]]
+    return parts
+
+
+# "cca" can never be made, as neither "cc" nor "ca" is a piece.
+RANKS = {"ba": 0.0, "aa": -1.0, "ab": -2.0, "aab": -3.0, "abab": -4.0, "baba": -5.0, "aaaa": -6.0, "cca": -7.0, "▁": -8.0, "▁a": -9.0, "a": -10.0, "b": -11.0, "c": -12.0}
+
+
+def test_path_of_merges_equals_merging():
+    cuts = {p: cut for p in RANKS if (cut := last_cut(p, RANKS)) or len(p) == 1}
+    assert "cca" not in cuts
+    pieces = [(p, s, i) for i, (p, s) in enumerate(RANKS.items())]
+    encoder = Encoder([x for x in pieces if x[0] in cuts], list(range(100, 356)), cuts)
+    names = {i: p for p, _, i in pieces}
+    for n in range(1, 8):
+        for chars in product("abcd", repeat=n):
+            text = "".join(chars)
+            assert [names.get(i) or chr(i - 100) for i in encoder.encode(text).tolist()] == merged("▁" + text)
+
+
+def test_ids_equal_those_of_the_library(spark, small_dir):
+    """For every document, and for odd texts that the model leaves as they are."""
+    library = sentencepiece.SentencePieceProcessor(model_file=MODEL)
+    texts = [r.text for r in spark.read.parquet(f"{small_dir}/../sf0.01/documents.parquet").collect() if r.text]
+    model = read_pieces(MODEL)
+    encoder = Encoder(model["pieces"], model["byte_ids"], model["cuts"])
+    odd = ["a  b   c    d     e", "    ", "\n\n\t x\r\n", "𐍈é𐍈 ÄÖ", "x" * 5000, "!!!! ----- ====", "日本語 텍스트 नमस्ते", "\x00\x01"]
+    for text in texts + odd:
+        assert encoder.encode(text).tolist() == library.encode(text)
