@@ -31,9 +31,9 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 #: Encoded words kept for reuse by each task.
-KEPT_WORDS = 400_000
+KEPT_WORDS = 100_000
 #: Pairs of pieces of which each task keeps whether they stay apart.
-KEPT_PAIRS = 500_000
+KEPT_PAIRS = 200_000
 #: Bytes of text that a task encodes before it hands on their ids; a longer text goes alone.
 TEXT_BYTES = 2_000_000
 
