@@ -10,21 +10,26 @@ mean probability over its words.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-WORD = re.compile(r"[^\W\d_]+")
+from casebook.llm.tables import tidy
+
+#: Letters with the marks that combine with them. Number signs such as a circled 1 are no letters.
+WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 UNKNOWN = "und"
 ORDERS = (1, 2, 3, 4)
 TABLE_BITS = 16
 #: New words whose evidence is summed at once, which bounds the memory for their n-grams.
 FRESH = 20_000
+#: Words labelled at once, and words whose evidence a task keeps from one batch to the next.
+MOST_WORDS = 200_000
 
 
 @dataclass
@@ -222,7 +227,7 @@ def identify(model: Chain, texts: list[str | None], scores: dict[str, int], tabl
     order = np.argsort(-lengths, kind="stable")
     means = np.zeros((len(texts), len(model.languages)), np.float32)
     certain = np.zeros(len(texts))
-    filled = np.cumsum(lengths[order]) // 500_000
+    filled = np.cumsum(lengths[order]) // MOST_WORDS
     for part in np.unique(filled):
         own = order[filled == part]
         if words := [ids[i] for i in own if lengths[i]]:
@@ -247,12 +252,12 @@ def language_of(spark: SparkSession, model: Chain | None, text_col: str = "text"
     def label(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         model, scores, table = Chain(**shared.value), {}, []
         for texts in batches:
-            if len(scores) > 500_000:
+            if len(scores) > MOST_WORDS:
                 scores, table = {}, []
             names, score, certain = identify(model, list(texts), scores, table)
             yield pd.DataFrame({"lang_pred": names, "score": score, "certainty": certain})
 
-    return F.pandas_udf(label, "lang_pred string, score double, certainty double")(text_col)
+    return F.pandas_udf(tidy(label), "lang_pred string, score double, certainty double")(text_col)
 
 
 def with_language(docs: DataFrame, model: Chain | None, text_col: str = "text") -> DataFrame:
@@ -264,7 +269,7 @@ def with_language(docs: DataFrame, model: Chain | None, text_col: str = "text")
 def fit(docs: DataFrame, seed: int = 0) -> Chain | None:
     """A field trained on a bounded sample of the rows (text, lang); None without any labelled text."""
     passages = training_passages(docs)
-    languages = sorted(lang for lang in passages["lang"].unique() if passages["text"][passages["lang"] == lang].str.contains(WORD).any())
+    languages = sorted(lang for lang in passages["lang"].unique() if passages["text"][passages["lang"] == lang].map(lambda text: bool(WORD.search(text))).any())
     return train(passages, languages, seed) if languages else None
 
 

@@ -29,6 +29,8 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casebook.llm.tables import tidy
+
 SPACE = "▁"
 #: Encoded words kept for reuse by each task.
 KEPT_WORDS = 100_000
@@ -203,7 +205,7 @@ def encoded(docs: DataFrame, model: dict) -> DataFrame:
                 columns = [part["doc_id"], pa.array(ids, pa.list_(pa.int32())), pa.array(exact)]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece_ids", "exact"])
 
-    return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, piece_ids array<int>, exact boolean")
+    return docs.select("doc_id", "text").mapInArrow(tidy(encode), "doc_id long, piece_ids array<int>, exact boolean")
 
 
 def decoded(rows: DataFrame, model: dict) -> DataFrame:
