@@ -63,11 +63,11 @@ def event_ingest(spark: SparkSession, source: str, out: str, checkpoint: str, ma
             f"{out}/quarantine/_batch={batch_id}"
         )
 
-    _run_batches(tagged, checkpoint, handle)
+    run_batches(tagged, checkpoint, handle)
     return read_or_empty(spark, f"{out}/events/_batch=*", SCHEMAS["case_events"])
 
 
-def _run_batches(stream: DataFrame, checkpoint: str, handle) -> None:
+def run_batches(stream: DataFrame, checkpoint: str, handle) -> None:
     q = (
         stream.writeStream.foreachBatch(each_batch_persisted(handle))
         .option("checkpointLocation", checkpoint)
@@ -77,8 +77,6 @@ def _run_batches(stream: DataFrame, checkpoint: str, handle) -> None:
     q.awaitTermination()
 
 
-
-
 def streaming_stage_counts(spark: SparkSession, source: str, store: str, checkpoint: str,
                            max_files_per_batch: int = 1) -> DataFrame:
     """Monthly stage entries and distinct applications, kept current from the stream.
@@ -111,7 +109,7 @@ def streaming_stage_counts(spark: SparkSession, source: str, store: str, checkpo
             .parquet(f"{store}/stage_counts")
         )
 
-    _run_batches(unique_clean(read_event_stream(spark, source, max_files_per_batch)), checkpoint, handle)
+    run_batches(unique_clean(read_event_stream(spark, source, max_files_per_batch)), checkpoint, handle)
     out = read_or_empty(spark, f"{store}/stage_counts", STAGE_COUNT_SCHEMA)
     return out.select(F.col("month").cast("date"), "stage", "n_events", "n_cases")
 
@@ -158,7 +156,7 @@ def streaming_stage_transitions(spark: SparkSession, source: str, store: str, ch
             .parquet(f"{store}/pair_sums")
         )
 
-    _run_batches(unique_clean(read_event_stream(spark, source, max_files_per_batch)), checkpoint, handle)
+    run_batches(unique_clean(read_event_stream(spark, source, max_files_per_batch)), checkpoint, handle)
     sums = read_or_empty(spark, f"{store}/pair_sums", PAIR_SUM_SCHEMA)
     return (
         sums.groupBy("month", "from_stage", "to_stage")

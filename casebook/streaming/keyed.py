@@ -32,7 +32,7 @@ def bucket_of(key: str, n_buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(F.col(key)), F.lit(n_buckets)).cast("int")
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """Rows stored at ``path`` with ``schema``; an empty frame before the first write."""
     try:
         return spark.read.schema(schema).parquet(path)

@@ -8,10 +8,12 @@ from decimal import Decimal
 
 from casebook.plans.reports import restate_months, write_monthly_report
 from casebook.sources.store import read_monthly, write_monthly
+from casebook.streaming.alerts import STALLED_CASE_ALERTS_SQL, stalled_case_alerts
 from casebook.streaming.keyed import read_keyed
 from casebook.streaming.events import event_ingest, streaming_stage_counts, streaming_stage_transitions
 from casebook.streaming.upsert import application_upsert, upsert_headers
 from casebook.operators import stages
+from tests.compare import assert_same
 
 D = dt.date
 T = dt.datetime
@@ -291,3 +293,48 @@ def test_codes_lose_any_white_space(spark):
     from casebook.functions.columns import norm_code
 
     assert spark.createDataFrame([("\t accepted\t\n",)], "s string").select(norm_code("s")).first()[0] == "ACCEPTED"
+
+
+def test_a_late_event_splits_and_withdraws_alerts(spark):
+    # Made-up stage log. Application 7 rests from January on while 8 moves; two late events then fill its gap.
+    batches = [
+        [_ev(1, 7, T(2024, 1, 1), "SUBMITTED"), _ev(2, 8, T(2024, 1, 31), "TRIAGE"), _ev(3, 9, T(2024, 1, 1), "ISSUED")],
+        [_ev(4, 8, T(2024, 1, 31, 0, 0, 1), "DECISION"), _ev(1, 7, T(2024, 1, 1), "SUBMITTED")],
+        [_ev(5, 7, T(2024, 4, 1), "DECISION")],
+        [_ev(6, 7, T(2024, 1, 20), " triage"), _ev(7, None, T(2025, 1, 1), "TRIAGE")],
+    ]
+    landing, store, ckpt = new_dir("landing"), new_dir("store"), new_dir("ckpt")
+    seen = []
+    for b in batches:
+        spark.createDataFrame(b, EV).coalesce(1).write.mode("append").parquet(landing)
+        seen.append(rows(stalled_case_alerts(spark, landing, store, ckpt).select("app_id", "stage", "stalled_since", "resumed_at").fillna("")))
+    submitted, decided = (7, "SUBMITTED", T(2024, 1, 1)), (8, "DECISION", T(2024, 1, 31, 0, 0, 1), None)
+    # Exactly 30 days are no stall yet.
+    assert seen == [[], [(*submitted, None)], [(*submitted, T(2024, 4, 1)), decided], [(7, "TRIAGE", T(2024, 1, 20), T(2024, 4, 1)), decided]]
+    changes = spark.read.parquet(f"{store}/changes").where("app_id = 7").orderBy("batch", "stalled_since")
+    assert [(r.batch, r.change) for r in changes.collect()] == [(1, "raised"), (2, "corrected"), (3, "withdrawn"), (3, "raised")]
+
+
+def test_alerts_survive_a_stop_and_merged_batches(spark, odd_dir, odd_duck, monkeypatch):
+    import pytest
+    from pyspark.sql import DataFrameWriter
+
+    from casebook.streaming import alerts
+
+    monkeypatch.setattr(alerts, "MERGE_EVERY", 2)
+    landing, store, ckpt = new_dir("landing"), new_dir("store"), new_dir("ckpt")
+    events = spark.read.parquet(f"{odd_dir}/case_events.parquet")
+    for part in events.randomSplit([1.0] * 5, seed=3):
+        part.coalesce(1).write.mode("append").parquet(landing)
+    write = DataFrameWriter.parquet
+
+    def stop(self, to, *args, **kwargs):
+        if to.endswith("changes/batch=3"):
+            raise RuntimeError("stopped before the changes were written")
+        write(self, to, *args, **kwargs)
+
+    with monkeypatch.context() as cut:
+        cut.setattr(DataFrameWriter, "parquet", stop)
+        with pytest.raises(Exception, match="stopped before"):
+            stalled_case_alerts(spark, landing, store, ckpt)
+    assert_same(stalled_case_alerts(spark, landing, store, ckpt), odd_duck.execute(STALLED_CASE_ALERTS_SQL).df())
