@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from casebook.llm.language_id import identified_languages
-from casebook.llm.pii_surrogates import without_personal_data
+from casebook.llm.pii_surrogates import session_key, without_personal_data
 from casebook.llm.piece_viterbi import encoded_documents
 from casebook.llm.simhash_dedup import drop_near_copies
 from casebook.llm.source_mix import mix_documents
@@ -31,7 +31,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Puts surrogates in the place of personal data."""
-    return without_personal_data(docs, key="change this key").select(docs.columns)
+    return without_personal_data(docs, session_key(spark)).select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
