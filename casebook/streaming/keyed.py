@@ -1,21 +1,26 @@
-"""Keyed tables updated in place by bucket, for merges that Parquet lacks.
-
-A keyed table is cut into buckets by a hash of the key. A merge touches only the
-buckets of the incoming keys: it reads their stored rows, combines them with the
-new rows and writes them to a new folder. A small snapshot, written last, names
-the folder of each bucket. Stored rows are never overwritten, so a merge that
-stops part-way changes nothing and can be repeated.
+"""Keyed tables merged in place, for updates that Parquet lacks.
+
+A keyed table holds one row per key. A merge reads the stored rows of the incoming
+keys only, combines them with the incoming rows and writes the result beside what is
+stored; readers take the newest row of each key. So a merge writes as much as it
+brings, however large the table is. Within a folder the rows are cut into buckets by
+a hash of the key, and a merge reads no other buckets than its own.
+
+Folders that cover equally many merges are joined once there are ``FAN_IN`` of them,
+so a reader meets few folders and a row is written again only as often as the
+logarithm of the number of merges. A small snapshot, written last, names the folders
+that count. Stored rows are never overwritten, so a merge that stops part-way changes
+nothing and can be repeated.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,9 +28,9 @@ from ..sources.store import nothing_stored
 
 BUCKET = "_bucket"
 DEFAULT_BUCKETS = 32
-SNAPSHOT = T.StructType([
-    T.StructField("n", T.LongType()), T.StructField("folders", T.MapType(T.IntegerType(), T.StringType())),
-])
+#: Folders of one size that are joined to a larger one.
+FAN_IN = 8
+SNAPSHOT = "n long, key string, n_buckets int, parts array<struct<name: string, level: int>>"
 
 
 def bucket_of(key: str, n_buckets: int) -> F.Column:
@@ -42,32 +47,58 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) ->
         return spark.createDataFrame([], schema)
 
 
-def _current(spark: SparkSession, path: str) -> tuple[int, dict[int, str]]:
-    """The number of the newest snapshot and the folder that holds each bucket in it."""
-    last = read_or_empty(spark, f"{path}/snapshots", SNAPSHOT).orderBy(F.desc("n")).first()
-    return (last["n"], last["folders"]) if last else (0, {})
+def _snapshot(spark: SparkSession, path: str) -> Row | None:
+    return read_or_empty(spark, f"{path}/snapshots", SNAPSHOT).orderBy(F.desc("n")).first()
+
+
+def _newest(spark: SparkSession, path: str, schema: T.StructType, key: str, parts: list[str], buckets: list[int] | None = None) -> DataFrame:
+    """The newest row of each key in the folders ``parts``, whose names ascend with their age."""
+    full = T.StructType([*schema.fields, T.StructField("_part", T.StringType()), T.StructField(BUCKET, T.IntegerType())])
+    rows = spark.read.schema(full).option("basePath", f"{path}/rows").parquet(*[f"{path}/rows/_part={p}" for p in parts])
+    if buckets is not None:
+        rows = rows.where(F.col(BUCKET).isin(buckets))
+    if len(parts) > 1:
+        rows = rows.groupBy(key).agg(F.max_by(F.struct(*schema.names), "_part").alias("_row")).select("_row.*")
+    return rows.select(*schema.names)
+
 
+def read_keyed(spark: SparkSession, path: str, schema: T.StructType, keys: DataFrame | None = None) -> DataFrame:
+    """Stored rows, one per key; an empty frame when nothing is stored yet.
 
-def read_keyed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Stored rows with their ``_bucket``; an empty frame when nothing is stored yet."""
-    full = T.StructType(list(schema.fields) + [T.StructField(BUCKET, T.IntegerType())])
-    folders: dict[str, list[int]] = {}
-    for bucket, folder in _current(spark, path)[1].items():
-        folders.setdefault(folder, []).append(bucket)
-    parts = [spark.read.schema(full).parquet(f"{path}/{f}").where(F.col(BUCKET).isin(own)) for f, own in folders.items()]
-    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], full)
+    With ``keys`` (a frame with the key column, which is read twice), only their rows,
+    from only their buckets.
+    """
+    last = _snapshot(spark, path)
+    if last is None:
+        return spark.createDataFrame([], schema)
+    parts = [p.name for p in last.parts]
+    if keys is None:
+        return _newest(spark, path, schema, last.key, parts)
+    buckets = [r[0] for r in keys.select(bucket_of(last.key, last.n_buckets)).distinct().collect()]
+    return _newest(spark, path, schema, last.key, parts, buckets).join(keys.select(last.key), last.key, "left_semi")
 
 
-def put_buckets(spark: SparkSession, path: str, rows: DataFrame, buckets: list[int]) -> None:
-    """Replace ``buckets`` by ``rows`` (with ``_bucket``): write a new folder, then a snapshot that points to it.
+def put_rows(spark: SparkSession, path: str, rows: DataFrame, key: str, n_buckets: int = DEFAULT_BUCKETS) -> None:
+    """Store ``rows``, one per key, in the place of the stored rows of the same keys.
 
-    Until the snapshot is written, readers and reruns see the rows from before.
+    Until the snapshot is written, readers and reruns see the rows from before. The
+    first merge sets the number of buckets of the table.
     """
-    n, folders = _current(spark, path)
-    folder = f"rows-{uuid.uuid4().hex}"
-    rows.repartition(BUCKET).write.partitionBy(BUCKET).parquet(f"{path}/{folder}")
-    snapshot = [(n + 1, {**folders, **dict.fromkeys(buckets, folder)})]
-    spark.createDataFrame(snapshot, SNAPSHOT).coalesce(1).write.mode("append").parquet(f"{path}/snapshots")
+    last = _snapshot(spark, path)
+    n, parts = (last.n + 1, [tuple(p) for p in last.parts]) if last else (1, [])
+    n_buckets = last.n_buckets if last else n_buckets
+
+    def write(what: DataFrame, level: int) -> tuple[str, int]:
+        name = f"{n:012d}-{level}-{uuid.uuid4().hex}"
+        cut = what.withColumn(BUCKET, bucket_of(key, n_buckets)).hint("rebalance", BUCKET)
+        cut.write.partitionBy(BUCKET).parquet(f"{path}/rows/_part={name}")
+        return name, level
+
+    parts.append(write(rows, 0))
+    while len(parts) >= FAN_IN and len({level for _, level in parts[-FAN_IN:]}) == 1:
+        joined = _newest(spark, path, rows.schema, key, [name for name, _ in parts[-FAN_IN:]])
+        parts[-FAN_IN:] = [write(joined, parts[-1][1] + 1)]
+    spark.createDataFrame([(n, key, n_buckets, parts)], SNAPSHOT).coalesce(1).write.mode("append").parquet(f"{path}/snapshots")
 
 
 def merge_keyed(
@@ -77,30 +108,19 @@ def merge_keyed(
     key: str,
     combine: Callable[[DataFrame, DataFrame], DataFrame],
     n_buckets: int = DEFAULT_BUCKETS,
-) -> list[int]:
+) -> None:
     """Merge ``incoming`` rows into the keyed table at ``path``.
 
-    ``combine(stored, incoming)`` returns the new rows of the touched buckets;
-    it sees the stored rows of those buckets only. Returns the touched buckets
-    (at most ``n_buckets`` numbers).
+    ``combine(stored, incoming)`` returns one row for each incoming key; it sees
+    the stored rows of those keys only. Rows without a key are left out.
     """
-    # Persisted: the touched buckets and the merge both read the incoming rows.
-    inc = incoming.withColumn(BUCKET, bucket_of(key, n_buckets)).persist(StorageLevel.MEMORY_AND_DISK)
+    # Persisted: the test for rows, the buckets and the merge all read the incoming rows.
+    incoming = incoming.where(F.col(key).isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return _merge(spark, path, inc, key, combine, n_buckets)
+        if not incoming.isEmpty():
+            put_rows(spark, path, combine(read_keyed(spark, path, incoming.schema, incoming), incoming), key, n_buckets)
     finally:
-        inc.unpersist()
-
-
-def _merge(spark, path, inc, key, combine, n_buckets) -> list[int]:
-    touched = sorted(r[0] for r in inc.select(BUCKET).distinct().collect())
-    if not touched:
-        return touched
-    schema = T.StructType([f for f in inc.schema.fields if f.name != BUCKET])
-    stored = read_keyed(spark, path, schema).where(F.col(BUCKET).isin(touched))
-    merged = combine(stored.drop(BUCKET), inc.drop(BUCKET)).withColumn(BUCKET, bucket_of(key, n_buckets))
-    put_buckets(spark, path, merged, touched)
-    return touched
+        incoming.unpersist()
 
 
 def each_batch_persisted(handle: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:

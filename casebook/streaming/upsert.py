@@ -3,13 +3,14 @@
 Header versions and task rows arrive in batches of any size. Both merges are
 order-free: a header is replaced only by a greater rev, and an application's
 last completion only by a later one, so batch boundaries and replays never
-change the stored result. After each batch the cases of the touched buckets
-are rebuilt from the stored headers and completions with the same rules as the
-full cases build.
+change the stored result. After each batch the cases of its applications, and
+no others, are rebuilt from the stored headers and completions with the same
+rules as the full cases build.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,7 +18,7 @@ from pyspark.sql import types as T
 from ..operators.cases import CASE_COLUMNS, cases_from_headers, current_headers, party_attributes
 from ..runtime import shared_root
 from ..sources.extracts import SCHEMAS
-from .keyed import BUCKET, DEFAULT_BUCKETS, bucket_of, each_batch_persisted, merge_keyed, put_buckets, read_keyed
+from .keyed import DEFAULT_BUCKETS, each_batch_persisted, merge_keyed, put_rows, read_keyed
 
 APP_COLUMNS = [f.name for f in SCHEMAS["applications"].fields]
 CASE_SCHEMA = T.StructType([
@@ -44,23 +45,23 @@ def newer_headers(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
-def upsert_headers(spark: SparkSession, path: str, batch: DataFrame, n_buckets: int = DEFAULT_BUCKETS) -> list[int]:
+def upsert_headers(spark: SparkSession, path: str, batch: DataFrame, n_buckets: int = DEFAULT_BUCKETS) -> None:
     """Merge one batch of application rows into the header table at ``path``."""
-    return merge_keyed(spark, path, current_headers(batch).select(*APP_COLUMNS), "app_id", newer_headers, n_buckets)
+    merge_keyed(spark, path, current_headers(batch).select(*APP_COLUMNS), "app_id", newer_headers, n_buckets)
 
 
 def later_completions(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     return stored.unionByName(incoming).groupBy("app_id").agg(F.max("last_completed_at").alias("last_completed_at"))
 
 
-def upsert_completions(spark: SparkSession, path: str, tasks: DataFrame, n_buckets: int = DEFAULT_BUCKETS) -> list[int]:
+def upsert_completions(spark: SparkSession, path: str, tasks: DataFrame, n_buckets: int = DEFAULT_BUCKETS) -> None:
     """Merge one batch of review task rows into the last-completion table."""
     inc = (
         tasks.where(F.col("app_id").isNotNull())
         .groupBy("app_id")
         .agg(F.max("completed_at").alias("last_completed_at"))
     )
-    return merge_keyed(spark, path, inc, "app_id", later_completions, n_buckets)
+    merge_keyed(spark, path, inc, "app_id", later_completions, n_buckets)
 
 
 class CaseStore:
@@ -92,19 +93,22 @@ class CaseStore:
         return f"{self.root}/cases"
 
     def merge_applications(self, batch: DataFrame) -> None:
-        self._refresh(upsert_headers(self.spark, self.headers_path, batch, self.n_buckets))
+        upsert_headers(self.spark, self.headers_path, batch, self.n_buckets)
+        self._refresh(batch)
 
     def merge_tasks(self, batch: DataFrame) -> None:
-        self._refresh(upsert_completions(self.spark, self.completions_path, batch, self.n_buckets))
-
-    def _refresh(self, buckets: list[int]) -> None:
-        if not buckets:
-            return
-        in_b = F.col(BUCKET).isin(buckets)
-        h = read_keyed(self.spark, self.headers_path, SCHEMAS["applications"]).where(in_b).drop(BUCKET)
-        c = read_keyed(self.spark, self.completions_path, COMPLETION_SCHEMA).where(in_b).drop(BUCKET)
-        cases = cases_from_headers(h, c, self.parties).withColumn(BUCKET, bucket_of("case_id", self.n_buckets))
-        put_buckets(self.spark, self.cases_path, cases, buckets)
+        upsert_completions(self.spark, self.completions_path, batch, self.n_buckets)
+        self._refresh(batch)
+
+    def _refresh(self, batch: DataFrame) -> None:
+        """Store the cases of the applications in ``batch`` anew."""
+        keys = batch.where(F.col("app_id").isNotNull()).select("app_id").distinct().persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            h = read_keyed(self.spark, self.headers_path, SCHEMAS["applications"], keys)
+            c = read_keyed(self.spark, self.completions_path, COMPLETION_SCHEMA, keys)
+            put_rows(self.spark, self.cases_path, cases_from_headers(h, c, self.parties), "case_id", self.n_buckets)
+        finally:
+            keys.unpersist()
 
     def cases(self) -> DataFrame:
         return read_keyed(self.spark, self.cases_path, CASE_SCHEMA).select(*CASE_COLUMNS)
@@ -130,7 +134,7 @@ def application_upsert(spark: SparkSession, source: str, store: str, checkpoint:
         spark, source, "applications", checkpoint,
         lambda df: upsert_headers(spark, store, df, n_buckets), max_files_per_batch,
     )
-    return read_keyed(spark, store, SCHEMAS["applications"]).drop(BUCKET)
+    return read_keyed(spark, store, SCHEMAS["applications"])
 
 
 def cases_incremental(spark: SparkSession, applications_source: str, tasks_source: str, applicants: DataFrame,
