@@ -10,12 +10,12 @@ and spread over the shuffle partitions of the state store.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.columns import month_of, norm_code
-from ..operators.stages import reject_reason, stage_pairs
+from ..operators.stages import reject_reason
 from ..sources.extracts import SCHEMAS
 from .keyed import BUCKET, DEFAULT_BUCKETS, bucket_of, each_batch_persisted, read_or_empty
 
@@ -119,46 +119,91 @@ STAGE_COUNT_SCHEMA = T.StructType([
     T.StructField("n_cases", T.LongType()), T.StructField("month", T.DateType()),
 ])
 
-PAIR_SUM_SCHEMA = T.StructType([
-    T.StructField("month", T.DateType()), T.StructField("from_stage", T.StringType()),
-    T.StructField("to_stage", T.StringType()), T.StructField("n", T.LongType()),
-    T.StructField("sum_seconds", T.LongType()), T.StructField(BUCKET, T.IntegerType()),
-])
+#: Stored events of the transitions, by batch and month.
+EVENT_SCHEMA = "app_id long, ts timestamp_ntz, event_id long, stage string, _batch long, month date"
+EVENT = "struct<ts: timestamp_ntz, event_id: bigint, stage: string>"
+DAY_SCHEMA = (
+    f"app_id long, day date, head {EVENT}, tail {EVENT}, "
+    f"moves array<struct<from_stage: string, to_stage: string, n: bigint, seconds: bigint>>, _batch long, {BUCKET} int"
+)
+CHANGE_SCHEMA = "month date, from_stage string, to_stage string, n long, seconds long"
+
+
+def day_moves(events: DataFrame) -> DataFrame:
+    """Each application's days: first event, last event, and counts and seconds of the moves between them.
+
+    ``events`` are clean and unique. A day is a few rows of stage pairs, however many events it has.
+    """
+    event, next_event = F.struct("ts", "event_id", "stage"), F.col("_next")
+    by_day = Window.partitionBy("app_id", "day").orderBy("ts", "event_id")
+    e = events.withColumn("day", F.to_date("ts")).withColumn("_next", F.lead(event).over(by_day))
+    seconds = F.timestamp_diff("SECOND", F.col("ts"), next_event["ts"])
+    moves = e.groupBy("app_id", "day", F.col("stage").alias("from_stage"), next_event["stage"].alias("to_stage")).agg(
+        F.min(event).alias("head"), F.max(event).alias("tail"), F.count("_next").alias("n"), F.sum(seconds).alias("seconds")
+    )
+    move = F.when(F.col("to_stage").isNotNull(), F.struct("from_stage", "to_stage", "n", "seconds"))
+    return moves.groupBy("app_id", "day").agg(F.min("head").alias("head"), F.max("tail").alias("tail"), F.collect_list(move).alias("moves"))
+
+
+def month_changes(days: DataFrame) -> DataFrame:
+    """(month, from_stage, to_stage, n, seconds) by which the moves of ``after`` differ from those of ``before``.
+
+    ``days`` has app_id, day and both states of it, which are null where a day
+    did not exist. Moves from one day to the next count in the month of the later.
+    """
+    states = F.array(F.struct(F.lit(-1).alias("sign"), F.col("before").alias("d")), F.struct(F.lit(1).alias("sign"), F.col("after").alias("d")))
+    d = days.select("app_id", "day", F.explode(states).alias("s")).select("app_id", "day", "s.sign", "s.d.*").where("head IS NOT NULL")
+    before = F.lag("tail").over(Window.partitionBy("app_id", "sign").orderBy("day"))
+    seconds = F.timestamp_diff("SECOND", F.col("_tail.ts"), F.col("head.ts"))
+    first = F.struct(
+        F.col("_tail.stage").alias("from_stage"), F.col("head.stage").alias("to_stage"), F.lit(1).cast("long").alias("n"), seconds.alias("seconds")
+    )
+    moves = F.when(F.col("_tail").isNull(), F.col("moves")).otherwise(F.concat("moves", F.array(first)))
+    each = d.withColumn("_tail", before).select("sign", month_of("day").alias("month"), F.explode(moves).alias("m")).select("sign", "month", "m.*")
+    sums = each.groupBy("month", "from_stage", "to_stage").agg(
+        F.sum(F.col("sign") * F.col("n")).alias("n"), F.sum(F.col("sign") * F.col("seconds")).alias("seconds")
+    )
+    return sums.where("n <> 0 OR seconds <> 0")
 
 
 def streaming_stage_transitions(spark: SparkSession, source: str, store: str, checkpoint: str,
                                 max_files_per_batch: int = 1, n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Stage transitions kept current from the stream, late events included.
 
-    State across batches is the stored set of unique clean events, bucketed by
-    application under ``store/events/_batch=<id>/_bucket=<b>``. A batch appends
-    its new events and recomputes the transition sums of the buckets it
-    touched, from all stored events of those buckets, into
-    ``store/pair_sums`` (dynamic overwrite by bucket). A late event that falls
-    between two stored events therefore replaces their transition by two.
+    A batch pairs events again only on the days it touches, and only of its own
+    applications: ``store/events`` gives the other events of those days, and
+    ``store/days`` one row for each day of an application, which link the days.
+    ``store/changes`` gets the difference that the batch makes to the monthly
+    counts, so that their sums are the result. A late event that falls between
+    two stored events thus takes their transition back and adds two. A repeated
+    batch reads what was stored before it and replaces its own files.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        b = batch.withColumn(BUCKET, bucket_of("app_id", n_buckets))
-        b.write.mode("overwrite").partitionBy(BUCKET).parquet(f"{store}/events/_batch={batch_id}")
-        touched = [r[0] for r in b.select(BUCKET).distinct().collect()]
-        if not touched:
-            return
-        stored = spark.read.parquet(f"{store}/events").where(F.col(BUCKET).isin(touched))
-        pairs = stage_pairs(stored.select(*EVENT_COLUMNS))
-        sums = (
-            pairs.groupBy(bucket_of("app_id", n_buckets).alias(BUCKET), month_of("to_ts").alias("month"),
-                          "from_stage", "to_stage")
-            .agg(F.count(F.lit(1)).alias("n"), F.sum("seconds").cast("long").alias("sum_seconds"))
-        )
-        (
-            sums.repartition(BUCKET).write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET)
-            .parquet(f"{store}/pair_sums")
+        months = [r[0] for r in batch.select(month_of("ts")).distinct().collect()]
+        apps = batch.select("app_id").distinct()
+        buckets = [r[0] for r in apps.select(bucket_of("app_id", n_buckets)).distinct().collect()]
+        earlier = F.col("_batch") < batch_id
+        fields = ["app_id", "ts", "event_id", "stage"]
+
+        stored = read_or_empty(spark, f"{store}/events", EVENT_SCHEMA).where(earlier & F.col("month").isin(months))
+        days = batch.select("app_id", F.to_date("ts").alias("day")).distinct()
+        same_day = stored.withColumn("day", F.to_date("ts")).join(days, ["app_id", "day"], "left_semi")
+        new = day_moves(batch.select(fields).unionByName(same_day.select(fields))).withColumn(BUCKET, bucket_of("app_id", n_buckets))
+        new.hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(f"{store}/days/_batch={batch_id}")
+
+        known = read_or_empty(spark, f"{store}/days", DAY_SCHEMA).where(F.col(BUCKET).isin(buckets) & (F.col("_batch") <= batch_id))
+        state = F.struct("head", "tail", "moves")
+        both = known.join(apps, "app_id", "left_semi").groupBy("app_id", "day").agg(
+            F.max_by(F.when(earlier, state), F.when(earlier, F.col("_batch"))).alias("before"), F.max_by(state, "_batch").alias("after")
         )
+        month_changes(both).write.mode("overwrite").parquet(f"{store}/changes/_batch={batch_id}")
+
+        own = batch.select(*fields, month_of("ts").alias("month")).hint("rebalance", "month")
+        own.write.mode("overwrite").partitionBy("month").parquet(f"{store}/events/_batch={batch_id}")
 
     run_batches(unique_clean(read_event_stream(spark, source, max_files_per_batch)), checkpoint, handle)
-    sums = read_or_empty(spark, f"{store}/pair_sums", PAIR_SUM_SCHEMA)
+    sums = read_or_empty(spark, f"{store}/changes", CHANGE_SCHEMA).groupBy("month", "from_stage", "to_stage")
     return (
-        sums.groupBy("month", "from_stage", "to_stage")
-        .agg(F.sum("n").cast("long").alias("n_transitions"), (F.sum("sum_seconds") / F.sum("n")).alias("avg_seconds"))
+        sums.agg(F.sum("n").alias("n_transitions"), F.try_divide(F.sum("seconds"), F.sum("n")).alias("avg_seconds"))
+        .where("n_transitions > 0")
     )

@@ -338,3 +338,72 @@ def test_alerts_survive_a_stop_and_merged_batches(spark, odd_dir, odd_duck, monk
         with pytest.raises(Exception, match="stopped before"):
             stalled_case_alerts(spark, landing, store, ckpt)
     assert_same(stalled_case_alerts(spark, landing, store, ckpt), odd_duck.execute(STALLED_CASE_ALERTS_SQL).df())
+
+
+def test_small_merge_writes_only_its_own_rows(spark, monkeypatch):
+    import glob
+
+    from casebook.streaming import keyed
+    from casebook.streaming.keyed import merge_keyed
+
+    monkeypatch.setattr(keyed, "FAN_IN", 3)
+    path, schema = new_dir("keyed"), "k long, v long"
+    full = spark.createDataFrame([], schema).schema
+    highest = lambda old, new: old.unionByName(new).groupBy("k").agg({"v": "max"}).toDF("k", "v")
+    merge = lambda data: merge_keyed(spark, path, spark.createDataFrame(data, schema), "k", highest, 4)
+    folders = lambda: set(glob.glob(f"{path}/rows/*"))
+    files = lambda: {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{path}/rows/*/*/*.parquet")}
+    merge([(k, 0) for k in range(50)])
+    before, known = files(), folders()
+    merge([(7, 1), (None, 1)])
+    assert before.items() <= files().items()
+    assert [tuple(r) for r in spark.read.parquet(*(folders() - known)).select("k", "v").collect()] == [(7, 1)]
+    # Later merges join small folders; the newest row of each key still counts, and older values change nothing.
+    want = {**dict.fromkeys(range(50), 0), 7: 1}
+    for i in range(2, 6):
+        merge([(i % 5, i), (60 + i, i), (7, 0)])
+        want |= {i % 5: i, 60 + i: i}
+    assert {r.k: r.v for r in read_keyed(spark, path, full).collect()} == want
+    last = spark.read.parquet(f"{path}/snapshots").orderBy("n", ascending=False).first()
+    assert [p.level for p in last.parts] == [1, 1]
+    keys = spark.createDataFrame([(7,), (61,), (62,), (62,)], "k long")
+    assert rows(read_keyed(spark, path, full, keys)) == [(7, 1), (62, 2)]
+
+
+def test_changes_of_late_events_add_up_to_the_batch_report(spark, odd_dir):
+    from pyspark.sql import functions as F
+
+    from casebook.streaming.events import day_moves, month_changes
+
+    events = spark.read.parquet(f"{odd_dir}/case_events.parquet")
+    clean = stages.clean_events(events).select("app_id", "ts", "event_id", "stage")
+    state = F.struct("head", "tail", "moves")
+    early = day_moves(clean.where("event_id % 3 <> 0")).select("app_id", "day", state.alias("early"))
+    days = day_moves(clean).select("app_id", "day", state.alias("after")).join(early, ["app_id", "day"], "left")
+    nothing = F.lit(None).cast(days.schema["after"].dataType)
+    first = month_changes(days.select("app_id", "day", nothing.alias("before"), F.col("early").alias("after")))
+    changes = first.unionByName(month_changes(days.withColumnRenamed("early", "before")))
+    got = changes.groupBy("month", "from_stage", "to_stage").agg(
+        F.sum("n").alias("n_transitions"), F.try_divide(F.sum("seconds"), F.sum("n")).alias("avg_seconds")
+    )
+    assert_same(got.where("n_transitions <> 0"), stages.stage_transitions(events).toPandas())
+
+
+def test_transitions_survive_a_stop_between_two_writes(spark, monkeypatch):
+    import pytest
+    from pyspark.sql import DataFrameWriter
+
+    landing, store, ckpt = _land(spark, BATCHES, EV), new_dir("store"), new_dir("ckpt")
+    write = DataFrameWriter.parquet
+
+    def stop(self, to, *args, **kwargs):
+        if to.endswith("changes/_batch=1"):
+            raise RuntimeError("stopped before the changes were written")
+        write(self, to, *args, **kwargs)
+
+    with monkeypatch.context() as cut:
+        cut.setattr(DataFrameWriter, "parquet", stop)
+        with pytest.raises(Exception, match="stopped before"):
+            streaming_stage_transitions(spark, landing, store, ckpt)
+    batch = stages.stage_transitions(spark.createDataFrame(BATCHES[0] + BATCHES[1], EV))
+    assert rows(streaming_stage_transitions(spark, landing, store, ckpt)) == rows(batch)
