@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 from ..sources.store import nothing_stored
 
+ADAPTIVE = "spark.sql.adaptive.enabled"
 BUCKET = "_bucket"
 DEFAULT_BUCKETS = 32
 #: Folders of one size that are joined to a larger one.
@@ -129,12 +130,21 @@ def each_batch_persisted(handle: Callable[[DataFrame, int], None]) -> Callable[[
     A handler runs several actions on its batch; without persisting, each one
     would re-run the micro-batch plan, stateful steps included. The batch is
     released when the handler returns; a lost executor only means a recompute.
+
+    Spark turns adaptive execution off in the session of a stream, as its state is
+    tied to the number of partitions. What a handler does with its batch is free of
+    that, and needs it: without, a "rebalance" before a write does nothing, and every
+    task writes a file for every folder. So it is on while the handler runs.
     """
     def run(batch: DataFrame, batch_id: int) -> None:
+        conf = batch.sparkSession.conf
+        adaptive = conf.get(ADAPTIVE)
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            conf.set(ADAPTIVE, "true")
             handle(batch, batch_id)
         finally:
+            conf.set(ADAPTIVE, adaptive)
             batch.unpersist()
 
     return run

@@ -407,3 +407,21 @@ def test_transitions_survive_a_stop_between_two_writes(spark, monkeypatch):
             streaming_stage_transitions(spark, landing, store, ckpt)
     batch = stages.stage_transitions(spark.createDataFrame(BATCHES[0] + BATCHES[1], EV))
     assert rows(streaming_stage_transitions(spark, landing, store, ckpt)) == rows(batch)
+
+
+def _many_applications(n=400):
+    """Made-up stage log: ``n`` applications that enter one stage on one day."""
+    return [_ev(i, i, T(2024, 1, 5), "SUBMITTED") for i in range(n)]
+
+
+def _files(folder):
+    import glob
+
+    return len(glob.glob(f"{folder}/*.parquet"))
+
+
+def test_streamed_transitions_write_one_file_for_a_small_bucket(spark):
+    store = new_dir("store")
+    streaming_stage_transitions(spark, _land(spark, [_many_applications()], EV), store, new_dir("ckpt"), n_buckets=1)
+    assert _files(f"{store}/days/_batch=0/_bucket=0") == 1
+    assert _files(f"{store}/events/_batch=0/month=2024-01-01") == 1
