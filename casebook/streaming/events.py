@@ -91,7 +91,7 @@ def streaming_stage_counts(spark: SparkSession, source: str, store: str, checkpo
             batch.groupBy(month_of("ts").alias("month"), "stage", "app_id")
             .agg(F.count(F.lit(1)).alias("n"))
         )
-        counts.write.mode("overwrite").partitionBy("month").parquet(f"{store}/app_counts/_batch={batch_id}")
+        counts.hint("rebalance", "month").write.mode("overwrite").partitionBy("month").parquet(f"{store}/app_counts/_batch={batch_id}")
         months = [r[0] for r in counts.select("month").distinct().collect()]
         if not months:
             return

@@ -425,3 +425,10 @@ def test_streamed_transitions_write_one_file_for_a_small_bucket(spark):
     streaming_stage_transitions(spark, _land(spark, [_many_applications()], EV), store, new_dir("ckpt"), n_buckets=1)
     assert _files(f"{store}/days/_batch=0/_bucket=0") == 1
     assert _files(f"{store}/events/_batch=0/month=2024-01-01") == 1
+
+
+def test_streamed_counts_write_one_file_for_a_small_month(spark):
+    store = new_dir("store")
+    got = streaming_stage_counts(spark, _land(spark, [_many_applications()], EV), store, new_dir("ckpt"))
+    assert rows(got) == [(D(2024, 1, 1), "SUBMITTED", 400, 400)]
+    assert _files(f"{store}/app_counts/_batch=0/month=2024-01-01") == 1
