@@ -19,6 +19,14 @@ from ..operators.stages import reject_reason
 from ..sources.extracts import SCHEMAS
 from .keyed import BUCKET, DEFAULT_BUCKETS, bucket_of, each_batch_persisted, read_or_empty
 
+#: The ids of all events ever seen do not fit in memory; RocksDB keeps them on disk, within one bound for each executor.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 EVENT_COLUMNS = [f.name for f in SCHEMAS["case_events"].fields]
 
 
@@ -68,12 +76,17 @@ def event_ingest(spark: SparkSession, source: str, out: str, checkpoint: str, ma
 
 
 def run_batches(stream: DataFrame, checkpoint: str, handle) -> None:
-    q = (
-        stream.writeStream.foreachBatch(each_batch_persisted(handle))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    """Pass what is new in ``stream`` to ``handle``, batch by batch, with its state on disk."""
+    conf = stream.sparkSession.conf
+    before = {name: conf.get(name, None) for name in STATE_ON_DISK}
+    writer = stream.writeStream.foreachBatch(each_batch_persisted(handle)).option("checkpointLocation", checkpoint)
+    try:
+        for name, value in STATE_ON_DISK.items():
+            conf.set(name, value)
+        q = writer.trigger(availableNow=True).start()  # takes a copy of the settings
+    finally:
+        for name, value in before.items():
+            conf.unset(name) if value is None else conf.set(name, value)
     q.awaitTermination()
 
 

@@ -432,3 +432,14 @@ def test_streamed_counts_write_one_file_for_a_small_month(spark):
     got = streaming_stage_counts(spark, _land(spark, [_many_applications()], EV), store, new_dir("ckpt"))
     assert rows(got) == [(D(2024, 1, 1), "SUBMITTED", 400, 400)]
     assert _files(f"{store}/app_counts/_batch=0/month=2024-01-01") == 1
+
+
+def test_ids_of_ingested_events_are_kept_on_disk(spark):
+    import glob
+
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    ckpt, before = new_dir("ckpt"), spark.conf.get(provider)
+    event_ingest(spark, _land(spark, BATCHES, EV), new_dir("out"), ckpt)
+    state = [f for f in glob.glob(f"{ckpt}/state/0/*/*") if not f.endswith(".crc")]
+    assert any(f.endswith((".changelog", ".zip")) for f in state) and not any(f.endswith(".delta") for f in state)
+    assert spark.conf.get(provider) == before
