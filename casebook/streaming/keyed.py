@@ -52,12 +52,13 @@ def _snapshot(spark: SparkSession, path: str) -> Row | None:
     return read_or_empty(spark, f"{path}/snapshots", SNAPSHOT).orderBy(F.desc("n")).first()
 
 
-def _newest(spark: SparkSession, path: str, schema: T.StructType, key: str, parts: list[str], buckets: list[int] | None = None) -> DataFrame:
+def _newest(spark: SparkSession, path: str, schema: T.StructType, key: str, parts: list[str], keys: DataFrame | None = None, buckets: list[int] | None = None) -> DataFrame:
     """The newest row of each key in the folders ``parts``, whose names ascend with their age."""
     full = T.StructType([*schema.fields, T.StructField("_part", T.StringType()), T.StructField(BUCKET, T.IntegerType())])
     rows = spark.read.schema(full).option("basePath", f"{path}/rows").parquet(*[f"{path}/rows/_part={p}" for p in parts])
-    if buckets is not None:
-        rows = rows.where(F.col(BUCKET).isin(buckets))
+    if keys is not None:
+        # Before the rows of a key are compared, so that the others are not sorted for it.
+        rows = rows.where(F.col(BUCKET).isin(buckets)).join(keys.select(key), key, "left_semi")
     if len(parts) > 1:
         rows = rows.groupBy(key).agg(F.max_by(F.struct(*schema.names), "_part").alias("_row")).select("_row.*")
     return rows.select(*schema.names)
@@ -67,7 +68,7 @@ def read_keyed(spark: SparkSession, path: str, schema: T.StructType, keys: DataF
     """Stored rows, one per key; an empty frame when nothing is stored yet.
 
     With ``keys`` (a frame with the key column, which is read twice), only their rows,
-    from only their buckets.
+    from only their buckets. ``schema`` may leave out columns that are not needed.
     """
     last = _snapshot(spark, path)
     if last is None:
@@ -76,7 +77,7 @@ def read_keyed(spark: SparkSession, path: str, schema: T.StructType, keys: DataF
     if keys is None:
         return _newest(spark, path, schema, last.key, parts)
     buckets = [r[0] for r in keys.select(bucket_of(last.key, last.n_buckets)).distinct().collect()]
-    return _newest(spark, path, schema, last.key, parts, buckets).join(keys.select(last.key), last.key, "left_semi")
+    return _newest(spark, path, schema, last.key, parts, keys, buckets)
 
 
 def put_rows(spark: SparkSession, path: str, rows: DataFrame, key: str, n_buckets: int = DEFAULT_BUCKETS) -> None:

@@ -15,12 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..operators.cases import CASE_COLUMNS, cases_from_headers, current_headers, party_attributes
+from ..operators.cases import CASE_COLUMNS, HEADER_FIELDS, cases_from_headers, current_headers, party_attributes
 from ..runtime import shared_root
 from ..sources.extracts import SCHEMAS
 from .keyed import DEFAULT_BUCKETS, each_batch_persisted, merge_keyed, put_rows, read_keyed
 
 APP_COLUMNS = [f.name for f in SCHEMAS["applications"].fields]
+#: What a case takes from its header; the notes, for one, stay unread.
+HEADER_SCHEMA = T.StructType([f for f in SCHEMAS["applications"].fields if f.name in ("app_id", *HEADER_FIELDS)])
 CASE_SCHEMA = T.StructType([
     T.StructField("case_id", T.LongType()), T.StructField("party_id", T.LongType()),
     T.StructField("broker_id", T.LongType()), T.StructField("product_code", T.StringType()),
@@ -104,7 +106,7 @@ class CaseStore:
         """Store the cases of the applications in ``batch`` anew."""
         keys = batch.where(F.col("app_id").isNotNull()).select("app_id").distinct().persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            h = read_keyed(self.spark, self.headers_path, SCHEMAS["applications"], keys)
+            h = read_keyed(self.spark, self.headers_path, HEADER_SCHEMA, keys)
             c = read_keyed(self.spark, self.completions_path, COMPLETION_SCHEMA, keys)
             put_rows(self.spark, self.cases_path, cases_from_headers(h, c, self.parties), "case_id", self.n_buckets)
         finally:

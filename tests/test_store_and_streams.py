@@ -443,3 +443,13 @@ def test_ids_of_ingested_events_are_kept_on_disk(spark):
     state = [f for f in glob.glob(f"{ckpt}/state/0/*/*") if not f.endswith(".crc")]
     assert any(f.endswith((".changelog", ".zip")) for f in state) and not any(f.endswith(".delta") for f in state)
     assert spark.conf.get(provider) == before
+
+
+def test_reading_some_keys_compares_no_rows_of_others(spark):
+    path, schema = new_dir("headers"), spark.createDataFrame([], APP).schema
+    for rev in (1, 2):
+        upsert_headers(spark, path, spark.createDataFrame([_app(i, rev, "RECEIVED", "1.00") for i in range(50)], APP))
+    got = read_keyed(spark, path, schema, spark.createDataFrame([(7,), (7,), (99,), (None,)], "app_id long"))
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate") < plan.index("Join LeftSemi")  # the join comes first: plans are printed from the top
+    assert [(r.app_id, r.rev) for r in got.collect()] == [(7, 2)]
