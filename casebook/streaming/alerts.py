@@ -7,9 +7,11 @@ late ones and the cut into batches leave the same result, and an application
 holds a few rows however many events it has.
 
 Time is the latest event seen, of any application: an alert is raised as soon as
-that passes the limit, without waiting for the application itself. Each batch
-writes only what it changes about the alerts, which is also the list to notify
-people from; a batch that is repeated after a stop replaces its own files.
+that passes the limit, without waiting for the application itself. So a batch can
+change the alerts of the applications in it, and of those whose limit passes with
+it; only these are worked out again. Each batch writes only what it changes about
+the alerts, which is also the list to notify people from; a batch that is repeated
+after a stop replaces its own files.
 """
 
 from __future__ import annotations
@@ -35,23 +37,38 @@ def _spans(rows: DataFrame) -> DataFrame:
 
 def event_spans(case_events: DataFrame, days: int) -> DataFrame:
     """The first and the last clean event of each application in each span of ``days`` days."""
-    event = F.struct("ts", "event_id", "stage")
     span = F.floor(F.unix_date(F.to_date("ts")) / days).cast("int")
-    return _spans(valid_events(case_events).select("app_id", span.alias("span"), event.alias("first"), event.alias("last")))
+    events = valid_events(case_events).select("app_id", span.alias("span"), F.struct("ts", "event_id", "stage").alias("event"))
+    return events.groupBy("app_id", "span").agg(F.min("event").alias("first"), F.max("event").alias("last"))
 
 
 def _later(ts: Column, days: int) -> Column:
     return ts + F.make_dt_interval(F.lit(days))
 
 
-def stalls(spans: DataFrame, days: int) -> DataFrame:
+def latest_event(spans: DataFrame) -> Column:
+    """The time of the latest event of all, as a literal; null without events."""
+    latest = spans.agg(F.max("last.ts")).first()[0]
+    return F.lit(str(latest) if latest else None).cast("timestamp_ntz")
+
+
+def affected(kept: DataFrame, new: DataFrame, before: Column, now: Column, days: int) -> DataFrame:
+    """The app_id of every application whose alerts may change, perhaps repeated.
+
+    These are the applications of ``new``, and those of ``kept`` with an event that
+    became older than ``days`` days as the latest event moved from ``before`` to ``now``.
+    """
+    limit = F.make_dt_interval(F.lit(days))
+    due = kept.where((F.col("last.ts") >= before - limit) & (F.col("last.ts") < now - limit))
+    return new.select("app_id").unionByName(due.select("app_id"))
+
+
+def stalls(spans: DataFrame, now: Column, days: int) -> DataFrame:
     """(app_id, stalled_since, stage, resumed_at) of every gap of more than ``days`` days after an open stage.
 
     ``spans`` may hold several rows for a span. The gap after an application's
-    last event counts up to the latest event of all.
+    last event counts up to ``now``.
     """
-    latest = spans.agg(F.max("last.ts")).first()[0]
-    now = F.lit(str(latest) if latest else None).cast("timestamp_ntz")
     resumed = F.lead("first.ts").over(Window.partitionBy("app_id").orderBy("span"))
     gaps = _spans(spans).select("app_id", F.col("last.ts").alias("stalled_since"), F.col("last.stage").alias("stage"), resumed.alias("resumed_at"))
     return gaps.where(~F.col("stage").isin(*FINAL_STAGES) & (F.coalesce("resumed_at", now) > _later(F.col("stalled_since"), days)))
@@ -90,11 +107,17 @@ def stalled_case_alerts(spark: SparkSession, source: str, store: str, checkpoint
         kept = read_or_empty(spark, f"{store}/spans", SPAN_SCHEMA).where(earlier & (F.col("batch") >= merged)).drop("batch")
         own = _spans(kept.unionByName(new)) if batch_id % MERGE_EVERY == 0 else new
         own.write.mode("overwrite").parquet(f"{store}/spans/batch={batch_id}")
-        known = kept.unionByName(spark.read.schema(new.schema).parquet(f"{store}/spans/batch={batch_id}"))
-        before = current_alerts(read_or_empty(spark, f"{store}/changes", CHANGE_SCHEMA).where(earlier))
-        alert_changes(before, stalls(known, days)).write.mode("overwrite").parquet(f"{store}/changes/batch={batch_id}")
+        own = spark.read.schema(new.schema).parquet(f"{store}/spans/batch={batch_id}")
+
+        before = latest_event(kept)
+        now = F.greatest(before, latest_event(own))
+        apps = affected(kept, own, before, now, days)
+        known = kept.unionByName(own).join(apps, "app_id", "left_semi")
+        alerts = current_alerts(read_or_empty(spark, f"{store}/changes", CHANGE_SCHEMA).where(earlier).join(apps, "app_id", "left_semi"))
+        alert_changes(alerts, stalls(known, now, days)).write.mode("overwrite").parquet(f"{store}/changes/batch={batch_id}")
 
-    run_batches(read_event_stream(spark, source, max_files_per_batch), checkpoint, handle)
+    stream = read_event_stream(spark, source, max_files_per_batch).select("app_id", "ts", "event_id", "stage")
+    run_batches(stream, checkpoint, handle, read_once=True)
     alerts = current_alerts(read_or_empty(spark, f"{store}/changes", CHANGE_SCHEMA))
     return alerts.select("app_id", "stage", "stalled_since", _later(F.col("stalled_since"), days).alias("alert_at"), "resumed_at")
 

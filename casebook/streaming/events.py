@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from ..functions.columns import month_of, norm_code
 from ..operators.stages import reject_reason
 from ..sources.extracts import SCHEMAS
-from .keyed import BUCKET, DEFAULT_BUCKETS, bucket_of, each_batch_persisted, read_or_empty
+from .keyed import BUCKET, DEFAULT_BUCKETS, bucket_of, each_batch_adaptive, each_batch_persisted, read_or_empty
 
 #: The ids of all events ever seen do not fit in memory; RocksDB keeps them on disk, within one bound for each executor.
 STATE_ON_DISK = {
@@ -75,11 +75,15 @@ def event_ingest(spark: SparkSession, source: str, out: str, checkpoint: str, ma
     return read_or_empty(spark, f"{out}/events/_batch=*", SCHEMAS["case_events"])
 
 
-def run_batches(stream: DataFrame, checkpoint: str, handle) -> None:
-    """Pass what is new in ``stream`` to ``handle``, batch by batch, with its state on disk."""
+def run_batches(stream: DataFrame, checkpoint: str, handle, read_once: bool = False) -> None:
+    """Pass what is new in ``stream`` to ``handle``, batch by batch, with its state on disk.
+
+    A batch is persisted while it is handled, unless ``handle`` reads it only once.
+    """
     conf = stream.sparkSession.conf
     before = {name: conf.get(name, None) for name in STATE_ON_DISK}
-    writer = stream.writeStream.foreachBatch(each_batch_persisted(handle)).option("checkpointLocation", checkpoint)
+    each_batch = each_batch_adaptive if read_once else each_batch_persisted
+    writer = stream.writeStream.foreachBatch(each_batch(handle)).option("checkpointLocation", checkpoint)
     try:
         for name, value in STATE_ON_DISK.items():
             conf.set(name, value)

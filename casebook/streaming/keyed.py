@@ -125,27 +125,41 @@ def merge_keyed(
         incoming.unpersist()
 
 
-def each_batch_persisted(handle: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
-    """Wrap a foreachBatch handler so the micro-batch is computed once.
-
-    A handler runs several actions on its batch; without persisting, each one
-    would re-run the micro-batch plan, stateful steps included. The batch is
-    released when the handler returns; a lost executor only means a recompute.
+def each_batch_adaptive(handle: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """Wrap a foreachBatch handler so that adaptive execution is on while it runs.
 
     Spark turns adaptive execution off in the session of a stream, as its state is
     tied to the number of partitions. What a handler does with its batch is free of
     that, and needs it: without, a "rebalance" before a write does nothing, and every
-    task writes a file for every folder. So it is on while the handler runs.
+    task writes a file for every folder.
     """
     def run(batch: DataFrame, batch_id: int) -> None:
         conf = batch.sparkSession.conf
         adaptive = conf.get(ADAPTIVE)
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             conf.set(ADAPTIVE, "true")
             handle(batch, batch_id)
         finally:
             conf.set(ADAPTIVE, adaptive)
+
+    return run
+
+
+def each_batch_persisted(handle: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """Wrap a foreachBatch handler so the micro-batch is computed once, with adaptive execution on.
+
+    A handler that runs several actions on its batch would otherwise re-run the
+    micro-batch plan for each one, stateful steps included. The batch is
+    released when the handler returns; a lost executor only means a recompute.
+    """
+    adaptive = each_batch_adaptive(handle)
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        # Persisted before adaptive execution is on: the plan of the batch itself stays as the stream made it.
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            adaptive(batch, batch_id)
+        finally:
             batch.unpersist()
 
     return run

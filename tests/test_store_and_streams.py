@@ -315,6 +315,35 @@ def test_a_late_event_splits_and_withdraws_alerts(spark):
     assert [(r.batch, r.change) for r in changes.collect()] == [(1, "raised"), (2, "corrected"), (3, "withdrawn"), (3, "raised")]
 
 
+def test_a_batch_works_out_only_alerts_that_it_may_change(spark, monkeypatch):
+    import pytest
+    from pyspark.sql import DataFrame
+
+    from casebook.streaming import alerts
+
+    landing, store, ckpt = new_dir("landing"), new_dir("store"), new_dir("ckpt")
+    work_out, worked_out = alerts.stalls, []
+
+    def seen(spans, *args):
+        worked_out.append({r.app_id for r in spans.select("app_id").distinct().collect()})
+        return work_out(spans, *args)
+
+    monkeypatch.setattr(alerts, "stalls", seen)
+    monkeypatch.setattr(DataFrame, "persist", lambda *_: pytest.fail("a batch is read once and need not be kept"))
+    # Made-up stage log. The second batch moves the latest event on, so that the limit of one more application passes.
+    old, due, recent, moved = 1, 2, 3, 4
+    batches = [
+        [(10, old, T(2024, 1, 1)), (11, due, T(2024, 2, 10)), (12, recent, T(2024, 3, 1)), (13, moved, T(2024, 3, 2))],
+        [(14, moved, T(2024, 3, 20))],
+        [(15, moved, T(2024, 3, 19))],
+    ]
+    for b in batches:
+        spark.createDataFrame([_ev(*event, "TRIAGE") for event in b], EV).coalesce(1).write.mode("append").parquet(landing)
+        got = stalled_case_alerts(spark, landing, store, ckpt)
+    assert worked_out == [{old, due, recent, moved}, {due, moved}, {moved}]
+    assert rows(got.select("app_id", "stalled_since", "resumed_at")) == [(old, T(2024, 1, 1), None), (due, T(2024, 2, 10), None)]
+
+
 def test_alerts_survive_a_stop_and_merged_batches(spark, odd_dir, odd_duck, monkeypatch):
     import pytest
     from pyspark.sql import DataFrameWriter
