@@ -18,6 +18,7 @@ import re
 from array import array
 from collections.abc import Iterator
 from heapq import merge
+from itertools import repeat
 from operator import itemgetter
 
 import ahocorasick
@@ -76,12 +77,27 @@ def read_pieces(model_file: str) -> dict:
     return {"pieces": pieces, "byte_ids": byte_ids, "meaning": meaning, "cuts": cuts}
 
 
+def joined_characters(pieces: list[str]) -> set[str]:
+    """The characters that pieces join to the most joined one, directly or through others: in the usual models the Latin letters."""
+    beside: dict[str, set[str]] = {}
+    for piece in pieces:
+        for char in piece:
+            beside.setdefault(char, set()).update(piece)
+    joined: set[str] = set()
+    new = {max(beside, key=lambda char: (len(beside[char]), char))} if beside else set()
+    while new:
+        joined |= new
+        new = set().union(*map(beside.__getitem__, new)) - joined
+    return joined
+
+
 class Encoder(dict):
     """Ids of words as the bytes of an int32 array, encoded when first met.
 
     No piece of the usual models continues after a space mark that follows
-    another character, so words can be encoded on their own; with other models
-    the whole text is one word.
+    another character, or from letters to punctuation. So words can be encoded
+    on their own, and a word is the same one before a comma and before a full
+    stop; with other models the whole text may be one word.
     """
 
     def __init__(self, pieces: list[tuple[str, float, int]], byte_ids: list[int], cuts: dict[str, int] | None = None) -> None:
@@ -89,16 +105,20 @@ class Encoder(dict):
         self.names = {i: piece for piece, _, i in pieces}
         self.cuts = cuts
         self.apart: dict[tuple[int, int], bool] = {}
+        self.singles = {piece: (1, score, i) for piece, score, i in pieces if len(piece) == 1}
         self.automaton = ahocorasick.Automaton()
         for piece, score, i in pieces:
-            self.automaton.add_word(piece, (len(piece), score, i))
-        if pieces:
+            # Merging leaves a character alone wherever no longer piece fits, so it needs no search.
+            if cuts is None or len(piece) > 1:
+                self.automaton.add_word(piece, (len(piece), score, i))
+        if len(self.automaton):
             self.automaton.make_automaton()
         self.byte_ids = byte_ids
-        self.singles = {piece for piece, _, _ in pieces if len(piece) == 1}
         self.alone = (1, min((score for _, score, _ in pieces), default=0.0) - 10, -1)
-        apart = all(SPACE not in piece.lstrip(SPACE) for piece, _, _ in pieces)
-        self.words = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+" if apart else r"(?s:.+)")
+        inner = [piece.lstrip(SPACE) for piece in self.scores]
+        letters = re.escape("".join(sorted(joined_characters(inner))))
+        parts = f"[{letters}]+|[^{SPACE}{letters}]+" if letters else f"[^{SPACE}]+"
+        self.words = re.compile(r"(?s:.+)" if any(SPACE in piece for piece in inner) else f"{SPACE}*(?:{parts})|{SPACE}+")
 
     def stay_apart(self, left: int, right: int) -> bool:
         """Whether merging leaves the border between two pieces standing.
@@ -117,17 +137,17 @@ class Encoder(dict):
                 undone, b = self.scores[b] - 0.5, b[: self.cuts[b]]
         return False
 
-    def merged_path(self, word: str, found: Iterator[tuple[int, tuple[int, float, int]]]) -> list[tuple[int, float, int]]:
+    def merged_path(self, word: str) -> list[tuple[int, float, int]]:
         """The piece that merging leaves last in each beginning of ``word``."""
-        last, apart = [self.alone] * (len(word) + 1), self.apart
+        last, apart = [self.alone, *map(self.singles.get, word, repeat(self.alone))], self.apart
         done = 0
-        for end, piece in found:
+        for end, piece in self.automaton.iter(word) if len(self.automaton) else ():
             if end < done:
                 continue
-            start = end + 1 - piece[0]
-            pair = last[start][2], piece[2]
+            left = last[end + 1 - piece[0]][2]
             # Nothing merges with the start of the word or with a character that has no piece.
-            if start and pair[0] >= 0 <= pair[1]:
+            if left >= 0:
+                pair = left, piece[2]
                 fits = apart.get(pair)
                 if fits is None:
                     if len(apart) >= KEPT_PAIRS:
@@ -135,11 +155,16 @@ class Encoder(dict):
                     fits = apart[pair] = self.stay_apart(*pair)
                 if not fits:
                     continue
-            last[end + 1], done = piece, end + 1
+            done = end + 1
+            last[done] = piece
         return last
 
-    def scored_path(self, word: str, found: Iterator[tuple[int, tuple[int, float, int]]]) -> list[tuple[int, float, int]]:
+    def scored_path(self, word: str) -> list[tuple[int, float, int]]:
         """The last piece of the cut with the highest sum of scores, for each beginning of ``word``."""
+        found = self.automaton.iter(word) if len(self.automaton) else ()
+        if not self.singles.keys() >= set(word):
+            without = ((at, self.alone) for at, char in enumerate(word) if char not in self.singles)
+            found = merge(found, without, key=itemgetter(0))
         best, last = [0.0] + [float("-inf")] * len(word), [self.alone] * (len(word) + 1)
         for end, piece in found:
             end += 1
@@ -149,11 +174,7 @@ class Encoder(dict):
         return last
 
     def __missing__(self, word: str) -> bytes:
-        found = self.automaton.iter(word) if len(self.automaton) else ()
-        if not self.singles.issuperset(word):
-            without = ((at, self.alone) for at, char in enumerate(word) if char not in self.singles)
-            found = merge(found, without, key=itemgetter(0))
-        last = self.scored_path(word, found) if self.cuts is None else self.merged_path(word, found)
+        last = self.scored_path(word) if self.cuts is None else self.merged_path(word)
         ids: list[int] = []
         at = len(word)
         while at:

@@ -59,6 +59,20 @@ def test_path_of_merges_equals_merging():
             assert [names.get(i) or chr(i - 100) for i in encoder.encode(text).tolist()] == merged("▁" + text)
 
 
+def test_words_are_encoded_once_whatever_punctuation_follows():
+    model = read_pieces(MODEL)
+    encoder = Encoder(model["pieces"], model["byte_ids"], model["cuts"])
+    encoder.encode("tables, tables. tables! tables; (tables) tables")
+    assert sorted(word for word in encoder if "tables" in word) == ["tables", "▁tables"]
+
+
+def test_words_stay_whole_where_pieces_join_letters_and_punctuation():
+    pieces = [("a", -3.0, 0), (".", -3.0, 1), ("a.", -1.0, 2), ("▁", -1.0, 3), ("-", -2.0, 4), ("]", -2.0, 5)]
+    encoder = Encoder(pieces, list(range(100, 356)))
+    assert encoder.encode("a. a-]a.").tolist() == [3, 2, 3, 0, 4, 5, 2]
+    assert list(encoder) == ["▁a.", "▁a", "-]", "a."]
+
+
 def test_ids_equal_those_of_the_library(spark, small_dir):
     """For every document, and for odd texts that the model leaves as they are."""
     library = sentencepiece.SentencePieceProcessor(model_file=MODEL)
